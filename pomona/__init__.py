@@ -8,3 +8,18 @@ Spark cluster; paths are Hadoop-compatible URIs passed in by the caller.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Let Spark's serializer send pomona's code with each task, so executors need not have
+    the package installed; an installed copy works the same way."""
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

@@ -7,8 +7,6 @@ pure and deterministic, so a retried task reproduces its output bit for bit.
 from __future__ import annotations
 
 import math
-from functools import lru_cache
-
 import numpy as np
 
 # (mode, nChannels) pairs of decoded images: grey, blue-green-red, blue-green-red-alpha.
@@ -45,10 +43,15 @@ def _keys_cubic(x: np.ndarray, a: float = -0.5) -> np.ndarray:
                     np.where(x < 2, ((x - 5) * x + 8) * x * a - 4 * a, 0.0))
 
 
-@lru_cache(maxsize=256)
+_WEIGHTS: dict = {}
+
+
 def resample_weights(n_in: int, n_out: int) -> np.ndarray:
     """(n_out, n_in) bicubic weights: half-pixel centres, support widened when shrinking,
-    weights cut at the edges and renormalised to sum 1."""
+    weights cut at the edges and renormalised to sum 1. Cached per size pair."""
+    key = (n_in, n_out)
+    if key in _WEIGHTS:
+        return _WEIGHTS[key]
     scale = n_in / n_out
     fscale = max(scale, 1.0)
     support = 2.0 * fscale
@@ -61,6 +64,8 @@ def resample_weights(n_in: int, n_out: int) -> np.ndarray:
         k = _keys_cubic((j - centre + 0.5) / fscale)
         total = k.sum()
         w[i, lo:hi] = k / total if total != 0 else 0.0
+    if len(_WEIGHTS) < 512:
+        _WEIGHTS[key] = w
     return w
 
 
@@ -113,8 +118,12 @@ def mirror(img: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(img[:, ::-1])
 
 
-@lru_cache(maxsize=256)
+_GAUSS: dict = {}
+
+
 def _gauss_matrix(n: int, sigma: float) -> np.ndarray:
+    if (n, sigma) in _GAUSS:
+        return _GAUSS[(n, sigma)]
     radius = int(math.ceil(4 * sigma))
     k = np.arange(-radius, radius + 1)
     g = np.exp(-(k * k) / (2.0 * sigma * sigma))
@@ -123,6 +132,8 @@ def _gauss_matrix(n: int, sigma: float) -> np.ndarray:
     rows = np.arange(n)[:, None]
     cols = np.clip(rows + k[None, :], 0, n - 1)
     np.add.at(m, (np.broadcast_to(rows, cols.shape), cols), np.broadcast_to(g, cols.shape))
+    if len(_GAUSS) < 512:
+        _GAUSS[(n, sigma)] = m
     return m
 
 
