@@ -1,0 +1,204 @@
+"""Small, strict readers of encoded image bytes, used per row inside Arrow batches.
+
+``decode_png`` fully decodes non-interlaced PNG files (every bit depth and colour type)
+and verifies chunk checksums, the compressed stream and the pixel count.
+``jpeg_header`` checks the marker structure of a JPEG file and reads its frame header;
+it does not reconstruct JPEG pixels.
+"""
+
+from __future__ import annotations
+
+import struct
+import zlib
+
+import numpy as np
+
+# First bytes that identify each format.
+PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
+JPEG_SIGNATURE = b"\xff\xd8\xff"
+
+_PNG_SAMPLES = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+
+
+class DecodeError(ValueError):
+    pass
+
+
+def sniff(content: bytes | None) -> str:
+    """'missing', 'png', 'jpeg' or 'unknown' from the leading bytes."""
+    if content is None:
+        return "missing"
+    if content[:8] == PNG_SIGNATURE:
+        return "png"
+    if content[:3] == JPEG_SIGNATURE:
+        return "jpeg"
+    return "unknown"
+
+
+def _unfilter(raw: np.ndarray, height: int, stride: int, bpp: int) -> np.ndarray:
+    out = np.zeros((height, stride), dtype=np.uint8)
+    prev = np.zeros(stride, dtype=np.int64)
+    pos = 0
+    for y in range(height):
+        ftype = int(raw[pos])
+        line = raw[pos + 1: pos + 1 + stride].astype(np.int64)
+        pos += 1 + stride
+        if ftype == 0:
+            cur = line
+        elif ftype == 1:
+            cur = line.copy()
+            for c in range(bpp):
+                cur[c::bpp] = np.cumsum(line[c::bpp]) % 256
+        elif ftype == 2:
+            cur = (line + prev) % 256
+        elif ftype in (3, 4):
+            cur = np.zeros(stride, dtype=np.int64)
+            p = prev.tolist()
+            ln = line.tolist()
+            cu = [0] * stride
+            for i in range(stride):
+                left = cu[i - bpp] if i >= bpp else 0
+                if ftype == 3:
+                    cu[i] = (ln[i] + ((left + p[i]) >> 1)) & 255
+                else:
+                    up_left = p[i - bpp] if i >= bpp else 0
+                    pa_, pb, pc = abs(p[i] - up_left), abs(left - up_left), abs(left + p[i] - 2 * up_left)
+                    pred = left if pa_ <= pb and pa_ <= pc else (p[i] if pb <= pc else up_left)
+                    cu[i] = (ln[i] + pred) & 255
+            cur = np.asarray(cu, dtype=np.int64)
+        else:
+            raise DecodeError(f"bad filter type {ftype}")
+        out[y] = cur
+        prev = cur
+    return out
+
+
+def decode_png(content: bytes) -> tuple[np.ndarray, int]:
+    """RGB pixels (h, w, 3) and the channel count (1 grey, 3 colour, 4 with alpha)."""
+    if content[:8] != PNG_SIGNATURE:
+        raise DecodeError("not a PNG")
+    pos, header, palette, idat, ended, has_trns = 8, None, None, [], False, False
+    while pos + 8 <= len(content):
+        length, ctype = struct.unpack(">I4s", content[pos: pos + 8])
+        data = content[pos + 8: pos + 8 + length]
+        crc = content[pos + 8 + length: pos + 12 + length]
+        if len(data) != length or len(crc) != 4:
+            raise DecodeError("truncated chunk")
+        if zlib.crc32(ctype + data) & 0xFFFFFFFF != struct.unpack(">I", crc)[0]:
+            raise DecodeError("chunk checksum mismatch")
+        pos += 12 + length
+        if header is None and ctype != b"IHDR":
+            raise DecodeError("IHDR must come first")
+        if ctype == b"IHDR":
+            header = struct.unpack(">IIBBBBB", data)
+        elif ctype == b"PLTE":
+            palette = np.frombuffer(data, dtype=np.uint8).reshape(-1, 3)
+        elif ctype == b"tRNS":
+            has_trns = True
+        elif ctype == b"IDAT":
+            idat.append(data)
+        elif ctype == b"IEND":
+            ended = True
+            break
+    if header is None or not ended or not idat:
+        raise DecodeError("missing IHDR, IDAT or IEND")
+    width, height, depth, colour, comp, filt, interlace = header
+    if width < 1 or height < 1 or comp != 0 or filt != 0 or colour not in _PNG_SAMPLES:
+        raise DecodeError("bad header")
+    if interlace != 0:
+        raise DecodeError("interlaced PNG is not supported")
+    samples = _PNG_SAMPLES[colour]
+    bits = samples * depth
+    stride = (width * bits + 7) // 8
+    bpp = max(1, bits // 8)
+    dec = zlib.decompressobj()
+    raw = dec.decompress(b"".join(idat))
+    if not dec.eof or len(raw) != height * (stride + 1):
+        raise DecodeError("compressed data incomplete")
+    rows = _unfilter(np.frombuffer(raw, dtype=np.uint8), height, stride, bpp)
+    if depth == 16:
+        vals = rows.reshape(height, -1, 2)[:, :, 0][:, : width * samples]
+    elif depth == 8:
+        vals = rows[:, : width * samples]
+    else:
+        vals = np.unpackbits(rows, axis=1).reshape(height, -1, depth)
+        weights = 1 << np.arange(depth - 1, -1, -1)
+        vals = (vals * weights).sum(axis=2)[:, : width * samples]
+        if colour == 0:
+            vals = vals * (255 // ((1 << depth) - 1))
+    px = vals.reshape(height, width, samples).astype(np.uint8)
+    if colour == 3:
+        if palette is None or px.max(initial=0) >= len(palette):
+            raise DecodeError("bad palette")
+        return palette[px[:, :, 0]], 4 if has_trns else 3
+    if colour == 0:
+        return np.repeat(px, 3, axis=2), 4 if has_trns else 1
+    if colour == 4:
+        return np.repeat(px[:, :, :1], 3, axis=2), 4
+    if colour == 2:
+        return np.ascontiguousarray(px), 4 if has_trns else 3
+    return np.ascontiguousarray(px[:, :, :3]), 4
+
+
+_SOF = {0xC0, 0xC1, 0xC2, 0xC3, 0xC5, 0xC6, 0xC7, 0xC9, 0xCA, 0xCB, 0xCD, 0xCE, 0xCF}
+
+
+def jpeg_header(content: bytes) -> tuple[int, int, int]:
+    """(width, height, components) of a structurally complete JPEG file."""
+    if content[:2] != b"\xff\xd8":
+        raise DecodeError("not a JPEG")
+    pos, frame, scans, n = 2, None, 0, len(content)
+    while pos < n:
+        if content[pos] != 0xFF:
+            raise DecodeError("marker expected")
+        while pos < n and content[pos] == 0xFF:
+            pos += 1
+        if pos >= n:
+            break
+        marker = content[pos]
+        pos += 1
+        if marker == 0xD9:
+            if frame is None or scans == 0:
+                raise DecodeError("no frame or scan")
+            return frame
+        if marker == 0x01 or 0xD0 <= marker <= 0xD7:
+            continue
+        if pos + 2 > n:
+            raise DecodeError("truncated segment")
+        length = struct.unpack(">H", content[pos: pos + 2])[0]
+        if length < 2 or pos + length > n:
+            raise DecodeError("bad segment length")
+        seg = content[pos + 2: pos + length]
+        pos += length
+        if marker in _SOF:
+            if len(seg) < 6:
+                raise DecodeError("short frame header")
+            _, h, w, comps = struct.unpack(">BHHB", seg[:6])
+            if h < 1 or w < 1 or comps not in (1, 3, 4):
+                raise DecodeError("bad frame header")
+            frame = (w, h, comps)
+        elif marker == 0xDA:
+            if frame is None:
+                raise DecodeError("scan before frame")
+            scans += 1
+            while pos < n:
+                if content[pos] == 0xFF and pos + 1 < n and content[pos + 1] != 0 \
+                        and not (0xD0 <= content[pos + 1] <= 0xD7):
+                    break
+                pos += 1
+    raise DecodeError("missing end of image")
+
+
+def inspect(content: bytes | None) -> tuple[str, bool, int | None, int | None, int | None]:
+    """(format, is_valid, width, height, channels) of one uploaded file."""
+    fmt = sniff(content)
+    try:
+        if fmt == "png":
+            px, ch = decode_png(content)
+            return fmt, True, px.shape[1], px.shape[0], ch
+        if fmt == "jpeg":
+            w, h, comps = jpeg_header(content)
+            return fmt, True, w, h, comps
+    except (DecodeError, zlib.error, struct.error, ValueError, IndexError):
+        pass
+    return fmt, False, None, None, None
