@@ -1,0 +1,122 @@
+"""Approximate cosine k-nearest-neighbour search with an inverted-file index.
+
+References are clustered into ``cells`` with MLlib's k-means under cosine distance, each
+reference joins the cell of its nearest centre, and each probe searches only the
+``probe_cells`` cells whose centres are nearest to it. Work per probe drops from all
+references to about ``probe_cells / cells`` of them; distances of the returned
+neighbours are exact, only neighbours lying in unsearched cells can be missed.
+
+Skew: one category can hold a large share of the collection, so cells are uneven. Cell
+sizes are counted (one row per cell), and a cell is split into reference sub-blocks of at
+most ``max_block_rows`` rows and into probe sub-blocks likewise; every (cell, reference
+block, probe block) triple meets in one ``applyInPandas`` group, so no group grows with
+the skew. Each group emits at most k rows per probe; the final merge keeps the k best.
+The centres (cells x dim) and the per-cell block counts are the only broadcast data,
+and both are bounded by ``cells``.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from pomona.operators.neighbours import (_PARTIAL_SCHEMA, TopK, _merge, _score_block, _unit_rows,
+                                        empty_partial)
+
+
+def default_cells(n_refs: int) -> int:
+    """About the square root of the reference count."""
+    return max(1, min(65_536, int(round(math.sqrt(max(n_refs, 1))))))
+
+
+def default_probe_cells(cells: int) -> int:
+    """Cells searched per probe: about the square root of the cell count, at least 3."""
+    return min(cells, max(3, int(math.ceil(2 * math.sqrt(cells)))))
+
+
+def fit_cells(refs: DataFrame, cells: int, seed: int = 1, max_iter: int = 20) -> np.ndarray:
+    """Unit-length centres of ``cells`` cosine k-means clusters of ``refs.vec``."""
+    model = KMeans(k=cells, distanceMeasure="cosine", maxIter=max_iter, seed=seed,
+                   featuresCol="_v").fit(refs.select(array_to_vector("vec").alias("_v")))
+    return _unit_rows(np.array(model.clusterCenters(), dtype=np.float64))
+
+
+def _nearest_cells(df: DataFrame, centres_bc, n: int, out: str) -> DataFrame:
+    @F.pandas_udf(T.ArrayType(T.IntegerType()))
+    def nearest(vectors: pd.Series) -> pd.Series:
+        centres = centres_bc.value
+        if len(vectors) == 0:
+            return pd.Series([], dtype=object)
+        sims = _unit_rows(np.stack(vectors.to_numpy()).astype(np.float64)) @ centres.T
+        m = min(n, centres.shape[0])
+        top = np.argsort(-sims, axis=1, kind="stable")[:, :m]
+        return pd.Series([row.astype(np.int32) for row in top])
+
+    return df.withColumn(out, nearest(F.col("vec")))
+
+
+def approx_knn(probes: DataFrame, refs: DataFrame, k: int = 5, dim: int = 100,
+               cells: int | None = None, probe_cells: int | None = None,
+               max_block_rows: int = 65_536, seed: int = 1) -> DataFrame:
+    """Approximate k nearest references per probe, with exact distances.
+
+    ``probes``: ``probe_id, vec`` (usable vectors); ``refs``: ``path, label, vec`` (usable).
+    Returns ``probe_id, rank, path, label, distance`` like the exact search.
+    """
+    spark = refs.sparkSession
+    refs = refs.select("path", "label", "vec").checkpoint()
+    n_refs = refs.count()
+    if n_refs == 0:
+        return _merge(spark.createDataFrame([], _PARTIAL_SCHEMA), k)
+    cells = min(cells or default_cells(n_refs), n_refs)
+    probe_cells = probe_cells or default_probe_cells(cells)
+    centres = fit_cells(refs, cells, seed)
+    bc = spark.sparkContext.broadcast(centres)
+
+    placed = (_nearest_cells(refs, bc, 1, "_c").select("path", "label", "vec",
+                                                      F.col("_c")[0].alias("cell"))
+              .checkpoint())
+    probing = (_nearest_cells(probes.select("probe_id", "vec"), bc, probe_cells, "_c")
+               .select("probe_id", F.col("vec").alias("pvec"), F.explode("_c").alias("cell"))
+               .checkpoint())
+
+    ref_sizes = placed.groupBy("cell").agg(F.count(F.lit(1)).alias("nr"))
+    probe_sizes = probing.groupBy("cell").agg(F.count(F.lit(1)).alias("np"))
+    blocks = (ref_sizes.join(probe_sizes, "cell", "full")
+              .select("cell",
+                      F.greatest(F.lit(1), F.ceil(F.coalesce("nr", F.lit(0)) / max_block_rows))
+                      .cast("int").alias("rblocks"),
+                      F.greatest(F.lit(1), F.ceil(F.coalesce("np", F.lit(0)) / max_block_rows))
+                      .cast("int").alias("pblocks")))
+    blocks = F.broadcast(blocks)
+
+    r = (placed.join(blocks, "cell")
+         .withColumn("rb", F.pmod(F.xxhash64("path"), F.col("rblocks")).cast("int"))
+         .withColumn("pb", F.explode(F.sequence(F.lit(0), F.col("pblocks") - 1)))
+         .select("cell", "rb", "pb", "path", "label", "vec"))
+    p = (probing.join(blocks, "cell")
+         .withColumn("pb", F.pmod(F.xxhash64("probe_id"), F.col("pblocks")).cast("int"))
+         .withColumn("rb", F.explode(F.sequence(F.lit(0), F.col("rblocks") - 1)))
+         .select("cell", "rb", "pb", "probe_id", "pvec"))
+
+    def block(pdf: pd.DataFrame, rdf: pd.DataFrame) -> pd.DataFrame:
+        if len(pdf) == 0 or len(rdf) == 0:
+            return empty_partial()
+        ids = pdf["probe_id"].to_numpy(np.int64)
+        pm = _unit_rows(np.stack(pdf["pvec"].to_numpy()).astype(np.float64))
+        rm = _unit_rows(np.stack(rdf["vec"].to_numpy()).astype(np.float64))
+        tk = TopK(len(ids), k)
+        _score_block(tk, pm, None, rm, rdf["path"].to_numpy(object).astype(str),
+                     rdf["label"].to_numpy(object))
+        return tk.rows(ids)
+
+    partial = (p.groupBy("cell", "rb", "pb").cogroup(r.groupBy("cell", "rb", "pb"))
+               .applyInPandas(block, _PARTIAL_SCHEMA))
+    return _merge(partial, k)

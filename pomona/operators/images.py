@@ -32,16 +32,18 @@ def _is_blob_table(df: DataFrame) -> bool:
     return "image" in df.columns
 
 
-def _source(df: DataFrame) -> DataFrame:
+def image_columns(df: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The pixel columns (and ``carry`` columns) of a decoded-image or RGB table."""
     if _is_blob_table(df):
         return valid_images(df).select("image_id", "image.height", "image.width", "image.nChannels",
-                         "image.mode", "image.data")
+                                       "image.mode", "image.data", *carry)
     return df.select("image_id", "height", "width", F.lit(3).alias("nChannels"),
-                     F.lit(16).alias("mode"), "rgb", F.lit(True).alias("_rgb"))
+                     F.lit(16).alias("mode"), "rgb", F.lit(True).alias("_rgb"), *carry)
 
 
-def _iter_images(batch: pa.RecordBatch):
-    """(image_id, rgb array) for each valid image of a batch."""
+def iter_images(batch: pa.RecordBatch, carry: tuple[str, ...] = ()):
+    """(image_id, rgb array) for each valid image of a batch; with ``carry``, also a tuple
+    of those columns' values."""
     cols = batch.to_pydict()
     is_rgb = "_rgb" in cols
     data = cols["rgb"] if is_rgb else cols["data"]
@@ -51,9 +53,15 @@ def _iter_images(batch: pa.RecordBatch):
         if is_rgb:
             if d is None or h is None or w is None or h < 1 or w < 1 or len(d) != h * w * 3:
                 continue
-            yield image_id, np.frombuffer(d, dtype=np.uint8).reshape(h, w, 3)
+            img = np.frombuffer(d, dtype=np.uint8).reshape(h, w, 3)
         elif X.invalid_reason(h, w, nc, mode, d) is None:
-            yield image_id, X.to_rgb(h, w, nc, d)
+            img = X.to_rgb(h, w, nc, d)
+        else:
+            continue
+        if carry:
+            yield image_id, img, tuple(cols[c][i] for c in carry)
+        else:
+            yield image_id, img
 
 
 def _arrow_type(dt: T.DataType) -> pa.DataType:
@@ -87,7 +95,7 @@ def _rows_runner(schema: T.StructType, per_image):
         buf = {n: [] for n in names}
         size = 0
         for batch in batches:
-            for image_id, img in _iter_images(batch):
+            for image_id, img in iter_images(batch):
                 for row in per_image(image_id, img):
                     for n, v in zip(names, row):
                         buf[n].append(v)
@@ -106,7 +114,7 @@ def _rows_runner(schema: T.StructType, per_image):
 
 def map_images(images: DataFrame, schema: T.StructType, per_image) -> DataFrame:
     """Apply ``per_image(image_id, rgb) -> rows`` to every valid image of ``images``."""
-    return _source(images).mapInArrow(_rows_runner(schema, per_image), schema)
+    return image_columns(images).mapInArrow(_rows_runner(schema, per_image), schema)
 
 
 def _rgb_row(image_id, img):

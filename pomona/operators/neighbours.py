@@ -40,6 +40,14 @@ _PARTIAL_SCHEMA = T.StructType([
 ])
 
 
+def empty_partial() -> pd.DataFrame:
+    """A typed, empty block result (a group where one side has no rows)."""
+    return pd.DataFrame({"probe_id": pd.Series([], dtype="int64"),
+                         "path": pd.Series([], dtype=object), "label": pd.Series([], dtype=object),
+                         "distance": pd.Series([], dtype="float64"),
+                         "_key": pd.Series([], dtype="float64")})
+
+
 def reference_set(dense: DataFrame, dim: int = 100, col: str = "pca_features") -> DataFrame:
     """Distinct labelled ``(path, label, vector)`` rows whose vector is usable."""
     return (dense.where(F.col("label").isNotNull() & V.is_usable(col, dim))
@@ -172,7 +180,7 @@ def _blocked_search(probes: DataFrame, refs: DataFrame, k: int, dim: int, exclud
 
     def block(pdf: pd.DataFrame, rdf: pd.DataFrame) -> pd.DataFrame:
         if len(pdf) == 0 or len(rdf) == 0:
-            return pd.DataFrame({c: [] for c in _PARTIAL_SCHEMA.names})
+            return empty_partial()
         ids = pdf["probe_id"].to_numpy(np.int64)
         pm = _unit_rows(np.stack(pdf["pvec"].to_numpy()).astype(np.float64))
         excl = pdf["pexcl"].to_numpy(object).astype(str) if exclude else None

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pomona.functions import vectors as V
+from pomona.operators import approx_neighbours as A
 from pomona.operators import catalog as C
 from pomona.operators import neighbours as N
 from pomona.plans.catalog import labelled_catalog
@@ -34,6 +35,11 @@ def knn_classify(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     return N.classify(probes, references(spark, root), k, DIM)
 
 
+def approx_knn_neighbours(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Inverted-file search: each probe scans only the cells nearest to it."""
+    return A.approx_knn(valid_probes(spark, root), references(spark, root), k, DIM)
+
+
 def nearest_rule_classify(spark: SparkSession, root: str) -> DataFrame:
     return N.nearest_rule(N.knn(valid_probes(spark, root), references(spark, root), 1, DIM))
 

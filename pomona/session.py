@@ -34,26 +34,34 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "pomon
     return spark
 
 
+def _checkpoint_setting(spark: SparkSession) -> str | None:
+    sc = spark.sparkContext
+    return (spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+            or sc.getCheckpointDir())
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide shared folder named by ``spark.checkpoint.dir``.
 
     Lineage cuts and intermediate tables go there. The setting must name storage every
     executor can reach; pomona never falls back to a machine-local folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None)
+    path = _checkpoint_setting(spark)
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
-    spark.sparkContext.setCheckpointDir(path)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or ``fallback`` only when none is set (tests)."""
-    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None)
-    if not current:
-        spark.conf.set("spark.checkpoint.dir", fallback)
+    """Use the session's checkpoint folder, or ``fallback`` only when none is set (tests).
+
+    ``spark.checkpoint.dir`` is fixed when the session starts, so the fallback is applied
+    through ``SparkContext.setCheckpointDir``.
+    """
+    if not _checkpoint_setting(spark):
+        spark.sparkContext.setCheckpointDir(fallback)
     return shared_dir(spark)
 
 

@@ -9,7 +9,7 @@ import tempfile
 import duckdb
 import pytest
 
-from pomona.session import local_session
+from pomona.session import ensure_checkpoint_dir, local_session
 
 TABLES = ["bucket_objects", "image_blobs", "backbone_features", "feature_vectors",
           "probe_vectors", "inference_calls", "uploads"]
@@ -24,9 +24,7 @@ def data_root(scale: str) -> str:
 def spark():
     scratch = tempfile.mkdtemp(prefix="pomona-tests-")
     session = local_session(extra={"spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")})
-    if not (session.conf.get("spark.checkpoint.dir", None)
-            or session.sparkContext.getConf().get("spark.checkpoint.dir", None)):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+    ensure_checkpoint_dir(session, os.path.join(scratch, "checkpoints"))
     session.conf.set("pomona.tables.dir", os.path.join(scratch, "tables"))
     yield session
     session.stop()
