@@ -74,13 +74,15 @@ def _to_u8(x: np.ndarray) -> np.ndarray:
 
 
 def resize(img: np.ndarray, width: int, height: int) -> np.ndarray:
-    """Separable bicubic resampling to (height, width): horizontal pass, then vertical."""
+    """Separable bicubic resampling to (height, width): horizontal pass, then vertical.
+
+    Each pass is one matrix product (weights x samples), so it runs in BLAS."""
     h, w, _ = img.shape
     out = img
     if w != width:
-        out = _to_u8(np.einsum("ow,hwc->hoc", resample_weights(w, width), out.astype(np.float64)))
+        out = _to_u8(np.matmul(resample_weights(w, width), out.astype(np.float64)))
     if h != height:
-        out = _to_u8(np.einsum("oh,hwc->owc", resample_weights(h, height), out.astype(np.float64)))
+        out = _to_u8(np.tensordot(resample_weights(h, height), out.astype(np.float64), axes=(1, 0)))
     return out
 
 
@@ -140,8 +142,8 @@ def _gauss_matrix(n: int, sigma: float) -> np.ndarray:
 def gaussian_blur(img: np.ndarray, sigma: float = 5.0) -> np.ndarray:
     """Separable Gaussian of standard deviation ``sigma``, edges extended."""
     h, w, _ = img.shape
-    x = np.einsum("ow,hwc->hoc", _gauss_matrix(w, sigma), img.astype(np.float64))
-    return _to_u8(np.einsum("oh,hwc->owc", _gauss_matrix(h, sigma), x))
+    x = np.matmul(_gauss_matrix(w, sigma), img.astype(np.float64))
+    return _to_u8(np.tensordot(_gauss_matrix(h, sigma), x, axes=(1, 0)))
 
 
 def darken(img: np.ndarray) -> np.ndarray:
