@@ -303,3 +303,27 @@ def tensor_statistics(images: DataFrame, size: int = 224) -> DataFrame:
     stats = map_images(images, schema, lambda i, img: [(i, *X.tensor_moments(img, size))])
     return stats.select("image_id", F.bround("tensor_mean", 3).alias("tensor_mean"),
                         F.bround("tensor_std", 3).alias("tensor_std"))
+
+
+def pixel_digest(image="image"):
+    """SHA-256 of an image's height, width, mode and pixel bytes, computed in the JVM."""
+    img = F.col(image)
+    head = F.encode(F.format_string("%d:%d:%d:", img["height"], img["width"], img["mode"]), "UTF-8")
+    return F.sha2(F.concat(head, img["data"]), 256)
+
+
+def duplicates(blobs: DataFrame) -> DataFrame:
+    """Every valid image whose exact pixels are stored more than once.
+
+    One row per such image: ``image_id, origin, copy_of`` (the smallest id holding the
+    same pixels) and ``copies`` (ids holding them). Copy groups are counted by a partial
+    aggregation and joined back on their digest, so no group is ever collected; a group
+    holding a large share of the collection (blank pictures, say) only makes one join key
+    hot, which adaptive execution splits.
+    """
+    keyed = valid_images(blobs).select("image_id", F.col("image.origin").alias("origin"),
+                                       pixel_digest().alias("_digest"))
+    groups = (keyed.groupBy("_digest")
+              .agg(F.min("image_id").alias("copy_of"), F.count(F.lit(1)).alias("copies"))
+              .where(F.col("copies") > 1))
+    return keyed.join(groups, "_digest").select("image_id", "origin", "copy_of", "copies")

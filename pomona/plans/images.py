@@ -105,6 +105,11 @@ def dataset_background_audit(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("light_share", F.col("light_images") / F.col("images")))
 
 
+def duplicate_images(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded pictures stored more than once under other ids, with the first id of each."""
+    return I.duplicates(_blobs(spark, root))
+
+
 def fetch_images_by_key(spark: SparkSession, root: str) -> DataFrame:
     """Decoded image of each gallery key: ok, undecodable or missing, without stopping.
 
@@ -138,3 +143,18 @@ SELECT image_id, image.origin AS origin,
          OR image.data IS NULL THEN 'bad_length' END AS reason
 FROM image_blobs WHERE reason IS NOT NULL
 """
+
+
+DUPLICATE_IMAGES_SQL = """
+WITH v AS (
+  SELECT image_id, image.origin AS origin, image.height AS h, image.width AS w, image.mode AS m,
+         image.data AS d
+  FROM image_blobs
+  WHERE image.height >= 1 AND image.width >= 1
+    AND ((image.mode = 0 AND image.nChannels = 1) OR (image.mode = 16 AND image.nChannels = 3)
+         OR (image.mode = 24 AND image.nChannels = 4))
+    AND octet_length(image.data) = image.height * image.width * image.nChannels),
+g AS (SELECT h, w, m, d, min(image_id) AS copy_of, count(*) AS copies FROM v
+      GROUP BY h, w, m, d HAVING count(*) > 1)
+SELECT v.image_id, v.origin, g.copy_of, g.copies FROM v JOIN g USING (h, w, m, d)
+"""

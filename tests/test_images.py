@@ -156,3 +156,18 @@ def test_distortion_metrics_job_matches_kernel(spark):
         I.distortion_metrics(df, ("mirror", "darken"))).collect()}
     assert got["mirror"]["mse"] == 0.66667 and got["mirror"]["impact"] == "high"
     assert got["darken"]["psnr_db"] == 9.0 and got["darken"]["impact"] == "low"
+
+
+def test_duplicates_match_brute_force(spark):
+    rng = np.random.default_rng(6)
+    white = np.full((3, 3, 3), 255, dtype=np.uint8)
+    other = rng.integers(0, 256, size=(3, 3, 3), dtype=np.uint8)
+    rows = [_blob(i, white) for i in range(10, 40)]  # a hot group of blank pictures
+    rows += [_blob(5, other), _blob(6, other), _blob(7, rng.integers(0, 256, size=(3, 3, 3),
+                                                                   dtype=np.uint8))]
+    rows += [_blob(8, white, mode=0)]  # same look, other mode: not the same stored pixels
+    df = spark.createDataFrame(rows, BLOB_SCHEMA).repartition(4)
+    got = {r["image_id"]: (r["copy_of"], r["copies"]) for r in I.duplicates(df).collect()}
+    want = {i: (10, 30) for i in range(10, 40)}
+    want.update({5: (5, 2), 6: (5, 2)})
+    assert got == want
