@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pomona.operators.neighbours import (_PARTIAL_SCHEMA, TopK, _merge, _score_block, _unit_rows,
-                                        empty_partial)
+from pomona.operators.neighbours import (_PARTIAL_SCHEMA, ChunkedTopK, _merge, _score_block,
+                                        _unit_rows, empty_partial)
 
 
 def default_cells(n_refs: int) -> int:
@@ -49,15 +49,25 @@ def fit_cells(refs: DataFrame, cells: int, seed: int = 1, max_iter: int = 20) ->
 
 
 def _nearest_cells(df: DataFrame, centres_bc, n: int, out: str) -> DataFrame:
+    """Adds ``out``: the ``n`` cells whose centres are nearest each row's ``vec``, nearest
+    first (ties to the lower cell). Rows are scored in chunks so a similarity block holds
+    about 8M entries whatever the number of cells."""
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
     def nearest(vectors: pd.Series) -> pd.Series:
         centres = centres_bc.value
-        if len(vectors) == 0:
-            return pd.Series([], dtype=object)
-        sims = _unit_rows(np.stack(vectors.to_numpy()).astype(np.float64)) @ centres.T
-        m = min(n, centres.shape[0])
-        top = np.argsort(-sims, axis=1, kind="stable")[:, :m]
-        return pd.Series([row.astype(np.int32) for row in top])
+        c = centres.shape[0]
+        m = min(n, c)
+        step = max(1, (1 << 23) // max(c, 1))
+        result = []
+        for start in range(0, len(vectors), step):
+            x = _unit_rows(np.stack(vectors.iloc[start:start + step].to_numpy()).astype(np.float64))
+            sims = x @ centres.T
+            cand = (np.argpartition(-sims, m - 1, axis=1)[:, :m] if m < c
+                    else np.tile(np.arange(c), (x.shape[0], 1)))
+            picked = np.take_along_axis(sims, cand, axis=1)
+            order = np.lexsort((cand, -picked))
+            result.extend(np.take_along_axis(cand, order, axis=1).astype(np.int32))
+        return pd.Series(result, dtype=object)
 
     return df.withColumn(out, nearest(F.col("vec")))
 
@@ -112,7 +122,7 @@ def approx_knn(probes: DataFrame, refs: DataFrame, k: int = 5, dim: int = 100,
         ids = pdf["probe_id"].to_numpy(np.int64)
         pm = _unit_rows(np.stack(pdf["pvec"].to_numpy()).astype(np.float64))
         rm = _unit_rows(np.stack(rdf["vec"].to_numpy()).astype(np.float64))
-        tk = TopK(len(ids), k)
+        tk = ChunkedTopK(len(ids), k)
         _score_block(tk, pm, None, rm, rdf["path"].to_numpy(object).astype(str),
                      rdf["label"].to_numpy(object))
         return tk.rows(ids)

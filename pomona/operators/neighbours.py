@@ -31,6 +31,11 @@ from pomona.functions import vectors as V
 # tie exactly whatever summation order the matrix product used; ties then go to path.
 TIE_DECIMALS = 12
 
+# Probes and references scored together in one matrix product: at most 1,024 x 8,192
+# distances (64 MB) exist at a time, whatever the number of probes a task holds.
+PROBE_CHUNK = 1024
+REF_CHUNK = 8192
+
 _PARTIAL_SCHEMA = T.StructType([
     T.StructField("probe_id", T.LongType()),
     T.StructField("path", T.StringType()),
@@ -122,13 +127,28 @@ class TopK:
         })
 
 
-def _score_block(tk: TopK, probe_mat, probe_excl, ref_mat, ref_paths, ref_labels, chunk=8192):
+class ChunkedTopK:
+    """Running top-k of many probes, kept in chunks of ``chunk`` probes so that every
+    distance block scored at once holds at most chunk x reference-chunk entries."""
+
+    def __init__(self, n_probes: int, k: int, chunk: int = PROBE_CHUNK):
+        self.parts = [(slice(s, min(s + chunk, n_probes)), TopK(min(chunk, n_probes - s), k))
+                      for s in range(0, n_probes, chunk)]
+
+    def rows(self, probe_ids: np.ndarray) -> pd.DataFrame:
+        frames = [part.rows(probe_ids[sl]) for sl, part in self.parts]
+        return pd.concat(frames, ignore_index=True) if frames else empty_partial()
+
+
+def _score_block(tk: ChunkedTopK, probe_mat, probe_excl, ref_mat, ref_paths, ref_labels,
+                 chunk: int = REF_CHUNK):
     for start in range(0, ref_mat.shape[0], chunk):
-        sl = slice(start, start + chunk)
-        dist = 1.0 - probe_mat @ ref_mat[sl].T
-        if probe_excl is not None:
-            dist[probe_excl[:, None] == ref_paths[sl][None, :]] = np.inf
-        tk.offer(dist, ref_paths[sl], ref_labels[sl])
+        rs = slice(start, start + chunk)
+        for ps, part in tk.parts:
+            dist = 1.0 - probe_mat[ps] @ ref_mat[rs].T
+            if probe_excl is not None:
+                dist[probe_excl[ps][:, None] == ref_paths[rs][None, :]] = np.inf
+            part.offer(dist, ref_paths[rs], ref_labels[rs])
 
 
 def _merge(partials: DataFrame, k: int) -> DataFrame:
@@ -149,7 +169,7 @@ def _broadcast_search(probes: DataFrame, refs: DataFrame, k: int, dim: int,
 
     def score(batches):
         p_ids, p_mat, p_excl = bc.value
-        tk = TopK(len(p_ids), k)
+        tk = ChunkedTopK(len(p_ids), k)
         for batch in batches:
             if batch.num_rows == 0:
                 continue
@@ -185,14 +205,9 @@ def _blocked_search(probes: DataFrame, refs: DataFrame, k: int, dim: int, exclud
         pm = _unit_rows(np.stack(pdf["pvec"].to_numpy()).astype(np.float64))
         excl = pdf["pexcl"].to_numpy(object).astype(str) if exclude else None
         rm = _unit_rows(np.stack(rdf["vec"].to_numpy()).astype(np.float64))
-        tk = TopK(len(ids), k)
-        paths = rdf["path"].to_numpy(object).astype(str)
-        labels = rdf["label"].to_numpy(object)
-        for start in range(0, len(ids), 1024):
-            sub = TopK(min(1024, len(ids) - start), k)
-            sl = slice(start, start + 1024)
-            _score_block(sub, pm[sl], None if excl is None else excl[sl], rm, paths, labels)
-            tk.key[sl], tk.dist[sl], tk.path[sl], tk.label[sl] = sub.key, sub.dist, sub.path, sub.label
+        tk = ChunkedTopK(len(ids), k)
+        _score_block(tk, pm, excl, rm, rdf["path"].to_numpy(object).astype(str),
+                     rdf["label"].to_numpy(object))
         return tk.rows(ids)
 
     return (p.groupBy("pb", "rb").cogroup(r.groupBy("pb", "rb"))

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pomona.functions import paths as P
 from pomona.functions import vectors as V
 from pomona.operators import approx_neighbours as A
 from pomona.operators import catalog as C
 from pomona.operators import neighbours as N
+from pomona.operators import service_log as S
 from pomona.plans.catalog import labelled_catalog
 from pomona.plans.features import dense_shards
 from pomona.sources.tables import read_table
@@ -58,6 +60,27 @@ def leave_one_out_accuracy(spark: SparkSession, root: str, k: int = 5) -> DataFr
             .withColumn("accuracy", F.col("correct") / F.col("items")))
 
 
+def probe_distance_daily(spark: SparkSession, root: str) -> DataFrame:
+    """How far arriving photos lie from the collection, per UTC day of arrival.
+
+    For every valid probe, the cosine distance to its nearest stored image; per day the
+    probes matched, the mean, the nearest-rank median and 90th percentile, and the largest
+    distance. Rising distances mean new photos drift away from what the collection holds.
+    """
+    probes = read_table(spark, root, "probe_vectors").where(V.is_usable("pca_features", DIM))
+    nearest = N.knn(probes.select("probe_id", F.col("pca_features").alias("vec")),
+                    references(spark, root), 1, DIM)
+    dated = probes.select("probe_id", P.utc_day("submitted_at").alias("day")).join(
+        nearest.select("probe_id", "distance"), "probe_id")
+    stats = dated.groupBy("day").agg(F.count(F.lit(1)).alias("probes"),
+                                     F.avg("distance").alias("mean_distance"),
+                                     F.max("distance").alias("max_distance"))
+    pct = S.nearest_rank_percentiles(dated, "day", "distance",
+                                     {"p50_distance": 50, "p90_distance": 90})
+    return stats.join(pct, "day", "left").select("day", "probes", "mean_distance", "p50_distance",
+                                                 "p90_distance", "max_distance")
+
+
 def prediction_exemplars(spark: SparkSession, root: str, n: int = 4) -> DataFrame:
     """First ``n`` listed objects of each probe's predicted category, images kept."""
     predicted = knn_classify(spark, root).where(F.col("prediction").isNotNull())
@@ -117,3 +140,15 @@ SELECT pv.probe_id, pick.prediction, pick.votes / found.n AS confidence,
             WHEN pick.prediction IS NULL THEN 'no_references' END AS error
 FROM probe_vectors pv LEFT JOIN pick USING (probe_id) LEFT JOIN found USING (probe_id)
 """
+
+PROBE_DISTANCE_DAILY_SQL = _REFS + """
+, first AS (SELECT nb.probe_id, nb.distance, (timezone('UTC', pv.submitted_at))::DATE AS day
+            FROM nb JOIN probe_vectors pv USING (probe_id) WHERE nb.rank = 1),
+r AS (SELECT day, distance, row_number() OVER (PARTITION BY day ORDER BY distance) AS rn,
+             count(*) OVER (PARTITION BY day) AS n FROM first)
+SELECT day, count(*) AS probes, avg(distance) AS mean_distance,
+       min(distance) FILTER (WHERE rn * 100 >= 50 * n) AS p50_distance,
+       min(distance) FILTER (WHERE rn * 100 >= 90 * n) AS p90_distance,
+       max(distance) AS max_distance
+FROM r GROUP BY day
+"""
