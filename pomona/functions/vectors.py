@@ -46,6 +46,12 @@ def as_dense_array(df: DataFrame, col: str) -> DataFrame:
     return df.withColumn(col, expr)
 
 
+def as_vector(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
+    """Dense ML vector of a numeric array column (as MLlib estimators take it)."""
+    from pyspark.ml.functions import array_to_vector
+    return df.withColumn(out or col, array_to_vector(F.col(col).cast("array<double>")))
+
+
 def squared_norm(c) -> Column:
     return F.aggregate(_col(c), F.lit(0.0), lambda acc, x: acc + x * x)
 

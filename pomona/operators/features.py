@@ -8,6 +8,16 @@ from pyspark.sql import functions as F
 from pomona.functions import vectors as V
 
 
+def union_shards(*shards: DataFrame) -> DataFrame:
+    """Bag union by column name: copies stay, columns missing from a shard read as null."""
+    if not shards:
+        raise ValueError("no shards to union")
+    out = shards[0]
+    for other in shards[1:]:
+        out = out.unionByName(other, allowMissingColumns=True)
+    return out
+
+
 def dense_features(shards: DataFrame, col: str = "pca_features") -> DataFrame:
     """Every row kept (bag union of shards), the vector column turned into a dense array."""
     return V.as_dense_array(shards, col)
