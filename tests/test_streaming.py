@@ -41,3 +41,37 @@ def test_replayed_batch_replaces_its_partition(spark, tmp_path):
     assert spark.read.parquet(table).count() == 2
     assert [tuple(r) for r in sinks.latest_by_key(spark.read.parquet(table), "k").collect()] == \
         [(1, "b")]
+
+
+CALLS = ("call_id bigint, sent_at timestamp, logged_at timestamp, source_key string, "
+         "request string, response string, latency_ms double")
+
+
+def _call(cid, sent, logged, response, latency):
+    return (cid, sent, logged, "k", None, response, latency)
+
+
+def test_hourly_health_counts_retries_once_and_late_records_in_their_hour(spark, tmp_path):
+    import datetime as dt
+
+    from pomona.streaming import service_health as SH
+
+    t0 = dt.datetime(2026, 1, 5, 10, 0, tzinfo=dt.timezone.utc)
+    ok = '{"prediction": "Apple", "confidence": 1.0, "top5": []}'
+    h = dt.timedelta(hours=1)
+    m = dt.timedelta(minutes=1)
+    first = [_call(1, t0, t0 + m, ok, 10.0), _call(1, t0, t0 + m, ok, 10.0),  # logged twice
+             _call(2, t0 + 2 * m, t0 + 3 * m, '{"error": "x"}', None),
+             _call(3, t0 + h, t0 + h + m, ok, 30.0)]
+    second = [_call(4, t0 + 5 * m, t0 + 3 * h, ok, 20.0),  # reaches the log three hours late
+              _call(3, t0 + h, t0 + h + m, ok, 30.0)]  # retry of a record already counted
+    landing, table, checkpoint = (str(tmp_path / n) for n in ("landing", "hourly", "ckpt"))
+    for i, rows in enumerate((first, second)):
+        spark.createDataFrame(rows, CALLS).coalesce(1).write.parquet(f"{landing}/slice-{i}")
+        stream = spark.readStream.schema(CALLS).parquet(f"{landing}/*/*.parquet")
+        SH.hourly_health(stream, table, checkpoint).awaitTermination()
+    got = {r["hour_start"].replace(tzinfo=None): (r["calls"], r["ok_calls"], r["failed_calls"],
+                                                  r["mean_latency_ms"])
+           for r in spark.read.parquet(table).collect()}
+    assert got == {dt.datetime(2026, 1, 5, 10): (3, 2, 1, 15.0),
+                   dt.datetime(2026, 1, 5, 11): (1, 1, 0, 30.0)}
