@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pomona.functions import paths as P
 from pomona.operators import catalog as C
 from pomona.session import table_path
 from pomona.sources.tables import read_table
@@ -18,6 +20,18 @@ def labelled_catalog(spark: SparkSession, root: str) -> DataFrame:
     return C.with_path_parts(current_catalog(spark, root))
 
 
+def training_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Current objects under the training folder, with their key parts.
+
+    The prefix filter is applied to the listing itself (it is on the grouping key, so no
+    version of a kept key is lost) and reaches the Parquet scan as ``StringStartsWith``:
+    a listing stored in key order skips every row group outside the folder.
+    """
+    listing = read_table(spark, root, "bucket_objects").where(
+        F.col("path").startswith(P.TRAINING_ROOT))
+    return C.with_path_parts(C.current_objects(listing))
+
+
 def catalog_current_objects(spark: SparkSession, root: str) -> DataFrame:
     """Writes the current catalog as a Parquet table and returns it read back."""
     out = table_path(spark, "catalog_current")
@@ -35,11 +49,11 @@ def storage_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_list(spark: SparkSession, root: str) -> DataFrame:
-    return C.categories(labelled_catalog(spark, root))
+    return C.categories(training_catalog(spark, root))
 
 
 def category_counts(spark: SparkSession, root: str) -> DataFrame:
-    return C.category_counts(labelled_catalog(spark, root))
+    return C.category_counts(training_catalog(spark, root))
 
 
 def parquet_file_report(spark: SparkSession, root: str) -> DataFrame:
@@ -47,19 +61,19 @@ def parquet_file_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_image_listing(spark: SparkSession, root: str, label: str = "Apple") -> DataFrame:
-    return C.category_listing(current_catalog(spark, root), label)
+    return C.category_listing(training_catalog(spark, root), label)
 
 
 def gallery_sample(spark: SparkSession, root: str, n: int = 12) -> DataFrame:
-    return C.gallery(labelled_catalog(spark, root), n)
+    return C.gallery(training_catalog(spark, root), n)
 
 
 def picker_candidates(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
-    return C.picker(labelled_catalog(spark, root), n)
+    return C.picker(training_catalog(spark, root), n)
 
 
 def nth_image_per_category(spark: SparkSession, root: str, index: int = 0) -> DataFrame:
-    imgs = C.only_images(labelled_catalog(spark, root)).where("label IS NOT NULL")
+    imgs = C.only_images(training_catalog(spark, root)).where("label IS NOT NULL")
     return C.nth_per_group(imgs, index).select("label", "path")
 
 

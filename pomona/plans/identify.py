@@ -11,7 +11,7 @@ from pomona.operators import approx_neighbours as A
 from pomona.operators import catalog as C
 from pomona.operators import neighbours as N
 from pomona.operators import service_log as S
-from pomona.plans.catalog import labelled_catalog
+from pomona.plans.catalog import training_catalog
 from pomona.plans.features import dense_shards
 from pomona.sources.tables import read_table
 
@@ -84,7 +84,7 @@ def probe_distance_daily(spark: SparkSession, root: str) -> DataFrame:
 def prediction_exemplars(spark: SparkSession, root: str, n: int = 4) -> DataFrame:
     """First ``n`` listed objects of each probe's predicted category, images kept."""
     predicted = knn_classify(spark, root).where(F.col("prediction").isNotNull())
-    listed = C.first_per_group(labelled_catalog(spark, root).where("label IS NOT NULL"), n)
+    listed = C.first_per_group(training_catalog(spark, root).where("label IS NOT NULL"), n)
     shown = listed.where("is_image").select(F.col("label").alias("prediction"), "position", "path")
     return predicted.select("probe_id", "prediction").join(shown, "prediction").select(
         "probe_id", "position", "path")
