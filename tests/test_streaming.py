@@ -75,3 +75,60 @@ def test_hourly_health_counts_retries_once_and_late_records_in_their_hour(spark,
            for r in spark.read.parquet(table).collect()}
     assert got == {dt.datetime(2026, 1, 5, 10): (3, 2, 1, 15.0),
                    dt.datetime(2026, 1, 5, 11): (1, 1, 0, 30.0)}
+
+
+def test_identify_stream_across_restart_equals_batch(spark, tmp_path):
+    import numpy as np
+
+    from pomona.operators import neighbours as N
+    from pomona.streaming import identify as SI
+
+    rng = np.random.default_rng(0)
+    refs = spark.createDataFrame(
+        [(f"r{i}", f"L{i % 3}", [float(x) for x in rng.normal(size=4)]) for i in range(30)],
+        "path string, label string, vec array<double>")
+    schema = "probe_id bigint, pca_features array<double>"
+    rows = [(i, [float(x) for x in rng.normal(size=4)]) for i in range(12)] + [(99, None)]
+    landing, table, checkpoint = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
+    for i, part in enumerate((rows[:6], rows[6:])):
+        spark.createDataFrame(part, schema).coalesce(1).write.parquet(f"{landing}/slice-{i}")
+        stream = spark.readStream.schema(schema).parquet(f"{landing}/*/*.parquet")
+        SI.identify_stream(stream, refs, table, checkpoint, k=5, dim=4).awaitTermination()
+    got = sorted(map(tuple, SI.read_identified(spark, table).collect()), key=lambda t: t[0])
+    want = sorted(map(tuple, N.classify(spark.createDataFrame(rows, schema), refs, 5, 4).collect()),
+                  key=lambda t: t[0])
+    assert got == want
+
+
+def test_upload_intake_across_restart(spark, tmp_path):
+    import os
+
+    import numpy as np
+
+    from pomona.sources.files import local_path
+    from pomona.streaming import intake as SU
+    from tests.test_uploads import png
+
+    good = png(np.full((2, 2, 3), 200, dtype=np.uint8), 2)
+    newer = png(np.full((3, 3, 3), 10, dtype=np.uint8), 2)
+    schema = ("upload_id bigint, file_name string, content_type string, uploaded_at timestamp, "
+              "content binary")
+    import datetime as dt
+    t0 = dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc)
+    # made-up uploads: a good file, a garbage one, and a newer file under the same name
+    first = [(1, "a.png", "image/png", t0, bytearray(good)),
+             (2, "b.png", "image/png", t0, bytearray(b"not an image"))]
+    second = [(3, "a.png", None, t0 + dt.timedelta(hours=1), bytearray(newer))]
+    root = tmp_path
+    landing = str(root / "landing")
+    for i, part in enumerate((first, second)):
+        spark.createDataFrame(part, schema).coalesce(1).write.parquet(f"{landing}/slice-{i}")
+        stream = spark.readStream.schema(schema).parquet(f"{landing}/*/*.parquet")
+        SU.intake(stream, str(root / "files"), str(root / "status"), str(root / "quarantine"),
+                  str(root / "ckpt")).awaitTermination()
+    status = {r["upload_id"]: (r["status"], r["reason"])
+              for r in SU.read_status(spark, str(root / "status")).collect()}
+    assert status == {1: ("accepted", None), 2: ("quarantined", "unknown"), 3: ("accepted", None)}
+    with open(os.path.join(local_path(str(root / "files")), "a.png"), "rb") as fh:
+        assert fh.read() == newer
+    assert [r["upload_id"] for r in spark.read.parquet(str(root / "quarantine")).collect()] == [2]
