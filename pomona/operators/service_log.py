@@ -31,20 +31,50 @@ def flatten_neighbours(parsed: DataFrame) -> DataFrame:
 
 
 def nearest_rank_percentiles(values: DataFrame, group: str, value: str,
-                             percents: dict[str, int]) -> DataFrame:
+                             percents: dict[str, int], accuracy: int = 10_000) -> DataFrame:
     """Exact nearest-rank percentiles: smallest value with at least p% of values at or below.
 
-    Values are first counted per (group, value), so a group's window runs over its
-    distinct values, not its rows; a group holding a third of all rows stays small.
+    A group (one day, say) may hold a large share of all rows, so its values are never
+    ranked in one task. For each percentile, ``percentile_approx`` (rank error at most
+    n / ``accuracy``) gives bracket values at p -+ 2 / ``accuracy``, which must enclose
+    the exact answer. Values below the bracket are only counted (partial aggregation);
+    the few inside it (about 4 / ``accuracy`` of the group) are counted per distinct
+    value and ranked, and the exact nearest-rank value is read off that short list.
+    Only rows with a non-null ``value`` take part; one row per group with any.
     """
-    counted = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
-    run = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(group)
-    ranked = (counted.withColumn("_cum", F.sum("_c").over(run))
-              .withColumn("_n", F.sum("_c").over(whole)))
-    aggs = [F.min(F.when(F.col("_cum") * 100 >= F.lit(p) * F.col("_n"), F.col(value))).alias(name)
-            for name, p in percents.items()]
-    return ranked.groupBy(group).agg(*aggs)
+    v = values.select(group, value).where(F.col(value).isNotNull())
+    margin = 2.0 / accuracy
+    names = list(percents)
+    qs = []
+    for name in names:
+        q = percents[name] / 100.0
+        qs += [max(0.0, q - margin), min(1.0, q + margin)]
+    bounds = v.groupBy(group).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx(value, F.array(*[F.lit(q) for q in qs]), accuracy).alias("_b"))
+    tagged = v.join(bounds, group)
+    below = tagged.groupBy(group).agg(*[
+        F.count_if(F.col(value) < F.col("_b")[2 * i]).alias(f"_below{i}")
+        for i in range(len(names))])
+    inside = None
+    for i in range(len(names)):
+        lo, hi = F.col("_b")[2 * i], F.col("_b")[2 * i + 1]
+        part = tagged.where((F.col(value) >= lo) & (F.col(value) <= hi)).select(
+            group, F.lit(i).alias("_p"), value, "_n")
+        inside = part if inside is None else inside.unionByName(part)
+    counted = inside.groupBy(group, "_p", value, "_n").agg(F.count(F.lit(1)).alias("_c"))
+    run = Window.partitionBy(group, "_p").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    below_at = F.element_at(F.array(*[F.col(f"_below{i}") for i in range(len(names))]),
+                            F.col("_p") + 1)
+    reached = (counted.join(below, group)
+               .withColumn("_cum", F.sum("_c").over(run) + below_at)
+               .withColumn("_pct", F.element_at(F.array(*[F.lit(percents[n]) for n in names]),
+                                                F.col("_p") + 1))
+               .where(F.col("_cum") * 100 >= F.col("_pct") * F.col("_n")))
+    picked = reached.groupBy(group, "_p").agg(F.min(value).alias("_v"))
+    return (bounds.select(group).join(picked, group, "left").groupBy(group)
+            .agg(*[F.max(F.when(F.col("_p") == i, F.col("_v"))).alias(name)
+                   for i, name in enumerate(names)]))
 
 
 def daily_health(parsed: DataFrame) -> DataFrame:

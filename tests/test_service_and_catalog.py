@@ -73,3 +73,24 @@ def test_current_version_and_ties(spark):
     got = {r["path"]: (r["length"], r["etag"], r["versions"])
            for r in C.current_objects(df).collect()}
     assert got == {"k": (30, "e3", 3), "j": (5, "e4", 1)}
+
+
+@pytest.mark.parametrize("accuracy", [20, 10_000])
+def test_nearest_rank_percentiles_equal_brute_force(spark, accuracy):
+    import math
+
+    import numpy as np
+
+    rng = np.random.default_rng(0)
+    hot = list(rng.integers(0, 400, size=6000).astype(float)) + list(rng.normal(size=3000))
+    rows = [("hot", float(x)) for x in hot] + [("small", 5.0), ("small", 1.0), ("small", 5.0),
+                                               ("one", 7.5), ("none", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    percents = {"p1": 1, "p50": 50, "p95": 95, "p100": 100}
+    got = {r["g"]: r for r in S.nearest_rank_percentiles(df, "g", "v", percents, accuracy).collect()}
+    assert set(got) == {"hot", "small", "one"}
+    for g in got:
+        vals = sorted(v for k, v in rows if k == g and v is not None)
+        for name, p in percents.items():
+            want = vals[max(1, math.ceil(p * len(vals) / 100)) - 1]
+            assert got[g][name] == want, (g, name)
