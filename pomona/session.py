@@ -7,13 +7,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every pomona job expects: AQE for runtime re-planning and skew splitting,
-# UTC as the session zone so dates and hours are UTC calendar units.
+# UTC as the session zone so dates and hours are UTC calendar units, and Arrow batches of
+# at most 512 rows, since image rows are wide (a batch of 512 one-megabyte photos is
+# already half a gigabyte in a Python worker).
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
