@@ -192,10 +192,25 @@ def salt_pepper(img: np.ndarray, seed: int, image_id: int, p: float = 0.05) -> n
     return out
 
 
+def variant(img: np.ndarray, name: str, image_id: int, seed: int = 0) -> np.ndarray | None:
+    """One augmentation variant of ``img`` by name (``original`` returns it unchanged)."""
+    makers = {
+        "original": lambda: img,
+        "crop_top_left": lambda: crop_top_left(img),
+        "crop_center": lambda: crop_center(img),
+        "rotate_45": lambda: rotate(img, 45.0),
+        "mirror": lambda: mirror(img),
+        "gaussian_blur": lambda: gaussian_blur(img, 5.0),
+        "darken": lambda: darken(img),
+        "desaturate": lambda: desaturate(img),
+        "salt_pepper": lambda: salt_pepper(img, seed, image_id),
+    }
+    return makers[name]()
+
+
 def variants(img: np.ndarray, image_id: int, seed: int = 0):
     """The nine augmentation variants, each made from the original, in VARIANTS order."""
-    return [img, crop_top_left(img), crop_center(img), rotate(img, 45.0), mirror(img),
-            gaussian_blur(img, 5.0), darken(img), desaturate(img), salt_pepper(img, seed, image_id)]
+    return [variant(img, name, image_id, seed) for name in VARIANTS]
 
 
 def corner_mean(img: np.ndarray) -> float:

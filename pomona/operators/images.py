@@ -239,12 +239,11 @@ def distortion_metrics(images: DataFrame, names=X.VARIANTS[1:], seed: int = 0) -
 
     A variant that does not exist (an empty crop) gives a row with null metrics.
     """
-    wanted = set(names)
+    wanted = [n for n in X.VARIANTS[1:] if n in set(names)]
 
     def per_image(i, img):
-        for name, v in zip(X.VARIANTS[1:], X.variants(img, i, seed)[1:]):
-            if name not in wanted:
-                continue
+        for name in wanted:
+            v = X.variant(img, name, i, seed)
             if v is None:
                 yield (i, name, None, None, None, None)
             else:
