@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TOP5_DDL = "array<struct<rank:int,label:string,distance:double>>"
+NEIGHBOURS_DDL = "array<struct<rank:int,label:string,distance:double>>"
 
 
 def _col(c) -> Column:
@@ -46,6 +46,6 @@ def parsed_fields(response) -> Column:
         status.alias("status"),
         F.when(ok, F.try_variant_get(v, "$.prediction", "string")).alias("prediction"),
         F.when(ok, F.try_variant_get(v, "$.confidence", "double")).alias("confidence"),
-        F.when(ok, F.try_variant_get(v, "$.top5", TOP5_DDL)).alias("top5"),
+        F.when(ok, F.try_variant_get(v, "$.top5", NEIGHBOURS_DDL)).alias("top5"),
         F.when(status == "error", F.try_variant_get(v, "$.error", "string")).alias("error"),
     )

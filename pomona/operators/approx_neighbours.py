@@ -41,20 +41,30 @@ def default_probe_cells(cells: int) -> int:
     return min(cells, max(3, int(math.ceil(2 * math.sqrt(cells)))))
 
 
-def fit_cells(refs: DataFrame, cells: int, seed: int = 1, max_iter: int = 20) -> np.ndarray:
-    """Unit-length centres of ``cells`` cosine k-means clusters of ``refs.vec``."""
+def fit_cells(refs: DataFrame, cells: int, seed: int = 1, max_iter: int = 20,
+              n_refs: int | None = None, per_cell: int = 256) -> np.ndarray:
+    """Unit-length centres of ``cells`` cosine k-means clusters of ``refs.vec``.
+
+    As usual for inverted-file indexes, the centres are trained on a seeded sample of
+    about ``per_cell`` references per cell when the collection is larger than that; every
+    reference is still assigned to its nearest centre afterwards, so no row is dropped.
+    """
+    train = refs
+    if n_refs is not None and n_refs > per_cell * cells:
+        train = refs.sample(fraction=per_cell * cells / n_refs, seed=seed)
     model = KMeans(k=cells, distanceMeasure="cosine", maxIter=max_iter, seed=seed,
-                   featuresCol="_v").fit(refs.select(array_to_vector("vec").alias("_v")))
+                   featuresCol="_v").fit(train.select(array_to_vector("vec").alias("_v")))
     return _unit_rows(np.array(model.clusterCenters(), dtype=np.float64))
 
 
 def _nearest_cells(df: DataFrame, centres_bc, n: int, out: str) -> DataFrame:
-    """Adds ``out``: the ``n`` cells whose centres are nearest each row's ``vec``, nearest
-    first (ties to the lower cell). Rows are scored in chunks so a similarity block holds
-    about 8M entries whatever the number of cells."""
+    """Adds ``out``: the ids of the ``n`` cells whose centres are nearest each row's ``vec``,
+    nearest first (ties to the lower position). ``centres_bc`` holds (centres, cell ids).
+    Rows are scored in chunks so a similarity block holds about 8M entries whatever the
+    number of cells."""
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
     def nearest(vectors: pd.Series) -> pd.Series:
-        centres = centres_bc.value
+        centres, ids = centres_bc.value
         c = centres.shape[0]
         m = min(n, c)
         step = max(1, (1 << 23) // max(c, 1))
@@ -66,7 +76,7 @@ def _nearest_cells(df: DataFrame, centres_bc, n: int, out: str) -> DataFrame:
                     else np.tile(np.arange(c), (x.shape[0], 1)))
             picked = np.take_along_axis(sims, cand, axis=1)
             order = np.lexsort((cand, -picked))
-            result.extend(np.take_along_axis(cand, order, axis=1).astype(np.int32))
+            result.extend(ids[np.take_along_axis(cand, order, axis=1)].astype(np.int32))
         return pd.Series(result, dtype=object)
 
     return df.withColumn(out, nearest(F.col("vec")))
@@ -74,7 +84,7 @@ def _nearest_cells(df: DataFrame, centres_bc, n: int, out: str) -> DataFrame:
 
 def approx_knn(probes: DataFrame, refs: DataFrame, k: int = 5, dim: int = 100,
                cells: int | None = None, probe_cells: int | None = None,
-               max_block_rows: int = 65_536, seed: int = 1) -> DataFrame:
+               max_block_rows: int = 65_536, seed: int = 1, train_per_cell: int = 256) -> DataFrame:
     """Approximate k nearest references per probe, with exact distances.
 
     ``probes``: ``probe_id, vec`` (usable vectors); ``refs``: ``path, label, vec`` (usable).
@@ -87,13 +97,16 @@ def approx_knn(probes: DataFrame, refs: DataFrame, k: int = 5, dim: int = 100,
         return _merge(spark.createDataFrame([], _PARTIAL_SCHEMA), k)
     cells = min(cells or default_cells(n_refs), n_refs)
     probe_cells = probe_cells or default_probe_cells(cells)
-    centres = fit_cells(refs, cells, seed)
-    bc = spark.sparkContext.broadcast(centres)
-
-    placed = (_nearest_cells(refs, bc, 1, "_c").select("path", "label", "vec",
-                                                      F.col("_c")[0].alias("cell"))
+    centres = fit_cells(refs, cells, seed, n_refs=n_refs, per_cell=train_per_cell)
+    sc = spark.sparkContext
+    placed = (_nearest_cells(refs, sc.broadcast((centres, np.arange(len(centres)))), 1, "_c")
+              .select("path", "label", "vec", F.col("_c")[0].alias("cell"))
               .checkpoint())
-    probing = (_nearest_cells(probes.select("probe_id", "vec"), bc, probe_cells, "_c")
+    # Probes only search cells that hold references (at most ``cells`` ids reach the driver).
+    held = np.array(sorted(r["cell"] for r in placed.select("cell").distinct().collect()))
+    probe_cells = min(probe_cells, len(held))
+    probing = (_nearest_cells(probes.select("probe_id", "vec"),
+                              sc.broadcast((centres[held], held)), probe_cells, "_c")
                .select("probe_id", F.col("vec").alias("pvec"), F.explode("_c").alias("cell"))
                .checkpoint())
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-TOP5_TYPE = T.ArrayType(T.StructType([
+NEIGHBOURS_TYPE = T.ArrayType(T.StructType([
     T.StructField("rank", T.IntegerType()),
     T.StructField("label", T.StringType()),
     T.StructField("distance", T.DoubleType()),

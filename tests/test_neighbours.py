@@ -141,3 +141,19 @@ def test_approx_search_same_result_whatever_the_block_size(spark):
     one = A.approx_knn(probes, refs, k=5, dim=8, cells=6, probe_cells=2, max_block_rows=10_000)
     split = A.approx_knn(probes, refs, k=5, dim=8, cells=6, probe_cells=2, max_block_rows=7)
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, split.collect()))
+
+
+def test_approx_search_with_sampled_quantizer_still_covers_every_probe(spark):
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(6, 8))
+    rows = [(f"q{i:04d}", "L", [float(x) for x in centres[i % 6] + 0.2 * rng.normal(size=8)])
+            for i in range(600)]
+    refs = spark.createDataFrame(rows, "path string, label string, vec array<double>")
+    probes = spark.createDataFrame([(j, [float(x) for x in rng.normal(size=8)]) for j in range(40)],
+                                   "probe_id bigint, vec array<double>")
+    exact = N.knn(probes, refs, k=5, dim=8).collect()
+    approx = A.approx_knn(probes, refs, k=5, dim=8, cells=24, train_per_cell=4).collect()
+    assert {r["probe_id"] for r in approx} == set(range(40))
+    want = {(r["probe_id"], r["path"]) for r in exact}
+    got = {(r["probe_id"], r["path"]) for r in approx}
+    assert len(want & got) / len(want) >= 0.9
