@@ -216,7 +216,7 @@ def _blocked_search(probes: DataFrame, refs: DataFrame, k: int, dim: int, exclud
 
 def knn(probes: DataFrame, refs: DataFrame, k: int = 5, dim: int = 100,
         exclude: str | None = None, max_broadcast_bytes: int = 64 << 20,
-        probe_block: int = 8192, ref_block: int = 65536,
+        probe_block: int = 16_384, ref_block: int = 65_536,
         strategy: str | None = None) -> DataFrame:
     """k nearest references per probe.
 
