@@ -117,6 +117,7 @@ def rotate(img: np.ndarray, degrees: float = 45.0) -> np.ndarray:
 
 
 def mirror(img: np.ndarray) -> np.ndarray:
+    """Left-right flip: output pixel (y, x) is input pixel (y, w - 1 - x)."""
     return np.ascontiguousarray(img[:, ::-1])
 
 

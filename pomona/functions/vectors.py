@@ -53,6 +53,7 @@ def as_vector(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
 
 
 def squared_norm(c) -> Column:
+    """Sum of squares of an array column (null for a null array)."""
     return F.aggregate(_col(c), F.lit(0.0), lambda acc, x: acc + x * x)
 
 
@@ -70,6 +71,7 @@ def stored_dimension(c) -> Column:
 
 
 def is_all_zero(c) -> Column:
+    """Whether every stored value of a vector struct is 0 (true for an empty one)."""
     v = _col(c)
     return F.forall(F.coalesce(v.getField("values"), F.array().cast("array<double>")),
                     lambda x: x == 0)

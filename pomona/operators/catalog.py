@@ -35,6 +35,7 @@ def with_path_parts(objects: DataFrame, root: str = P.TRAINING_ROOT) -> DataFram
 
 
 def only_images(objects: DataFrame) -> DataFrame:
+    """Objects whose lower-cased key ends in .jpg, .png or .jpeg."""
     return objects.where(P.is_image("path"))
 
 

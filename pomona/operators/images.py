@@ -152,6 +152,7 @@ def invalid_images(blobs: DataFrame) -> DataFrame:
 
 
 def resized(images: DataFrame, width: int = 224, height: int = 224) -> DataFrame:
+    """``image_id, rgb`` of every valid image resampled to width x height (bicubic)."""
     schema = T.StructType([T.StructField("image_id", T.LongType()),
                            T.StructField("rgb", T.BinaryType())])
     return map_images(images, schema,

@@ -25,6 +25,9 @@ def parse_responses(calls: DataFrame, *carry: str) -> DataFrame:
 
 
 def flatten_neighbours(parsed: DataFrame) -> DataFrame:
+    """One row per neighbour of each answered call: rank, label, distance and similarity = 1 -
+    distance.
+    """
     ok = parsed.where(F.col("status") == "ok")
     return ok.select("call_id", F.inline("top5")).select(
         "call_id", "rank", "label", "distance", (1 - F.col("distance")).alias("similarity"))
@@ -101,6 +104,7 @@ def approx_daily_quantiles(calls: DataFrame, accuracy: int = 10000) -> DataFrame
 
 
 def prediction_counts(parsed: DataFrame) -> DataFrame:
+    """Answered calls and mean confidence per predicted category."""
     return (parsed.where(F.col("status") == "ok").groupBy("prediction")
             .agg(F.count(F.lit(1)).alias("calls"), F.avg("confidence").alias("mean_confidence")))
 

@@ -17,6 +17,7 @@ def current_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def labelled_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Current objects of the whole store with their key parts."""
     return C.with_path_parts(current_catalog(spark, root))
 
 
@@ -40,45 +41,69 @@ def catalog_current_objects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_path_parts(spark: SparkSession, root: str) -> DataFrame:
+    """Every current key with its category folder, file name and image / Parquet flags."""
     return labelled_catalog(spark, root).select("path", "label", "file_name", "is_image",
                                                 "is_parquet")
 
 
 def storage_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Object count, bytes and megabytes (1 decimal, ties to even) of the whole store and of the
+    stored feature files; both rows even when empty.
+    """
     return C.storage_totals(current_catalog(spark, root))
 
 
 def category_list(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct category folders directly under the training folder."""
     return C.categories(training_catalog(spark, root))
 
 
 def category_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per category: all current files below its folder, that count capped at 5 as listings show
+    it, and the image files.
+    """
     return C.category_counts(training_catalog(spark, root))
 
 
 def parquet_file_report(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored feature file: key, file name, size in KB (1 decimal, ties to even) and UTC
+    modification minute.
+    """
     return C.file_report(C.only_feature_files(current_catalog(spark, root)))
 
 
 def category_image_listing(spark: SparkSession, root: str, label: str = "Apple") -> DataFrame:
+    """All image files of the category ``label`` (name compared byte for byte; 'Apple' never
+    matches 'Apple Red').
+    """
     return C.category_listing(training_catalog(spark, root), label)
 
 
 def gallery_sample(spark: SparkSession, root: str, n: int = 12) -> DataFrame:
+    """The first ``n`` image files of each category in key byte order, numbered from 1."""
     return C.gallery(training_catalog(spark, root), n)
 
 
 def picker_candidates(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    """Per category, the images among its first ``n`` current keys (cut first, then filtered),
+    numbered from 1.
+    """
     return C.picker(training_catalog(spark, root), n)
 
 
 def nth_image_per_category(spark: SparkSession, root: str, index: int = 0) -> DataFrame:
+    """The image at zero-based position ``index`` in each category's key-ordered image list;
+    categories with fewer images give no row.
+    """
     imgs = C.only_images(training_catalog(spark, root)).where("label IS NOT NULL")
     return C.nth_per_group(imgs, index).select("label", "path")
 
 
 def catalog_preview(spark: SparkSession, root: str, prefix: str = "input/images/Training/",
                     n: int = 1000) -> DataFrame:
+    """The first ``n`` current keys under ``prefix`` in byte order with size and time, numbered
+    from 1.
+    """
     return C.preview(current_catalog(spark, root), prefix, n)
 
 

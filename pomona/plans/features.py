@@ -11,30 +11,39 @@ from pomona.sources.tables import read_table
 
 
 def dense_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored feature row (copies kept) with its vector as a dense array."""
     return FT.dense_features(read_table(spark, root, "feature_vectors"))
 
 
 def scan_feature_shards(spark: SparkSession, root: str) -> DataFrame:
+    """All stored feature shards as one table: ``path, label, pca_features`` (dense array) and
+    ``shard``.
+    """
     return dense_shards(spark, root).select("path", "label", "pca_features", "shard")
 
 
 def feature_table_shape(spark: SparkSession, root: str) -> DataFrame:
+    """Row count of the stored feature table and its three data columns."""
     return FT.table_shape(read_table(spark, root, "feature_vectors").select("path"), 3)
 
 
 def label_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Stored feature rows per non-null category."""
     return FT.label_distribution(read_table(spark, root, "feature_vectors").select("label"))
 
 
 def top_labels(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    """The ``n`` categories with most stored rows, by count descending then name, ranked from 1."""
     return FT.top_labels(read_table(spark, root, "feature_vectors").select("label"), n)
 
 
 def keep_top_labels(spark: SparkSession, root: str, n: int = 15) -> DataFrame:
+    """Stored feature rows whose category is among the ``n`` most frequent (ties by name)."""
     return FT.keep_top_labels(dense_shards(spark, root), n).select("path", "label", "pca_features")
 
 
 def feature_preview(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    """The first ``n`` stored rows in path order (then shard), numbered from 1."""
     return FT.preview(dense_shards(spark, root), n).select("position", "path", "label",
                                                            "pca_features")
 

@@ -19,20 +19,31 @@ DIM = 100
 
 
 def references(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct labelled stored vectors of 100 values with a non-zero norm: the search's
+    references.
+    """
     return N.reference_set(dense_shards(spark, root), DIM)
 
 
 def valid_probes(spark: SparkSession, root: str) -> DataFrame:
+    """Probes whose vector is non-null, has 100 non-null values and a non-zero norm."""
     probes = read_table(spark, root, "probe_vectors")
     return probes.where(V.is_usable("pca_features", DIM)).select(
         "probe_id", F.col("pca_features").alias("vec"))
 
 
 def knn_neighbours(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The ``k`` stored images nearest each valid probe by cosine distance, ranked from 1 (ties
+    by path).
+    """
     return N.knn(valid_probes(spark, root), references(spark, root), k, DIM)
 
 
 def knn_classify(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """One row per probe: the majority label of its ``k`` nearest stored images (ties to the
+    best rank), the vote share, the neighbours, or an error for invalid probes or an empty
+    store.
+    """
     probes = read_table(spark, root, "probe_vectors").select("probe_id", "pca_features")
     return N.classify(probes, references(spark, root), k, DIM)
 
@@ -43,6 +54,7 @@ def approx_knn_neighbours(spark: SparkSession, root: str, k: int = 5) -> DataFra
 
 
 def nearest_rule_classify(spark: SparkSession, root: str) -> DataFrame:
+    """Each valid probe's single best match: its label and cosine similarity as confidence."""
     return N.nearest_rule(N.knn(valid_probes(spark, root), references(spark, root), 1, DIM))
 
 

@@ -17,6 +17,9 @@ def _blobs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def image_to_rgb(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid decoded image as row-major interleaved RGB bytes (grey repeated, alpha
+    dropped).
+    """
     return I.to_rgb(_blobs(spark, root))
 
 
@@ -28,67 +31,95 @@ def quarantine_invalid_images(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resize_224(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid image resampled to 224 x 224 (bicubic, aspect ratio not kept)."""
     return I.resized(_blobs(spark, root), 224, 224)
 
 
 def normalize_tensor(spark: SparkSession, root: str) -> DataFrame:
+    """Model input of every valid image: 224 x 224 RGB samples divided by 255, as floats."""
     return I.tensors(_blobs(spark, root), 224)
 
 
 def crop_top_left(spark: SparkSession, root: str) -> DataFrame:
+    """Top-left quarter of each image stretched back to its size; null when the crop is empty."""
     return I.distorted(_blobs(spark, root), "crop_top_left")
 
 
 def crop_center(spark: SparkSession, root: str) -> DataFrame:
+    """Each image with a quarter-size margin cut from every side, stretched back to its size."""
     return I.distorted(_blobs(spark, root), "crop_center")
 
 
 def rotate_45(spark: SparkSession, root: str) -> DataFrame:
+    """Each image rotated 45 degrees counter-clockwise about its centre on the same canvas,
+    black fill.
+    """
     return I.distorted(_blobs(spark, root), "rotate_45")
 
 
 def mirror_images(spark: SparkSession, root: str) -> DataFrame:
+    """Each image flipped left to right."""
     return I.distorted(_blobs(spark, root), "mirror")
 
 
 def gaussian_blur_images(spark: SparkSession, root: str) -> DataFrame:
+    """Each image blurred with a Gaussian of standard deviation 5 pixels, edges extended."""
     return I.distorted(_blobs(spark, root), "gaussian_blur")
 
 
 def darken_images(spark: SparkSession, root: str) -> DataFrame:
+    """Each image at half brightness (samples halved, rounded down)."""
     return I.distorted(_blobs(spark, root), "darken")
 
 
 def desaturate_images(spark: SparkSession, root: str) -> DataFrame:
+    """Each image with its colour saturation reduced to a fifth around the integer luma."""
     return I.distorted(_blobs(spark, root), "desaturate")
 
 
 def salt_pepper_noise(spark: SparkSession, root: str, seed: int = 0) -> DataFrame:
+    """Each image with seeded salt-and-pepper noise: about one pixel in twenty turned black and
+    one in twenty white.
+    """
     return I.distorted(_blobs(spark, root), "salt_pepper", seed)
 
 
 def augment_variants(spark: SparkSession, root: str, seed: int = 0) -> DataFrame:
+    """Nine rows per valid image: the original and its eight distortions, each made from the
+    original.
+    """
     return I.augmented(_blobs(spark, root), seed)
 
 
 def pair_with_original(spark: SparkSession, root: str, seed: int = 0) -> DataFrame:
+    """Each existing distortion of each image next to its original, at the original's size."""
     return I.paired_with_original(_blobs(spark, root), seed)
 
 
 def distortion_metrics_exact(spark: SparkSession, root: str) -> DataFrame:
+    """MSE, PSNR, grey correlation, colour difference and impact class of the mirror, darken and
+    desaturate versions of every image, rounded for reporting.
+    """
     metrics = I.distortion_metrics(_blobs(spark, root), ("mirror", "darken", "desaturate"))
     return I.rounded_report(metrics)
 
 
 def robustness_report(spark: SparkSession, root: str, seed: int = 0) -> DataFrame:
+    """Per distortion: images compared, impact class counts and mean errors over the whole
+    collection.
+    """
     return I.impact_summary(I.distortion_metrics(_blobs(spark, root), seed=seed))
 
 
 def background_check(spark: SparkSession, root: str) -> DataFrame:
+    """Width, height and corner-pixel mean of every valid image, and whether the background is
+    light (mean above 200).
+    """
     return I.background(_blobs(spark, root))
 
 
 def tensor_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and population standard deviation of each image's model input tensor, 3 decimals."""
     return I.tensor_statistics(_blobs(spark, root))
 
 

@@ -18,6 +18,7 @@ STORED_DIM = 100
 
 
 def valid_backbone(spark: SparkSession, root: str) -> DataFrame:
+    """Backbone feature rows with 1,280 non-null values."""
     feats = read_table(spark, root, "backbone_features")
     ok = (F.col("features").isNotNull() & (F.size("features") == FEATURE_DIM)
           & ~F.exists("features", lambda x: x.isNull()))
@@ -26,6 +27,7 @@ def valid_backbone(spark: SparkSession, root: str) -> DataFrame:
 
 def fitted_components(spark: SparkSession, root: str, k: int = STORED_DIM,
                       labelled_only: bool = False) -> R.Components:
+    """Principal components of the valid backbone features (labelled rows only when asked)."""
     rows = valid_backbone(spark, root)
     if labelled_only:
         rows = rows.where(F.col("label").isNotNull())
@@ -64,6 +66,9 @@ def project_unlabelled_features(spark: SparkSession, root: str, k: int = STORED_
 
 
 def derive_feature_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Each featurized image's category read from its path, next to the stored label, and
+    whether they agree.
+    """
     feats = read_table(spark, root, "backbone_features")
     path_label = P.label_in_uri("path")
     return feats.select("image_id", "label", path_label.alias("path_label"),
@@ -105,6 +110,7 @@ def project_2d(spark: SparkSession, root: str, n_labels: int = 15) -> DataFrame:
 
 
 def projection_variance_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of variance of each of the two axes of the centred two-dimensional view."""
     comps = R.fit(_fitted_view_rows(spark, root), "pca_features", 2)
     return R.variance_table(comps, spark).select("component", "variance_share")
 

@@ -13,26 +13,40 @@ def _calls(spark, root):
 
 
 def parse_inference_responses(spark: SparkSession, root: str) -> DataFrame:
+    """One row per logged call (copies once): status, prediction, confidence, neighbours or
+    error.
+    """
     return S.parse_responses(_calls(spark, root))
 
 
 def flatten_served_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """One row per neighbour reported in the service's answers."""
     return S.flatten_neighbours(S.parse_responses(_calls(spark, root)))
 
 
 def served_prediction_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Per true category of the photo sent (from its key), answered calls and how many predicted
+    it.
+    """
     return S.served_accuracy(S.parse_responses(_calls(spark, root), "source_key"))
 
 
 def prediction_counts_by_label(spark: SparkSession, root: str) -> DataFrame:
+    """How often the service predicted each category, with mean confidence."""
     return S.prediction_counts(S.parse_responses(_calls(spark, root)))
 
 
 def inference_latency_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day of sending: calls, answered and failed calls, exact nearest-rank p50 / p95
+    latency and the maximum.
+    """
     return S.daily_health(S.parse_responses(_calls(spark, root), "sent_at", "latency_ms"))
 
 
 def approx_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day: approximate p50 / p95 / p99 latency from a mergeable sketch, for very large
+    logs.
+    """
     return S.approx_daily_quantiles(S.distinct_calls(_calls(spark, root), "sent_at", "latency_ms"))
 
 

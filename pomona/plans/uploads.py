@@ -16,11 +16,15 @@ def _uploads(spark, root):
 
 
 def validate_uploads(spark: SparkSession, root: str) -> DataFrame:
+    """Per upload: real format from the leading bytes, whether it decodes, and its size and
+    channels.
+    """
     return U.inspected(_uploads(spark, root)).select("upload_id", "format", "is_valid", "width",
                                                      "height", "channels")
 
 
 def build_scoring_requests(spark: SparkSession, root: str) -> DataFrame:
+    """A ``{"image": <base64>}`` request per upload with content, bytes unchanged."""
     return U.scoring_requests(_uploads(spark, root))
 
 
@@ -32,10 +36,16 @@ def export_files(spark: SparkSession, uploads: DataFrame, folder: str) -> DataFr
 
 
 def export_uploads(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the latest upload of each file name under the tables folder and reports what was
+    written.
+    """
     return export_files(spark, _uploads(spark, root), table_path(spark, "exports") + "/uploads")
 
 
 def upload_input_check(spark: SparkSession, root: str) -> DataFrame:
+    """Size, corner mean, light background and input-tensor statistics of each decodable PNG
+    upload.
+    """
     valid = U.inspected(_uploads(spark, root)).where(F.col("is_valid") & (F.col("format") == "png"))
     return U.input_check(valid)
 

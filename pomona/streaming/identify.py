@@ -28,5 +28,6 @@ def identify_stream(probes: DataFrame, refs: DataFrame, table: str, checkpoint:
 
 
 def read_identified(spark: SparkSession, table: str) -> DataFrame:
+    """The identification of every probe seen so far (the latest batch's answer per probe)."""
     return latest_by_key(spark.read.parquet(table), "probe_id").select(
         "probe_id", "prediction", "confidence", "top5", "error")

@@ -36,5 +36,6 @@ def intake(uploads: DataFrame, files_dir: str, status_table: str, quarantine_tab
 
 
 def read_status(spark: SparkSession, table: str) -> DataFrame:
+    """The intake status of every upload seen so far."""
     return latest_by_key(spark.read.parquet(table), "upload_id").select(
         "upload_id", "file_name", "status", "reason")
