@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,13 @@ FEATURE_DIM = 1280
 STORED_DIM = 100
 
 
+def components_location(spark: SparkSession, root: str) -> str:
+    """Where the components fitted on the store at ``root`` are kept: one folder per store
+    under the tables folder, so jobs over different stores never read each other's."""
+    digest = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return table_path(spark, f"pca_components/{digest}")
+
+
 def valid_backbone(spark: SparkSession, root: str) -> DataFrame:
     """Backbone feature rows with 1,280 non-null values."""
     feats = read_table(spark, root, "backbone_features")
@@ -37,7 +46,7 @@ def fitted_components(spark: SparkSession, root: str, k: int = STORED_DIM,
 def fit_pca_model(spark: SparkSession, root: str, k: int = STORED_DIM) -> DataFrame:
     """Fits on all valid backbone features, stores the components, reports variance shares."""
     comps = fitted_components(spark, root, k)
-    comps.save(spark, table_path(spark, "pca_components"))
+    comps.save(spark, components_location(spark, root))
     return R.variance_table(comps, spark)
 
 
@@ -49,7 +58,7 @@ def build_feature_table(spark: SparkSession, root: str, k: int = STORED_DIM) ->
     """Reduces all valid backbone features, overwrites the feature table, stores the components."""
     rows = valid_backbone(spark, root)
     comps = R.fit(rows.select("features"), "features", k)
-    comps.save(spark, table_path(spark, "pca_components"))
+    comps.save(spark, components_location(spark, root))
     table = R.project(_with_labels(rows), "features", comps, "pca_features").select(
         "path", "label", "pca_features")
     out = table_path(spark, "feature_table")
