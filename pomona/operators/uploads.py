@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from pomona.functions import codecs as K
 from pomona.functions import pixels as X
+from pomona.operators.layout import spread
 
 INSPECT_TYPE = T.StructType([
     T.StructField("format", T.StringType()), T.StructField("is_valid", T.BooleanType()),
@@ -91,7 +92,7 @@ def input_check(valid_pngs: DataFrame, size: int = 224, threshold: float = 200.0
                     out[k].append(v)
             yield pa.RecordBatch.from_pydict(out, schema=arrow)
 
-    checked = valid_pngs.select("upload_id", "content").mapInArrow(run, schema)
+    checked = spread(valid_pngs.select("upload_id", "content"), "upload_id").mapInArrow(run, schema)
     return checked.select("upload_id", "width", "height", "corner_mean",
                           (F.col("corner_mean") > threshold).alias("is_light"),
                           F.bround("tensor_mean", 3).alias("tensor_mean"),
@@ -122,4 +123,4 @@ def decoded_rgb(valid_pngs: DataFrame) -> DataFrame:
                 out["rgb"].append(np.ascontiguousarray(img).tobytes())
             yield pa.RecordBatch.from_pydict(out, schema=arrow)
 
-    return valid_pngs.select("upload_id", "content").mapInArrow(run, schema)
+    return spread(valid_pngs.select("upload_id", "content"), "upload_id").mapInArrow(run, schema)
