@@ -93,6 +93,31 @@ def probe_distance_daily(spark: SparkSession, root: str) -> DataFrame:
                                                  "p90_distance", "max_distance")
 
 
+def served_local_agreement(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Checks the identification service against the batch vote on the same photos.
+
+    For every answered call (copies once) whose photo key is a stored reference image, the
+    batch prediction is the vote of that image's ``k`` nearest other references (same path
+    excluded, as in the leave-one-out check). One row per such call and stored vector:
+    ``call_id, source_key, served_prediction, local_prediction, agrees``.
+    """
+    answered = (S.parse_responses(read_table(spark, root, "inference_calls"), "source_key")
+                .where(F.col("status") == "ok")
+                .select("call_id", "source_key", F.col("prediction").alias("served_prediction")))
+    refs = references(spark, root).checkpoint()
+    asked = answered.select(F.col("source_key").alias("_key")).distinct()
+    probes = (refs.withColumn("_key", P.key_of_uri("path")).join(asked, "_key", "left_semi")
+              .select(F.xxhash64("path", "label", "vec").alias("probe_id"), "vec",
+                      F.col("path").alias("own_path"), "_key"))
+    voted = N.vote(N.knn(probes.select("probe_id", "vec", "own_path"), refs, k, DIM,
+                         exclude="own_path"))
+    local = probes.select("probe_id", "_key").join(
+        voted.select("probe_id", F.col("prediction").alias("local_prediction")), "probe_id", "left")
+    return (answered.join(local, answered["source_key"] == local["_key"])
+            .select("call_id", "source_key", "served_prediction", "local_prediction",
+                    (F.col("served_prediction") == F.col("local_prediction")).alias("agrees")))
+
+
 def prediction_exemplars(spark: SparkSession, root: str, n: int = 4) -> DataFrame:
     """First ``n`` listed objects of each probe's predicted category, images kept."""
     predicted = knn_classify(spark, root).where(F.col("prediction").isNotNull())

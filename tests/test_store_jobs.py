@@ -299,3 +299,46 @@ def test_fetch_images_by_key(spark):
             continue
         ok, image_id, h, w = sorted(matches[key], key=lambda m: (not m[0], m[1]))[0]
         assert got[key] == ((image_id, "ok", h, w) if ok else (image_id, "undecodable", None, None))
+
+
+def _answer(text):
+    """Prediction of an answered call, or None (unparsable, error or no prediction)."""
+    import json
+
+    if text is None:
+        return None
+    try:
+        v = json.loads(text)
+    except ValueError:
+        return None
+    if isinstance(v, dict) and isinstance(v.get("body"), str):
+        try:
+            v = json.loads(v["body"])
+        except ValueError:
+            return None
+    if not isinstance(v, dict) or "error" in v or "prediction" not in v:
+        return None
+    return v["prediction"]
+
+
+def test_served_local_agreement(spark):
+    refs = _references()
+    mat = np.array([r[2] for r in refs])
+    unit = mat / np.linalg.norm(mat, axis=1, keepdims=True)
+    keys = [urllib.parse.unquote(r[0].replace("+", "%2B")).split("/", 3)[3] for r in refs]
+    local = defaultdict(list)
+    for i, (path, _, _) in enumerate(refs):
+        d = 1 - unit @ unit[i]
+        order = sorted((round(d[j], 12), refs[j][0].encode(), j)
+                       for j in range(len(refs)) if refs[j][0] != path)
+        local[keys[i]].append(_vote([(refs[j][0], refs[j][1]) for _, _, j in order[:5]]))
+    calls = _rows("SELECT DISTINCT call_id, source_key, response FROM inference_calls")
+    want = set()
+    for c in calls:
+        served = _answer(c["response"])
+        if served is None or c["source_key"] not in local:
+            continue
+        for pred in local[c["source_key"]]:
+            want.add((c["call_id"], c["source_key"], served, pred, served == pred))
+    got = {tuple(r) for r in identify.served_local_agreement(spark, ROOT).collect()}
+    assert want and got == want
