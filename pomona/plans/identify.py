@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,6 +120,34 @@ def served_local_agreement(spark: SparkSession, root: str, k: int = 5) -> DataFr
                     (F.col("served_prediction") == F.col("local_prediction")).alias("agrees")))
 
 
+def _cosine_distance(a, b):
+    dot = F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
+    norms = F.sqrt(V.squared_norm(a)) * F.sqrt(V.squared_norm(b))
+    return F.lit(1.0) - F.try_divide(dot, norms)
+
+
+def category_centroids(spark: SparkSession, root: str) -> DataFrame:
+    """A profile of each category in the reduced space, to spot mislabelled or mixed ones.
+
+    Over the references (distinct labelled usable stored vectors): the component-wise mean
+    vector of each category, its images, and the mean and largest cosine distance of its
+    images to that mean, with the farthest image (ties to the larger path). Means combine
+    partially before their shuffle; each image then meets its category's single mean row.
+    """
+    refs = references(spark, root)
+    centroids = refs.groupBy("label").agg(
+        Summarizer.mean(array_to_vector("vec")).alias("_c")).select(
+        "label", vector_to_array("_c").alias("centroid"))
+    scored = refs.join(centroids, "label").select(
+        "label", "path", _cosine_distance(F.col("vec"), F.col("centroid")).alias("distance"))
+    profile = scored.groupBy("label").agg(
+        F.count(F.lit(1)).alias("images"), F.avg("distance").alias("mean_distance"),
+        F.max("distance").alias("max_distance"),
+        F.max_by("path", F.struct("distance", "path")).alias("farthest_path"))
+    return profile.join(centroids, "label").select(
+        "label", "images", "mean_distance", "max_distance", "farthest_path", "centroid")
+
+
 def prediction_exemplars(spark: SparkSession, root: str, n: int = 4) -> DataFrame:
     """First ``n`` listed objects of each probe's predicted category, images kept."""
     predicted = knn_classify(spark, root).where(F.col("prediction").isNotNull())
@@ -189,3 +219,16 @@ SELECT day, count(*) AS probes, avg(distance) AS mean_distance,
        max(distance) AS max_distance
 FROM r GROUP BY day
 """
+
+CATEGORY_CENTROIDS_SQL = _REFS + """
+, cells AS (SELECT label, i, avg(vec[i]) AS m FROM refs, range(1, 101) t(i) GROUP BY label, i),
+cent AS (SELECT label, list(m ORDER BY i) AS centroid FROM cells GROUP BY label),
+d AS (SELECT r.label, r.path,
+        1 - list_dot_product(r.vec, c.centroid)
+          / (sqrt(list_dot_product(r.vec, r.vec)) * sqrt(list_dot_product(c.centroid, c.centroid)))
+          AS distance
+      FROM refs r JOIN cent c USING (label))
+SELECT d.label, count(*) AS images, avg(distance) AS mean_distance, max(distance) AS max_distance,
+       first(path ORDER BY distance DESC, path DESC) AS farthest_path, any_value(c.centroid) AS centroid
+FROM d JOIN cent c USING (label) GROUP BY d.label
+"""

@@ -32,6 +32,7 @@ CASES = [
     (identify.knn_classify, identify.KNN_CLASSIFY_SQL),
     (identify.nearest_rule_classify, identify.NEAREST_RULE_CLASSIFY_SQL),
     (identify.probe_distance_daily, identify.PROBE_DISTANCE_DAILY_SQL),
+    (identify.category_centroids, identify.CATEGORY_CENTROIDS_SQL),
     (service.parse_inference_responses, service.PARSE_INFERENCE_RESPONSES_SQL),
     (service.flatten_served_neighbours, service.FLATTEN_SERVED_NEIGHBOURS_SQL),
     (service.served_prediction_accuracy, service.SERVED_PREDICTION_ACCURACY_SQL),
