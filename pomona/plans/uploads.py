@@ -50,6 +50,34 @@ def upload_input_check(spark: SparkSession, root: str) -> DataFrame:
     return U.input_check(valid)
 
 
+def upload_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Uploads whose file name was used again with different bytes.
+
+    An export keeps only the latest upload of each name, so these are the files it
+    overwrote or will overwrite. One row per upload with content under such a name:
+    ``file_name, upload_id, uploaded_at, bytes, digest`` (SHA-256 of the bytes) and
+    ``versions``, the number of different contents the name carries.
+    """
+    rows = _uploads(spark, root).where(F.col("content").isNotNull()).select(
+        "file_name", "upload_id", "uploaded_at", F.length("content").cast("bigint").alias("bytes"),
+        F.sha2("content", 256).alias("digest"))
+    names = (rows.groupBy("file_name").agg(F.count_distinct("digest").alias("versions"))
+             .where(F.col("versions") > 1))
+    return rows.join(names, "file_name").select("file_name", "upload_id", "uploaded_at", "bytes",
+                                                "digest", "versions")
+
+
+UPLOAD_NAME_CONFLICTS_SQL = """
+WITH r AS (SELECT file_name, upload_id, uploaded_at, octet_length(content)::BIGINT AS bytes,
+                  sha256(content) AS digest
+           FROM uploads WHERE content IS NOT NULL),
+n AS (SELECT file_name, count(DISTINCT digest) AS versions FROM r GROUP BY file_name
+      HAVING count(DISTINCT digest) > 1)
+SELECT r.file_name, r.upload_id, r.uploaded_at, r.bytes, r.digest, n.versions
+FROM r JOIN n USING (file_name)
+"""
+
+
 BUILD_SCORING_REQUESTS_SQL = """
 SELECT upload_id, '{"image": "' || base64(content) || '"}' AS request
 FROM uploads WHERE content IS NOT NULL

@@ -41,6 +41,7 @@ CASES = [
     (images.quarantine_invalid_images, images.QUARANTINE_INVALID_IMAGES_SQL),
     (images.duplicate_images, images.DUPLICATE_IMAGES_SQL),
     (uploads.build_scoring_requests, uploads.BUILD_SCORING_REQUESTS_SQL),
+    (uploads.upload_name_conflicts, uploads.UPLOAD_NAME_CONFLICTS_SQL),
 ]
 
 
