@@ -272,10 +272,13 @@ def rounded_report(metrics: DataFrame) -> DataFrame:
                     F.bround("color_diff", 1).alias("color_diff"), "impact")
 
 
-def impact_summary(metrics: DataFrame) -> DataFrame:
-    """Per variant: pairs, impact class counts and mean errors (8 groups, partial aggregation)."""
+def impact_summary(metrics: DataFrame, by: tuple[str, ...] = ("variant",)) -> DataFrame:
+    """Per ``by`` group (variant by default): pairs, impact class counts and mean errors.
+
+    The counts and means combine partially before the shuffle, so a large group costs one
+    row per task."""
     m = with_impact(metrics)
-    return m.groupBy("variant").agg(
+    return m.groupBy(*by).agg(
         F.count(F.lit(1)).alias("images"),
         F.count_if(F.col("impact") == "high").alias("high"),
         F.count_if(F.col("impact") == "medium").alias("medium"),

@@ -111,6 +111,20 @@ def robustness_report(spark: SparkSession, root: str, seed: int = 0) -> DataFram
     return I.impact_summary(I.distortion_metrics(_blobs(spark, root), seed=seed))
 
 
+def robustness_by_category(spark: SparkSession, root: str, seed: int = 0) -> DataFrame:
+    """Per category and distortion: images compared, impact class counts and mean errors.
+
+    The category is the folder after the training folder in each image's decoded origin;
+    images outside a category folder are left out. Shows which fruits a distortion changes
+    most, next to the collection-wide robustness report.
+    """
+    blobs = _blobs(spark, root)
+    labels = blobs.select("image_id", P.label_in_uri("image.origin").alias("label")).where(
+        F.col("label").isNotNull())
+    metrics = I.distortion_metrics(blobs, seed=seed).join(labels, "image_id")
+    return I.impact_summary(metrics, by=("label", "variant"))
+
+
 def background_check(spark: SparkSession, root: str) -> DataFrame:
     """Width, height and corner-pixel mean of every valid image, and whether the background is
     light (mean above 200).

@@ -342,3 +342,28 @@ def test_served_local_agreement(spark):
             want.add((c["call_id"], c["source_key"], served, pred, served == pred))
     got = {tuple(r) for r in identify.served_local_agreement(spark, ROOT).collect()}
     assert want and got == want
+
+
+def test_robustness_by_category(spark, decoded):
+    want = defaultdict(lambda: [0, 0, 0, 0, 0, []])
+    for i, (origin, img) in decoded.items():
+        label = _label_of(origin)
+        if label is None:
+            continue
+        for name in X.VARIANTS[1:]:
+            w = want[(label, name)]
+            w[0] += 1
+            v = X.variant(img, name, i)
+            if v is None:
+                w[4] += 1
+                continue
+            mse, _, corr, _ = X.distortion(img, v)
+            w[5].append(mse)
+            w[4 if corr is None else 1 if corr < 0.85 else 2 if corr < 0.95 else 3] += 1
+    rows = images.robustness_by_category(spark, ROOT).collect()
+    assert {(r["label"], r["variant"]) for r in rows} == set(want)
+    for r in rows:
+        w = want[(r["label"], r["variant"])]
+        assert (r["images"], r["high"], r["medium"], r["low"], r["undefined"]) == tuple(w[:5])
+        if w[5]:
+            assert r["mean_mse"] == pytest.approx(np.mean(w[5]), rel=1e-9)
