@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pomona.operators import uploads as U
 from pomona.session import table_path
-from pomona.sources.files import write_files
+from pomona.sources.files import writable_name, write_files
 from pomona.sources.tables import read_table
 
 
@@ -29,8 +29,11 @@ def build_scoring_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_files(spark: SparkSession, uploads: DataFrame, folder: str) -> DataFrame:
-    """Writes the latest upload of each file name under ``folder``; returns what was written."""
-    winners = U.latest_per_name(uploads).checkpoint()
+    """Writes the latest upload of each file name under ``folder``; returns what was written.
+
+    Names that cannot be a file (see :func:`writable_name`) are left out of both.
+    """
+    winners = U.latest_per_name(uploads.where(writable_name())).checkpoint()
     write_files(winners, folder)
     return winners.select("file_name", "upload_id", F.length("content").cast("bigint").alias("bytes"))
 

@@ -118,7 +118,8 @@ def test_upload_intake_across_restart(spark, tmp_path):
     # made-up uploads: a good file, a garbage one, and a newer file under the same name
     first = [(1, "a.png", "image/png", t0, bytearray(good)),
              (2, "b.png", "image/png", t0, bytearray(b"not an image"))]
-    second = [(3, "a.png", None, t0 + dt.timedelta(hours=1), bytearray(newer))]
+    second = [(3, "a.png", None, t0 + dt.timedelta(hours=1), bytearray(newer)),
+              (4, "../c.png", None, t0 + dt.timedelta(hours=1), bytearray(good))]
     root = tmp_path
     landing = str(root / "landing")
     for i, part in enumerate((first, second)):
@@ -128,7 +129,8 @@ def test_upload_intake_across_restart(spark, tmp_path):
                   str(root / "ckpt")).awaitTermination()
     status = {r["upload_id"]: (r["status"], r["reason"])
               for r in SU.read_status(spark, str(root / "status")).collect()}
-    assert status == {1: ("accepted", None), 2: ("quarantined", "unknown"), 3: ("accepted", None)}
+    assert status == {1: ("accepted", None), 2: ("quarantined", "unknown"), 3: ("accepted", None),
+                      4: ("quarantined", "bad_name")}
     with open(os.path.join(local_path(str(root / "files")), "a.png"), "rb") as fh:
         assert fh.read() == newer
-    assert [r["upload_id"] for r in spark.read.parquet(str(root / "quarantine")).collect()] == [2]
+    assert sorted(r["upload_id"] for r in spark.read.parquet(str(root / "quarantine")).collect()) == [2, 4]

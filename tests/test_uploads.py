@@ -94,7 +94,10 @@ def test_scoring_requests_carry_the_unchanged_bytes(spark, pictures):
 def test_export_writes_latest_upload_per_name(spark, pictures, tmp_path):
     rows = [(1, "a.png", bytearray(b"first"), "2026-01-05 10:00:00"),
             (2, "a.png", bytearray(b"second"), "2026-01-05 11:00:00"),
-            (3, "b c.png", bytearray(b"other"), "2026-01-05 09:00:00")]
+            (3, "b c.png", bytearray(b"other"), "2026-01-05 09:00:00"),
+            # made-up names no single file can carry
+            (4, "x" * 300 + ".png", bytearray(b"long"), "2026-01-05 09:00:00"),
+            (5, "../up.png", bytearray(b"escape"), "2026-01-05 09:00:00")]
     df = spark.createDataFrame(rows, "upload_id bigint, file_name string, content binary, "
                                      "uploaded_at string").selectExpr(
         "upload_id", "file_name", "content", "CAST(uploaded_at AS timestamp) AS uploaded_at")
@@ -105,6 +108,10 @@ def test_export_writes_latest_upload_per_name(spark, pictures, tmp_path):
     assert sorted(os.listdir(base)) == ["a.png", "b c.png"]
     with open(os.path.join(base, "a.png"), "rb") as fh:
         assert fh.read() == b"second"
+    from pomona.plans.uploads import export_files
+    reported = export_files(spark, df, str(tmp_path / "again")).collect()
+    assert sorted((r["file_name"], r["upload_id"]) for r in reported) == [("a.png", 2), ("b c.png", 3)]
+    assert sorted(os.listdir(local_path(str(tmp_path / "again")))) == ["a.png", "b c.png"]
 
 
 def test_input_check_of_decoded_uploads(spark, pictures):
