@@ -57,6 +57,13 @@ def squared_norm(c) -> Column:
     return F.aggregate(_col(c), F.lit(0.0), lambda acc, x: acc + x * x)
 
 
+def cosine_distance(a, b) -> Column:
+    """``1 - a.b / (|a| |b|)`` of two equal-length arrays; null when a norm is zero."""
+    a, b = _col(a), _col(b)
+    dot = F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
+    return F.lit(1.0) - F.try_divide(dot, F.sqrt(squared_norm(a)) * F.sqrt(squared_norm(b)))
+
+
 def is_usable(c, dim: int) -> Column:
     """Non-null, exactly ``dim`` non-null values and a non-zero norm."""
     v = _col(c)

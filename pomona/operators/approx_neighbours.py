@@ -84,10 +84,12 @@ def _nearest_cells(df: DataFrame, centres_bc, n: int, out: str) -> DataFrame:
 
 def approx_knn(probes: DataFrame, refs: DataFrame, k: int = 5, dim: int = 100,
                cells: int | None = None, probe_cells: int | None = None,
-               max_block_rows: int = 65_536, seed: int = 1, train_per_cell: int = 256) -> DataFrame:
+               max_block_rows: int = 65_536, seed: int = 1, train_per_cell: int = 256,
+               exclude: str | None = None) -> DataFrame:
     """Approximate k nearest references per probe, with exact distances.
 
-    ``probes``: ``probe_id, vec`` (usable vectors); ``refs``: ``path, label, vec`` (usable).
+    ``probes``: ``probe_id, vec`` (usable vectors), plus ``exclude`` (a column compared with
+    reference ``path``: equal pairs never match); ``refs``: ``path, label, vec`` (usable).
     Returns ``probe_id, rank, path, label, distance`` like the exact search.
     """
     spark = refs.sparkSession
@@ -105,9 +107,11 @@ def approx_knn(probes: DataFrame, refs: DataFrame, k: int = 5, dim: int = 100,
     # Probes only search cells that hold references (at most ``cells`` ids reach the driver).
     held = np.array(sorted(r["cell"] for r in placed.select("cell").distinct().collect()))
     probe_cells = min(probe_cells, len(held))
-    probing = (_nearest_cells(probes.select("probe_id", "vec"),
+    excl = [F.col(exclude).alias("pexcl")] if exclude else []
+    probing = (_nearest_cells(probes.select("probe_id", "vec", *([exclude] if exclude else [])),
                               sc.broadcast((centres[held], held)), probe_cells, "_c")
-               .select("probe_id", F.col("vec").alias("pvec"), F.explode("_c").alias("cell"))
+               .select("probe_id", F.col("vec").alias("pvec"), *excl,
+                       F.explode("_c").alias("cell"))
                .checkpoint())
 
     ref_sizes = placed.groupBy("cell").agg(F.count(F.lit(1)).alias("nr"))
@@ -127,7 +131,7 @@ def approx_knn(probes: DataFrame, refs: DataFrame, k: int = 5, dim: int = 100,
     p = (probing.join(blocks, "cell")
          .withColumn("pb", F.pmod(F.xxhash64("probe_id"), F.col("pblocks")).cast("int"))
          .withColumn("rb", F.explode(F.sequence(F.lit(0), F.col("rblocks") - 1)))
-         .select("cell", "rb", "pb", "probe_id", "pvec"))
+         .select("cell", "rb", "pb", "probe_id", "pvec", *(["pexcl"] if exclude else [])))
 
     def block(pdf: pd.DataFrame, rdf: pd.DataFrame) -> pd.DataFrame:
         if len(pdf) == 0 or len(rdf) == 0:
@@ -135,8 +139,9 @@ def approx_knn(probes: DataFrame, refs: DataFrame, k: int = 5, dim: int = 100,
         ids = pdf["probe_id"].to_numpy(np.int64)
         pm = _unit_rows(np.stack(pdf["pvec"].to_numpy()).astype(np.float64))
         rm = _unit_rows(np.stack(rdf["vec"].to_numpy()).astype(np.float64))
+        pex = pdf["pexcl"].to_numpy(object).astype(str) if exclude else None
         tk = ChunkedTopK(len(ids), k)
-        _score_block(tk, pm, None, rm, rdf["path"].to_numpy(object).astype(str),
+        _score_block(tk, pm, pex, rm, rdf["path"].to_numpy(object).astype(str),
                      rdf["label"].to_numpy(object))
         return tk.rows(ids)
 

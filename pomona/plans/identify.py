@@ -60,12 +60,18 @@ def nearest_rule_classify(spark: SparkSession, root: str) -> DataFrame:
     return N.nearest_rule(N.knn(valid_probes(spark, root), references(spark, root), 1, DIM))
 
 
-def leave_one_out_accuracy(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    """Each reference voted on by its k nearest other references (same path excluded)."""
+def leave_one_out_accuracy(spark: SparkSession, root: str, k: int = 5,
+                           approximate: bool = False) -> DataFrame:
+    """Each reference voted on by its k nearest other references (same path excluded).
+
+    The exact check compares all pairs; ``approximate=True`` uses the inverted-file search
+    instead, for collections where all pairs are out of reach.
+    """
     refs = references(spark, root).checkpoint()
     probes = refs.select(F.xxhash64("path", "label", "vec").alias("probe_id"),
                          "vec", F.col("path").alias("own_path"), F.col("label").alias("own_label"))
-    neighbours = N.knn(probes, refs, k, DIM, exclude="own_path")
+    search = A.approx_knn if approximate else N.knn
+    neighbours = search(probes, refs, k, DIM, exclude="own_path")
     voted = N.vote(neighbours)
     judged = probes.select("probe_id", "own_label").join(voted, "probe_id", "left")
     return (judged.groupBy(F.col("own_label").alias("label"))
@@ -120,12 +126,6 @@ def served_local_agreement(spark: SparkSession, root: str, k: int = 5) -> DataFr
                     (F.col("served_prediction") == F.col("local_prediction")).alias("agrees")))
 
 
-def _cosine_distance(a, b):
-    dot = F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
-    norms = F.sqrt(V.squared_norm(a)) * F.sqrt(V.squared_norm(b))
-    return F.lit(1.0) - F.try_divide(dot, norms)
-
-
 def category_centroids(spark: SparkSession, root: str) -> DataFrame:
     """A profile of each category in the reduced space, to spot mislabelled or mixed ones.
 
@@ -139,7 +139,7 @@ def category_centroids(spark: SparkSession, root: str) -> DataFrame:
         Summarizer.mean(array_to_vector("vec")).alias("_c")).select(
         "label", vector_to_array("_c").alias("centroid"))
     scored = refs.join(centroids, "label").select(
-        "label", "path", _cosine_distance(F.col("vec"), F.col("centroid")).alias("distance"))
+        "label", "path", V.cosine_distance("vec", "centroid").alias("distance"))
     profile = scored.groupBy("label").agg(
         F.count(F.lit(1)).alias("images"), F.avg("distance").alias("mean_distance"),
         F.max("distance").alias("max_distance"),

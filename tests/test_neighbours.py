@@ -157,3 +157,19 @@ def test_approx_search_with_sampled_quantizer_still_covers_every_probe(spark):
     want = {(r["probe_id"], r["path"]) for r in exact}
     got = {(r["probe_id"], r["path"]) for r in approx}
     assert len(want & got) / len(want) >= 0.9
+
+
+def test_approx_search_excludes_own_path(spark):
+    rng = np.random.default_rng(9)
+    centres = rng.normal(size=(5, 8))
+    rows = [(f"s{i:04d}", f"L{i % 5}", [float(x) for x in centres[i % 5] + 0.3 * rng.normal(size=8)])
+            for i in range(400)]
+    refs = spark.createDataFrame(rows, "path string, label string, vec array<double>")
+    probes = refs.selectExpr("xxhash64(path) AS probe_id", "vec", "path AS own")
+    exact = N.knn(probes, refs, k=5, dim=8, exclude="own").collect()
+    approx = A.approx_knn(probes, refs, k=5, dim=8, exclude="own").collect()
+    own = {r["probe_id"]: r["own"] for r in probes.collect()}
+    assert all(r["path"] != own[r["probe_id"]] for r in approx)
+    want = {(r["probe_id"], r["path"]) for r in exact}
+    got = {(r["probe_id"], r["path"]) for r in approx}
+    assert len(want & got) / len(want) >= 0.9
