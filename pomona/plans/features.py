@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pomona.functions import paths as P
 from pomona.operators import features as FT
+from pomona.plans.catalog import current_catalog
 from pomona.session import table_path
 from pomona.sources.tables import read_table
 
@@ -64,6 +66,20 @@ def validate_feature_vectors(spark: SparkSession, root: str, dim: int = 100) ->
     return checked.select("path", "shard", "status", "label_missing", "copies")
 
 
+def stale_feature_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Stored feature rows whose image the current listing no longer holds.
+
+    The image key is the stored path's object key (percent-escapes undone, '+' kept). One
+    row per distinct ``path, label, shard`` with its ``copies``; such rows can be pruned
+    from the feature table after images are deleted.
+    """
+    listed = current_catalog(spark, root).select(F.col("path").alias("_key"))
+    rows = read_table(spark, root, "feature_vectors").select(
+        "path", "label", "shard", P.key_of_uri("path").alias("_key"))
+    stale = rows.join(listed, "_key", "left_anti")
+    return stale.groupBy("path", "label", "shard").agg(F.count(F.lit(1)).alias("copies"))
+
+
 def approx_distinct_paths_per_label(spark: SparkSession, root: str, rsd: float = 0.01,
                                     exact_below: int = 1000) -> DataFrame:
     """HyperLogLog++ estimate of distinct paths per label, made exact for small labels.
@@ -133,3 +149,11 @@ APPROX_DISTINCT_PATHS_PER_LABEL_SQL = """
 SELECT label, count(DISTINCT path) AS distinct_paths FROM feature_vectors
 WHERE label IS NOT NULL GROUP BY label
 """
+
+STALE_FEATURE_ROWS_SQL = """
+SELECT path, label, shard, count(*) AS copies FROM feature_vectors
+WHERE url_decode(replace(regexp_replace(path, '^[^/]*//[^/]*/', ''), '+', '%2B')) IS NULL
+   OR url_decode(replace(regexp_replace(path, '^[^/]*//[^/]*/', ''), '+', '%2B'))
+      NOT IN (SELECT path FROM bucket_objects)
+GROUP BY path, label, shard
+"""

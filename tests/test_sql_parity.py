@@ -28,6 +28,7 @@ CASES = [
     (features.feature_preview, features.FEATURE_PREVIEW_SQL),
     (features.validate_feature_vectors, features.VALIDATE_FEATURE_VECTORS_SQL),
     (features.approx_distinct_paths_per_label, features.APPROX_DISTINCT_PATHS_PER_LABEL_SQL),
+    (features.stale_feature_rows, features.STALE_FEATURE_ROWS_SQL),
     (identify.knn_neighbours, identify.KNN_NEIGHBOURS_SQL),
     (identify.knn_classify, identify.KNN_CLASSIFY_SQL),
     (identify.nearest_rule_classify, identify.NEAREST_RULE_CLASSIFY_SQL),
