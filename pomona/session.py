@@ -7,9 +7,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every pomona job expects: AQE for runtime re-planning and skew splitting,
-# UTC as the session zone so dates and hours are UTC calendar units, and Arrow batches of
+# UTC as the session zone so dates and hours are UTC calendar units, Arrow batches of
 # at most 512 rows, since image rows are wide (a batch of 512 one-megabyte photos is
-# already half a gigabyte in a Python worker).
+# already half a gigabyte in a Python worker), and the RocksDB state store, since the
+# catalog stream keeps one state entry per object key.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -17,6 +18,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
