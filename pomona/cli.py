@@ -3,8 +3,9 @@
     spark-submit --py-files pomona.zip -m pomona knn_classify \\
         --root s3a://bucket/store --out s3a://bucket/results/knn_classify
 
-The session comes from the cluster (``SparkSession.builder.getOrCreate``); the recommended
-settings of :mod:`pomona.session` are applied where the session leaves them unset.
+The session comes from the cluster (``SparkSession.builder.getOrCreate``), with Spark's web
+UI off (batch runs keep their event logs instead); the recommended settings of
+:mod:`pomona.session` are applied where the session leaves them unset.
 """
 
 from __future__ import annotations
@@ -46,7 +47,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", default="parquet", help="output format (default parquet)")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"pomona {args.job}").getOrCreate()
+    spark = (SparkSession.builder.appName(f"pomona {args.job}")
+             .config("spark.ui.enabled", "false")
+             .config("spark.ui.showConsoleProgress", "false").getOrCreate())
     for key, value in RECOMMENDED_CONF.items():
         if spark.conf.isModifiable(key) and spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
