@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pomona.operators import service_log as S
 from pomona.sources.tables import read_table
@@ -43,6 +44,22 @@ def inference_latency_daily(spark: SparkSession, root: str) -> DataFrame:
     return S.daily_health(S.parse_responses(_calls(spark, root), "sent_at", "latency_ms"))
 
 
+def latency_by_prediction(spark: SparkSession, root: str) -> DataFrame:
+    """Per predicted category: answered calls (copies once), calls with a latency, and the
+    exact nearest-rank p50 / p95 and largest latency, to see whether some categories are
+    answered more slowly. A category holding many calls never ranks in one task (see
+    :func:`pomona.operators.service_log.nearest_rank_percentiles`)."""
+    answered = (S.parse_responses(_calls(spark, root), "latency_ms")
+                .where(F.col("status") == "ok"))
+    counts = answered.groupBy("prediction").agg(
+        F.count(F.lit(1)).alias("calls"), F.count("latency_ms").alias("timed_calls"),
+        F.max("latency_ms").alias("max_ms"))
+    pct = S.nearest_rank_percentiles(answered, "prediction", "latency_ms",
+                                     {"p50_ms": 50, "p95_ms": 95})
+    return counts.join(pct, "prediction", "left").select(
+        "prediction", "calls", "timed_calls", "p50_ms", "p95_ms", "max_ms")
+
+
 def approx_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC day: approximate p50 / p95 / p99 latency from a mergeable sketch, for very large
     logs.
@@ -109,3 +126,16 @@ SELECT dd.day, count(*) AS calls, count(*) FILTER (WHERE status = 'ok') AS ok_ca
        any_value(q.p50_ms) AS p50_ms, any_value(q.p95_ms) AS p95_ms, max(latency_ms) AS max_ms
 FROM dd LEFT JOIN q USING (day) GROUP BY dd.day
 """
+
+LATENCY_BY_PREDICTION_SQL = _PARSED + """
+, ok AS (SELECT * FROM p WHERE status = 'ok'),
+r AS (SELECT prediction, latency_ms,
+        row_number() OVER (PARTITION BY prediction ORDER BY latency_ms) AS rn,
+        count(*) OVER (PARTITION BY prediction) AS n
+      FROM ok WHERE latency_ms IS NOT NULL),
+q AS (SELECT prediction, min(latency_ms) FILTER (WHERE rn * 100 >= 50 * n) AS p50_ms,
+             min(latency_ms) FILTER (WHERE rn * 100 >= 95 * n) AS p95_ms FROM r GROUP BY prediction)
+SELECT ok.prediction, count(*) AS calls, count(latency_ms) AS timed_calls,
+       any_value(q.p50_ms) AS p50_ms, any_value(q.p95_ms) AS p95_ms, max(latency_ms) AS max_ms
+FROM ok LEFT JOIN q USING (prediction) GROUP BY ok.prediction
+"""

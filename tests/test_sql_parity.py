@@ -39,6 +39,7 @@ CASES = [
     (service.served_prediction_accuracy, service.SERVED_PREDICTION_ACCURACY_SQL),
     (service.prediction_counts_by_label, service.PREDICTION_COUNTS_BY_LABEL_SQL),
     (service.inference_latency_daily, service.INFERENCE_LATENCY_DAILY_SQL),
+    (service.latency_by_prediction, service.LATENCY_BY_PREDICTION_SQL),
     (images.quarantine_invalid_images, images.QUARANTINE_INVALID_IMAGES_SQL),
     (images.duplicate_images, images.DUPLICATE_IMAGES_SQL),
     (uploads.build_scoring_requests, uploads.BUILD_SCORING_REQUESTS_SQL),
