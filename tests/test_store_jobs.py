@@ -15,16 +15,20 @@ from pomona.plans import identify, images, reduction, service
 from pomona.plans.catalog import gallery_sample
 from tests.conftest import data_root
 
-ROOT = data_root("sf0.01")
 MARKER = "/input/images/Training/"
 
 
-def _rows(sql: str) -> list[dict]:
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def root(request):
+    return data_root(request.param)
+
+
+def _rows(root: str, sql: str) -> list[dict]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in ("bucket_objects", "image_blobs", "backbone_features", "feature_vectors",
               "probe_vectors", "inference_calls"):
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{ROOT}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
     return [dict(zip(names, r)) for r in cur.fetchall()]
@@ -41,9 +45,9 @@ def _dense(v):
     return out
 
 
-def _references():
+def _references(root):
     seen = set()
-    for r in _rows("SELECT path, label, pca_features FROM feature_vectors"):
+    for r in _rows(root, "SELECT path, label, pca_features FROM feature_vectors"):
         vec = _dense(r["pca_features"])
         if r["label"] is None or vec is None or len(vec) != 100 or any(x is None for x in vec):
             continue
@@ -70,8 +74,8 @@ def _vote(neighbours):
     return min(counts, key=lambda lab: (-counts[lab], best[lab]))
 
 
-def test_leave_one_out_accuracy(spark):
-    refs = _references()
+def test_leave_one_out_accuracy(spark, root):
+    refs = _references(root)
     mat = np.array([r[2] for r in refs])
     unit = mat / np.linalg.norm(mat, axis=1, keepdims=True)
     dist = 1 - unit @ unit.T
@@ -83,12 +87,12 @@ def test_leave_one_out_accuracy(spark):
         per_label[label][0] += 1
         per_label[label][1] += int(bool(nb) and _vote(nb) == label)
     got = {r["label"]: (r["items"], r["correct"]) for r in
-           identify.leave_one_out_accuracy(spark, ROOT).collect()}
+           identify.leave_one_out_accuracy(spark, root).collect()}
     assert got == {k: tuple(v) for k, v in per_label.items()}
 
 
-def test_prediction_exemplars(spark):
-    listing = _rows("""
+def test_prediction_exemplars(spark, root):
+    listing = _rows(root, """
         SELECT path FROM (SELECT DISTINCT path FROM bucket_objects)
         WHERE starts_with(path, 'input/images/Training/')""")
     by_label = defaultdict(list)
@@ -96,7 +100,7 @@ def test_prediction_exemplars(spark):
         rest = r["path"][len("input/images/Training/"):]
         if "/" in rest:
             by_label[rest.split("/", 1)[0]].append(r["path"])
-    predicted = {r["probe_id"]: r["prediction"] for r in identify.knn_classify(spark, ROOT).collect()
+    predicted = {r["probe_id"]: r["prediction"] for r in identify.knn_classify(spark, root).collect()
                  if r["prediction"] is not None}
     want = set()
     for pid, label in predicted.items():
@@ -104,17 +108,17 @@ def test_prediction_exemplars(spark):
         for pos, p in enumerate(first, start=1):
             if p.lower().endswith((".jpg", ".png", ".jpeg")):
                 want.add((pid, pos, p))
-    got = {tuple(r) for r in identify.prediction_exemplars(spark, ROOT).collect()}
+    got = {tuple(r) for r in identify.prediction_exemplars(spark, root).collect()}
     assert got == want
 
 
-def test_approx_latency_quantiles_within_one_percent(spark):
-    calls = _rows("""SELECT DISTINCT call_id, (timezone('UTC', sent_at))::DATE AS day, latency_ms
+def test_approx_latency_quantiles_within_one_percent(spark, root):
+    calls = _rows(root, """SELECT DISTINCT call_id, (timezone('UTC', sent_at))::DATE AS day, latency_ms
                      FROM inference_calls WHERE latency_ms IS NOT NULL""")
     days = defaultdict(list)
     for r in calls:
         days[r["day"]].append(r["latency_ms"])
-    got = {r["day"]: r for r in service.approx_latency_quantiles(spark, ROOT).collect()}
+    got = {r["day"]: r for r in service.approx_latency_quantiles(spark, root).collect()}
     assert set(got) == set(days)
     for day, vals in days.items():
         vals.sort()
@@ -128,8 +132,8 @@ def test_approx_latency_quantiles_within_one_percent(spark):
         assert got[day]["p50_ms"] <= got[day]["p95_ms"] <= got[day]["p99_ms"]
 
 
-def _backbone():
-    rows = _rows("SELECT image_id, path, label, features FROM backbone_features")
+def _backbone(root):
+    rows = _rows(root, "SELECT image_id, path, label, features FROM backbone_features")
     return [r for r in rows if r["features"] is not None and len(r["features"]) == 1280
             and all(x is not None for x in r["features"])]
 
@@ -143,8 +147,8 @@ def _signed_top(cov, k):
     return comps * signs[:, None], values[order] / values.sum()
 
 
-def test_project_unlabelled_features(spark):
-    rows = _backbone()
+def test_project_unlabelled_features(spark, root):
+    rows = _backbone(root)
     labelled = np.array([r["features"] for r in rows if r["label"] is not None], dtype=np.float64)
     comps, _ = _signed_top(np.cov(labelled, rowvar=False), 100)
     # With n rows the covariance has rank n - 1 at most; axes beyond it span a zero-variance
@@ -153,7 +157,7 @@ def test_project_unlabelled_features(spark):
     want = {r["image_id"]: comps @ np.array(r["features"], dtype=np.float64)
             for r in rows if r["label"] is None}
     got = {r["image_id"]: np.array(r["pca_features"])
-           for r in reduction.project_unlabelled_features(spark, ROOT).collect()}
+           for r in reduction.project_unlabelled_features(spark, root).collect()}
     assert set(got) == set(want)
     for key, vec in want.items():
         assert len(got[key]) == 100
@@ -161,29 +165,29 @@ def test_project_unlabelled_features(spark):
                            atol=1e-6 * max(1.0, np.abs(vec).max()))
 
 
-def test_derive_feature_labels(spark):
-    rows = _rows("SELECT image_id, path, label FROM backbone_features")
+def test_derive_feature_labels(spark, root):
+    rows = _rows(root, "SELECT image_id, path, label FROM backbone_features")
     got = {r["image_id"]: (r["label"], r["path_label"], r["agrees"])
-           for r in reduction.derive_feature_labels(spark, ROOT).collect()}
+           for r in reduction.derive_feature_labels(spark, root).collect()}
     for r in rows:
         path_label = _label_of(r["path"])
         agrees = None if r["label"] is None or path_label is None else r["label"] == path_label
         assert got[r["image_id"]] == (r["label"], path_label, agrees)
 
 
-def test_merge_new_features_law_and_rerun(spark):
+def test_merge_new_features_law_and_rerun(spark, root):
     target = {(r["path"], r["label"], tuple(_dense(r["pca_features"]) or ()) or None)
-              for r in _rows("SELECT path, label, pca_features FROM feature_vectors")}
+              for r in _rows(root, "SELECT path, label, pca_features FROM feature_vectors")}
     target_paths = {t[0] for t in target}
-    source_paths = {r["path"] for r in _backbone()}
-    merged = reduction.merge_new_features(spark, ROOT).collect()
+    source_paths = {r["path"] for r in _backbone(root)}
+    merged = reduction.merge_new_features(spark, root).collect()
     assert len(merged) == len(target) + len(source_paths - target_paths)
-    assert len(reduction.merge_new_features(spark, ROOT).collect()) == len(merged)
+    assert len(reduction.merge_new_features(spark, root).collect()) == len(merged)
 
 
-def test_project_2d_and_variance_shares(spark):
+def test_project_2d_and_variance_shares(spark, root):
     rows = [(r["path"], r["label"], _dense(r["pca_features"]))
-            for r in _rows("SELECT path, label, pca_features FROM feature_vectors")]
+            for r in _rows(root, "SELECT path, label, pca_features FROM feature_vectors")]
     rows = [r for r in rows if r[2] is not None]
     common = Counter(len(r[2]) for r in rows).most_common(1)[0][0]
     rows = [r for r in rows if len(r[2]) == common]
@@ -195,17 +199,17 @@ def test_project_2d_and_variance_shares(spark):
     want = sorted((r[0], r[1], round(a, 6), round(b, 6))
                   for r, (a, b) in zip(rows, xy) if r[1] in top)
     got = sorted((r["path"], r["label"], round(r["pc1"], 6), round(r["pc2"], 6))
-                 for r in reduction.project_2d(spark, ROOT).collect())
+                 for r in reduction.project_2d(spark, root).collect())
     assert got == want
     share = {r["component"]: r["variance_share"]
-             for r in reduction.projection_variance_share(spark, ROOT).collect()}
+             for r in reduction.projection_variance_share(spark, root).collect()}
     assert share[1] == pytest.approx(shares[0], rel=1e-9)
     assert share[2] == pytest.approx(shares[1], rel=1e-9)
 
 
-def _valid_images():
+def _valid_images(root):
     out = {}
-    for r in _rows("SELECT image_id, image FROM image_blobs"):
+    for r in _rows(root, "SELECT image_id, image FROM image_blobs"):
         img = r["image"]
         if X.invalid_reason(img["height"], img["width"], img["nChannels"], img["mode"],
                             img["data"]) is None:
@@ -215,16 +219,16 @@ def _valid_images():
 
 
 @pytest.fixture(scope="module")
-def decoded():
-    return _valid_images()
+def decoded(root):
+    return _valid_images(root)
 
 
-def test_tensor_jobs(spark, decoded):
+def test_tensor_jobs(spark, root, decoded):
     stats = {r["image_id"]: (r["tensor_mean"], r["tensor_std"])
-             for r in images.tensor_stats(spark, ROOT).collect()}
+             for r in images.tensor_stats(spark, root).collect()}
     assert set(stats) == set(decoded)
     some = sorted(decoded)[:5]
-    tensors = {r["image_id"]: r["tensor"] for r in images.normalize_tensor(spark, ROOT)
+    tensors = {r["image_id"]: r["tensor"] for r in images.normalize_tensor(spark, root)
                .where(f"image_id IN ({','.join(map(str, some))})").collect()}
     for i in some:
         t = X.tensor(decoded[i][1])
@@ -234,8 +238,8 @@ def test_tensor_jobs(spark, decoded):
                             round(float(t.astype(np.float64).std()), 3))
 
 
-def test_pairs_and_robustness_report(spark, decoded):
-    pairs = images.pair_with_original(spark, ROOT).collect()
+def test_pairs_and_robustness_report(spark, root, decoded):
+    pairs = images.pair_with_original(spark, root).collect()
     assert len(pairs) == sum(1 for _, img in decoded.values()
                              for v in X.variants(img, 0)[1:] if v is not None)
     for r in pairs[:40]:
@@ -259,7 +263,7 @@ def test_pairs_and_robustness_report(spark, decoded):
                 w["undefined"] += 1
             else:
                 w["high" if corr < 0.85 else "medium" if corr < 0.95 else "low"] += 1
-    for r in images.robustness_report(spark, ROOT).collect():
+    for r in images.robustness_report(spark, root).collect():
         w = want[r["variant"]]
         assert (r["images"], r["high"], r["medium"], r["low"], r["undefined"]) == \
             (w["images"], w["high"], w["medium"], w["low"], w["undefined"])
@@ -267,7 +271,7 @@ def test_pairs_and_robustness_report(spark, decoded):
         assert r["mean_color_diff"] == pytest.approx(np.mean(w["color"]), rel=1e-9)
 
 
-def test_dataset_background_audit(spark, decoded):
+def test_dataset_background_audit(spark, root, decoded):
     want = defaultdict(lambda: [0, 0])
     for origin, img in decoded.values():
         label = _label_of(origin)
@@ -276,13 +280,13 @@ def test_dataset_background_audit(spark, decoded):
         want[label][0] += 1
         want[label][1] += int(X.corner_mean(img) > 200)
     got = {r["label"]: (r["images"], r["light_images"])
-           for r in images.dataset_background_audit(spark, ROOT).collect()}
+           for r in images.dataset_background_audit(spark, root).collect()}
     assert got == {k: tuple(v) for k, v in want.items()}
 
 
-def test_fetch_images_by_key(spark):
-    keys = {r["path"] for r in gallery_sample(spark, ROOT).collect()}
-    blobs = _rows("SELECT image_id, image FROM image_blobs")
+def test_fetch_images_by_key(spark, root):
+    keys = {r["path"] for r in gallery_sample(spark, root).collect()}
+    blobs = _rows(root, "SELECT image_id, image FROM image_blobs")
     matches = defaultdict(list)
     for r in blobs:
         img = r["image"]
@@ -291,7 +295,7 @@ def test_fetch_images_by_key(spark):
                               img["data"]) is None
         matches[key].append((ok, r["image_id"], img["height"], img["width"]))
     got = {r["path"]: (r["image_id"], r["status"], r["height"], r["width"])
-           for r in images.fetch_images_by_key(spark, ROOT).collect()}
+           for r in images.fetch_images_by_key(spark, root).collect()}
     assert set(got) == keys
     for key in keys:
         if not matches[key]:
@@ -321,8 +325,8 @@ def _answer(text):
     return v["prediction"]
 
 
-def test_served_local_agreement(spark):
-    refs = _references()
+def test_served_local_agreement(spark, root):
+    refs = _references(root)
     mat = np.array([r[2] for r in refs])
     unit = mat / np.linalg.norm(mat, axis=1, keepdims=True)
     keys = [urllib.parse.unquote(r[0].replace("+", "%2B")).split("/", 3)[3] for r in refs]
@@ -332,7 +336,7 @@ def test_served_local_agreement(spark):
         order = sorted((round(d[j], 12), refs[j][0].encode(), j)
                        for j in range(len(refs)) if refs[j][0] != path)
         local[keys[i]].append(_vote([(refs[j][0], refs[j][1]) for _, _, j in order[:5]]))
-    calls = _rows("SELECT DISTINCT call_id, source_key, response FROM inference_calls")
+    calls = _rows(root, "SELECT DISTINCT call_id, source_key, response FROM inference_calls")
     want = set()
     for c in calls:
         served = _answer(c["response"])
@@ -340,11 +344,11 @@ def test_served_local_agreement(spark):
             continue
         for pred in local[c["source_key"]]:
             want.add((c["call_id"], c["source_key"], served, pred, served == pred))
-    got = {tuple(r) for r in identify.served_local_agreement(spark, ROOT).collect()}
+    got = {tuple(r) for r in identify.served_local_agreement(spark, root).collect()}
     assert want and got == want
 
 
-def test_robustness_by_category(spark, decoded):
+def test_robustness_by_category(spark, root, decoded):
     want = defaultdict(lambda: [0, 0, 0, 0, 0, []])
     for i, (origin, img) in decoded.items():
         label = _label_of(origin)
@@ -360,7 +364,7 @@ def test_robustness_by_category(spark, decoded):
             mse, _, corr, _ = X.distortion(img, v)
             w[5].append(mse)
             w[4 if corr is None else 1 if corr < 0.85 else 2 if corr < 0.95 else 3] += 1
-    rows = images.robustness_by_category(spark, ROOT).collect()
+    rows = images.robustness_by_category(spark, root).collect()
     assert {(r["label"], r["variant"]) for r in rows} == set(want)
     for r in rows:
         w = want[(r["label"], r["variant"])]
