@@ -371,3 +371,29 @@ def test_robustness_by_category(spark, root, decoded):
         assert (r["images"], r["high"], r["medium"], r["low"], r["undefined"]) == tuple(w[:5])
         if w[5]:
             assert r["mean_mse"] == pytest.approx(np.mean(w[5]), rel=1e-9)
+
+
+def test_approx_knn_neighbours_against_exact(spark, root):
+    exact = identify.knn_neighbours(spark, root).collect()
+    approx = identify.approx_knn_neighbours(spark, root).collect()
+    fifth = defaultdict(float)
+    for r in exact:
+        fifth[r["probe_id"]] = max(fifth[r["probe_id"]], r["distance"])
+    want = {(r["probe_id"], r["path"]) for r in exact}
+    hits = sum(1 for r in approx if (r["probe_id"], r["path"]) in want
+               or abs(r["distance"] - fifth[r["probe_id"]]) <= 1e-12)
+    assert hits / len(want) >= 0.9
+    assert {r["probe_id"] for r in approx} == {r["probe_id"] for r in exact}
+    refs = defaultdict(list)  # a path can carry more than one distinct stored vector
+    for path, _, vec in _references(root):
+        refs[path].append(np.array(vec))
+    probes = {r["probe_id"]: np.array(r["pca_features"])
+              for r in _rows(root, "SELECT probe_id, pca_features FROM probe_vectors")}
+    for r in approx:
+        a = probes[r["probe_id"]]
+        dists = [1 - a @ b / (np.linalg.norm(a) * np.linalg.norm(b)) for b in refs[r["path"]]]
+        assert any(abs(r["distance"] - d) <= 1e-9 * max(1.0, abs(d)) for d in dists)
+    ranks = defaultdict(list)
+    for r in approx:
+        ranks[r["probe_id"]].append(r["rank"])
+    assert all(sorted(v) == list(range(1, len(v) + 1)) and len(v) <= 5 for v in ranks.values())
