@@ -34,7 +34,8 @@ def training_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_current_objects(spark: SparkSession, root: str) -> DataFrame:
-    """Writes the current catalog as a Parquet table and returns it read back."""
+    """Current version of every object key (latest time, ties to the larger id) with size,
+    time, tag and number of listed versions; written as a table and read back."""
     out = table_path(spark, "catalog_current")
     current_catalog(spark, root).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

@@ -51,7 +51,8 @@ def feature_preview(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
 
 
 def validate_feature_vectors(spark: SparkSession, root: str, dim: int = 100) -> DataFrame:
-    """Classifies every distinct stored row; writes a quarantine table and a clean table.
+    """Per distinct stored row: status (null, wrong dimension, zero or ok), missing label and
+    copies; bad rows go to a quarantine table, one copy of each good row to a clean table.
 
     The clean table holds one copy of each ok row with a dense vector; the quarantine
     table holds every row whose status is not ok, with its copy count.

@@ -51,7 +51,8 @@ def knn_classify(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
 
 
 def approx_knn_neighbours(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    """Inverted-file search: each probe scans only the cells nearest to it."""
+    """Approximate ``k`` nearest stored images per valid probe, with exact distances, from an
+    inverted-file search that scans only the cells nearest each probe."""
     return A.approx_knn(valid_probes(spark, root), references(spark, root), k, DIM)
 
 
@@ -62,7 +63,8 @@ def nearest_rule_classify(spark: SparkSession, root: str) -> DataFrame:
 
 def leave_one_out_accuracy(spark: SparkSession, root: str, k: int = 5,
                            approximate: bool = False) -> DataFrame:
-    """Each reference voted on by its k nearest other references (same path excluded).
+    """Per category: references, how many the vote of their ``k`` nearest other references
+    puts back in their own category (same path excluded), and the accuracy.
 
     The exact check compares all pairs; ``approximate=True`` uses the inverted-file search
     instead, for collections where all pairs are out of reach.

@@ -24,7 +24,8 @@ def image_to_rgb(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_invalid_images(spark: SparkSession, root: str) -> DataFrame:
-    """Writes the rejected images to a quarantine table and returns it."""
+    """Images that failed to decode or whose pixel buffer does not match their shape, with
+    the first reason; written to a quarantine table and read back."""
     out = table_path(spark, "image_quarantine")
     I.invalid_images(_blobs(spark, root)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

@@ -44,7 +44,8 @@ def fitted_components(spark: SparkSession, root: str, k: int = STORED_DIM,
 
 
 def fit_pca_model(spark: SparkSession, root: str, k: int = STORED_DIM) -> DataFrame:
-    """Fits on all valid backbone features, stores the components, reports variance shares."""
+    """Share of variance of each principal component of the valid backbone features, with
+    running totals; the components are stored for later projection without refit."""
     comps = fitted_components(spark, root, k)
     comps.save(spark, components_location(spark, root))
     return R.variance_table(comps, spark)
@@ -55,7 +56,8 @@ def _with_labels(rows: DataFrame) -> DataFrame:
 
 
 def build_feature_table(spark: SparkSession, root: str, k: int = STORED_DIM) -> DataFrame:
-    """Reduces all valid backbone features, overwrites the feature table, stores the components."""
+    """Every valid backbone row reduced to 100 components: path, label (from the path where
+    missing) and pca_features; overwrites the feature table and stores the components."""
     rows = valid_backbone(spark, root)
     comps = R.fit(rows.select("features"), "features", k)
     comps.save(spark, components_location(spark, root))
@@ -85,7 +87,8 @@ def derive_feature_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_new_features(spark: SparkSession, root: str) -> DataFrame:
-    """Appends newly reduced images to a stored feature table, keyed by path.
+    """The stored feature table after appending newly reduced images whose path it lacks;
+    rows already there never change.
 
     The stored table starts as the distinct rows of the feature shards; the merge appends
     only rows whose path it lacks, so repeating it (or rerunning after a stop) adds nothing.
