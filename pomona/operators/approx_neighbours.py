@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from pomona.operators.neighbours import (_PARTIAL_SCHEMA, ChunkedTopK, _merge, _score_block,
                                         _unit_rows, empty_partial)
+from pomona.session import cut
 
 
 def default_cells(n_refs: int) -> int:
@@ -93,7 +94,7 @@ def approx_knn(probes: DataFrame, refs: DataFrame, k: int = 5, dim: int = 100,
     Returns ``probe_id, rank, path, label, distance`` like the exact search.
     """
     spark = refs.sparkSession
-    refs = refs.select("path", "label", "vec").checkpoint()
+    refs = cut(refs.select("path", "label", "vec"))
     n_refs = refs.count()
     if n_refs == 0:
         return _merge(spark.createDataFrame([], _PARTIAL_SCHEMA), k)
@@ -101,18 +102,16 @@ def approx_knn(probes: DataFrame, refs: DataFrame, k: int = 5, dim: int = 100,
     probe_cells = probe_cells or default_probe_cells(cells)
     centres = fit_cells(refs, cells, seed, n_refs=n_refs, per_cell=train_per_cell)
     sc = spark.sparkContext
-    placed = (_nearest_cells(refs, sc.broadcast((centres, np.arange(len(centres)))), 1, "_c")
-              .select("path", "label", "vec", F.col("_c")[0].alias("cell"))
-              .checkpoint())
+    placed = cut(_nearest_cells(refs, sc.broadcast((centres, np.arange(len(centres)))), 1, "_c")
+                 .select("path", "label", "vec", F.col("_c")[0].alias("cell")))
     # Probes only search cells that hold references (at most ``cells`` ids reach the driver).
     held = np.array(sorted(r["cell"] for r in placed.select("cell").distinct().collect()))
     probe_cells = min(probe_cells, len(held))
     excl = [F.col(exclude).alias("pexcl")] if exclude else []
-    probing = (_nearest_cells(probes.select("probe_id", "vec", *([exclude] if exclude else [])),
-                              sc.broadcast((centres[held], held)), probe_cells, "_c")
-               .select("probe_id", F.col("vec").alias("pvec"), *excl,
-                       F.explode("_c").alias("cell"))
-               .checkpoint())
+    probing = cut(_nearest_cells(probes.select("probe_id", "vec", *([exclude] if exclude else [])),
+                                 sc.broadcast((centres[held], held)), probe_cells, "_c")
+                  .select("probe_id", F.col("vec").alias("pvec"), *excl,
+                          F.explode("_c").alias("cell")))
 
     ref_sizes = placed.groupBy("cell").agg(F.count(F.lit(1)).alias("nr"))
     probe_sizes = probing.groupBy("cell").agg(F.count(F.lit(1)).alias("np"))

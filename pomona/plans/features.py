@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pomona.functions import paths as P
 from pomona.operators import features as FT
 from pomona.plans.catalog import current_catalog
-from pomona.session import table_path
+from pomona.session import cut, table_path
 from pomona.sources.tables import read_table
 
 
@@ -58,7 +58,7 @@ def validate_feature_vectors(spark: SparkSession, root: str, dim: int = 100) ->
     table holds every row whose status is not ok, with its copy count.
     """
     checked = FT.check_vectors(read_table(spark, root, "feature_vectors"), dim)
-    checked = checked.checkpoint()
+    checked = cut(checked)
     (checked.where(F.col("status") != "ok")
      .write.mode("overwrite").parquet(table_path(spark, "feature_quarantine")))
     clean = FT.dense_features(checked.where(F.col("status") == "ok"))

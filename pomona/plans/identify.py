@@ -15,6 +15,7 @@ from pomona.operators import neighbours as N
 from pomona.operators import service_log as S
 from pomona.plans.catalog import training_catalog
 from pomona.plans.features import dense_shards
+from pomona.session import cut
 from pomona.sources.tables import read_table
 
 DIM = 100
@@ -69,7 +70,7 @@ def leave_one_out_accuracy(spark: SparkSession, root: str, k: int = 5,
     The exact check compares all pairs; ``approximate=True`` uses the inverted-file search
     instead, for collections where all pairs are out of reach.
     """
-    refs = references(spark, root).checkpoint()
+    refs = cut(references(spark, root))
     probes = refs.select(F.xxhash64("path", "label", "vec").alias("probe_id"),
                          "vec", F.col("path").alias("own_path"), F.col("label").alias("own_label"))
     search = A.approx_knn if approximate else N.knn
@@ -114,7 +115,7 @@ def served_local_agreement(spark: SparkSession, root: str, k: int = 5) -> DataFr
     answered = (S.parse_responses(read_table(spark, root, "inference_calls"), "source_key")
                 .where(F.col("status") == "ok")
                 .select("call_id", "source_key", F.col("prediction").alias("served_prediction")))
-    refs = references(spark, root).checkpoint()
+    refs = cut(references(spark, root))
     asked = answered.select(F.col("source_key").alias("_key")).distinct()
     probes = (refs.withColumn("_key", P.key_of_uri("path")).join(asked, "_key", "left_semi")
               .select(F.xxhash64("path", "label", "vec").alias("probe_id"), "vec",

@@ -11,7 +11,7 @@ from pomona.functions import paths as P
 from pomona.operators import features as FT
 from pomona.operators import reduction as R
 from pomona.plans.features import dense_shards
-from pomona.session import table_path
+from pomona.session import cut, table_path
 from pomona.sources.sinks import merge_by_key
 from pomona.sources.tables import read_table
 
@@ -114,7 +114,7 @@ def _fitted_view_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def project_2d(spark: SparkSession, root: str, n_labels: int = 15) -> DataFrame:
     """Centred two-axis view of the stored features, kept for the largest categories."""
-    rows = _fitted_view_rows(spark, root).checkpoint()
+    rows = cut(_fitted_view_rows(spark, root))
     comps = R.fit(rows, "pca_features", 2, centred_projection=True)
     projected = R.project(rows, "pca_features", comps, "_xy")
     view = projected.select("path", "label", F.col("_xy")[0].alias("pc1"), F.col("_xy")[1].alias("pc2"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pomona.operators import uploads as U
-from pomona.session import table_path
+from pomona.session import cut, table_path
 from pomona.sources.files import writable_name, write_files
 from pomona.sources.tables import read_table
 
@@ -33,7 +33,7 @@ def export_files(spark: SparkSession, uploads: DataFrame, folder: str) -> DataFr
 
     Names that cannot be a file (see :func:`writable_name`) are left out of both.
     """
-    winners = U.latest_per_name(uploads.where(writable_name())).checkpoint()
+    winners = cut(U.latest_per_name(uploads.where(writable_name())))
     write_files(winners, folder)
     return winners.select("file_name", "upload_id", F.length("content").cast("bigint").alias("bytes"))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every pomona job expects: AQE for runtime re-planning and skew splitting,
 # UTC as the session zone so dates and hours are UTC calendar units, Arrow batches of
@@ -46,18 +46,31 @@ def _checkpoint_setting(spark: SparkSession) -> str | None:
             or sc.getCheckpointDir())
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide shared folder named by ``spark.checkpoint.dir``.
-
-    Lineage cuts and intermediate tables go there. The setting must name storage every
-    executor can reach; pomona never falls back to a machine-local folder.
-    """
+def checkpoint_folder(spark: SparkSession) -> str:
+    """Where lineage cuts go: ``spark.checkpoint.dir`` when the session names one, else a
+    ``_checkpoints`` folder under the SQL warehouse location (shared storage on a cluster,
+    never a machine-local temporary folder)."""
     path = _checkpoint_setting(spark)
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+    if path:
+        return path.rstrip("/")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The cluster-wide shared folder for lineage cuts and intermediate tables (see
+    :func:`checkpoint_folder`); Spark's checkpoint folder is set to it if it is not yet."""
+    path = checkpoint_folder(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
-    return path.rstrip("/")
+    return path
+
+
+def cut(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the checkpoint folder, its lineage cut there, so
+    later passes, and tasks rerun after an executor is lost, read it back instead of
+    recomputing it."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pomona.session import cut
+
 
 def write_features(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Overwrite ``path`` with the feature columns as Parquet, optionally partitioned."""
@@ -22,7 +24,7 @@ def merge_by_key(spark: SparkSession, rows: DataFrame, table: str, key: str) ->
     """
     existing = spark.read.parquet(table).select(key).distinct()
     new = rows.join(existing, key, "left_anti").select(*spark.read.parquet(table).columns)
-    new = new.checkpoint()
+    new = cut(new)
     count = new.count()
     if count:
         new.write.mode("append").parquet(table)

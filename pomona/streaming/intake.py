@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pomona.operators import uploads as U
+from pomona.session import cut
 from pomona.sources.files import writable_name, write_files
 from pomona.streaming.sinks import latest_by_key, write_batch
 
@@ -22,11 +23,10 @@ def intake(uploads: DataFrame, files_dir: str, status_table: str, quarantine_tab
     name keeps the latest upload, as a one-off export would.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
-        checked = (U.inspected(batch)
-                   .withColumn("_ok", F.col("is_valid") & writable_name())
-                   .withColumn("_reason", F.when(~F.col("is_valid"), F.col("format"))
-                               .when(~writable_name(), F.lit("bad_name")))
-                   .checkpoint())
+        checked = cut(U.inspected(batch)
+                      .withColumn("_ok", F.col("is_valid") & writable_name())
+                      .withColumn("_reason", F.when(~F.col("is_valid"), F.col("format"))
+                                  .when(~writable_name(), F.lit("bad_name"))))
         status = checked.select(
             "upload_id", "file_name",
             F.when(F.col("_ok"), "accepted").otherwise("quarantined").alias("status"),
