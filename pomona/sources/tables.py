@@ -9,12 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-NEIGHBOURS_TYPE = T.ArrayType(T.StructType([
-    T.StructField("rank", T.IntegerType()),
-    T.StructField("label", T.StringType()),
-    T.StructField("distance", T.DoubleType()),
-]))
-
 IMAGE_TYPE = T.StructType([
     T.StructField("origin", T.StringType()),
     T.StructField("height", T.IntegerType()),

@@ -30,11 +30,6 @@ def spark():
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def scratch_dir():
-    return tempfile.mkdtemp(prefix="pomona-scratch-")
-
-
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
