@@ -54,70 +54,94 @@ def _measure(words: int):
     return measure
 
 
-def _deal(words: int, buckets: int):
-    """Cut the n-gram sets by n-gram hash: one row per bucket and slice of texts."""
+PACKED = {"sets": np.int64, "sizes": np.int32, "counts": np.int32, "values": np.uint64}
+PACKED_SCHEMA = "part int, " + ", ".join(f"{name} binary" for name in PACKED)
+
+
+def _pack(part: np.ndarray, text: np.ndarray, values: np.ndarray, sets: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
+    """A row per part with its values grouped by set; ``text`` is each value's place in ``sets``."""
+    order = np.lexsort((text, part))
+    part, text, values = part[order], text[order], values[order]
+    parts, first = np.unique(part, return_index=True)
+    rows = {name: [] for name in PACKED}
+    for a, b in zip(first, np.append(first[1:], len(part))):
+        here, counts = np.unique(text[a:b], return_counts=True)
+        for name, value in (("sets", sets[here]), ("sizes", sizes[here]), ("counts", counts), ("values", values[a:b])):
+            rows[name].append(value.astype(PACKED[name]).tobytes())
+    return pa.record_batch({"part": pa.array(parts, pa.int32())} | {k: pa.array(v, pa.binary()) for k, v in rows.items()})
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Sets, their sizes, each value's place among the sets, and the values, of all rows of a part."""
+    held = {name: [] for name in PACKED}
+    for batch in batches:
+        for name, kind in PACKED.items():
+            held[name] += [np.frombuffer(v.as_buffer(), kind) for v in batch.column(name)]
+    sets, sizes, counts, values = (np.concatenate(held.pop(name)) for name in PACKED)
+    sets, first, place = np.unique(sets, return_index=True, return_inverse=True)
+    return sets, sizes[first], np.repeat(place, counts), values
+
+
+def _part(hashes: np.ndarray, parts: int) -> np.ndarray:
+    return (hashes >> np.uint64(32)).astype(np.int64) * parts >> 32
+
+
+def _deal(words: int, parts: int):
+    """Cut the n-gram sets by n-gram hash: one row per part and slice of texts."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_slices(batch.column(0), 8 << 20):
                 grams, counts, sets = gram_sets(texts, words)
-                sets, first = np.unique(sets, return_index=True)  # copies within the slice
                 text = np.repeat(np.arange(len(counts)), counts)
-                kept = np.full(len(counts), -1)
-                kept[first[counts[first] > 0]] = np.flatnonzero(counts[first] > 0)
-                grams, text = grams[kept[text] >= 0], kept[text[kept[text] >= 0]]
-                size = counts[first]
-                bucket = (grams >> np.uint64(32)).astype(np.int64) * buckets >> 32
-                order = np.argsort(bucket, kind="stable")
-                grams, text = grams[order], text[order]
-                rows = {"bucket": [], "sets": [], "sizes": [], "counts": [], "grams": []}
-                borders = np.searchsorted(bucket[order], np.arange(buckets + 1))
-                for b in range(buckets):
-                    part = text[borders[b]:borders[b + 1]]
-                    if len(part):
-                        many = np.bincount(part, minlength=len(sets))
-                        here = np.flatnonzero(many)
-                        own = np.argsort(part, kind="stable")
-                        for name, value in (("sets", sets[here]), ("sizes", size[here].astype(np.int32)),
-                                            ("counts", many[here].astype(np.int32)),
-                                            ("grams", grams[borders[b]:borders[b + 1]][own])):
-                            rows[name].append(value.tobytes())
-                        rows["bucket"].append(b)
-                yield pa.record_batch({"bucket": pa.array(rows.pop("bucket"), pa.int32())} | {
-                    k: pa.array(v, pa.binary()) for k, v in rows.items()})
+                first = np.zeros(len(counts), bool)
+                first[np.unique(sets, return_index=True)[1]] = True  # equal sets of the slice go once
+                keep = first[text]
+                yield _pack(_part(grams[keep], parts), text[keep], grams[keep], sets, counts)
     return deal
 
 
-def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The n-grams of one bucket that two or more sets hold, per set, as ordered keys.
+def _shared(parts: int):
+    """Of the n-grams that meet, those that two or more sets hold, as ordered keys, dealt by set.
 
     A key has the length of the n-gram's inverted list in its top 16 bits, so that ascending keys
     run from short lists to long ones.
     """
-    columns = {"sets": np.int64, "sizes": np.int32, "counts": np.int32, "grams": np.uint64}
-    held = {name: [] for name in columns}
-    for batch in batches:
-        for name, kind in columns.items():
-            held[name] += [np.frombuffer(v.as_buffer(), kind) for v in batch.column(name)]
-    sets, sizes, counts, grams = (np.concatenate(held.pop(name)) for name in columns)
-    text = np.repeat(np.arange(len(sets)), counts)
-    first = np.zeros(len(sets), bool)
-    first[np.unique(sets, return_index=True)[1]] = True  # equal sets count once
-    grams, text = grams[first[text]], text[first[text]]
-    order = np.argsort(grams)
-    grams, text = grams[order], text[order]
-    start = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])) if len(grams) else np.zeros(0, int)
-    length = np.diff(np.append(start, len(grams)))
-    each = np.repeat(length, length)
-    keys = (np.minimum(each, 32767).astype(np.uint64) << np.uint64(48)) | (grams & np.uint64((1 << 48) - 1))
-    keys, text = keys[each > 1], text[each > 1]
-    order = np.argsort(text, kind="stable")
-    keys, many = keys[order], np.bincount(text, minlength=len(sets))
-    here = np.flatnonzero(many)
-    borders = np.concatenate([[0], np.cumsum(many[here])])
-    for a in range(0, len(here), 20_000):
-        b = min(a + 20_000, len(here))
-        yield pa.record_batch({"set": pa.array(sets[here[a:b]]), "n": pa.array(sizes[here[a:b]], pa.int64()),
-                               "keys": lists(keys[borders[a]:borders[b]].view(np.int64), many[here[a:b]], pa.int64())})
+    def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets, sizes, text, grams = _unpack(batches)
+        order = np.lexsort((text, grams))
+        grams, text = grams[order], text[order]
+        once = np.append(True, (grams[1:] != grams[:-1]) | (text[1:] != text[:-1]))[:len(grams)]
+        grams, text = grams[once], text[once]  # equal sets of several slices
+        start = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[:len(grams)])
+        length = np.diff(np.append(start, len(grams)))
+        each = np.repeat(length, length)
+        keys = (np.minimum(each, 32767).astype(np.uint64) << np.uint64(48)) | (grams & np.uint64((1 << 48) - 1))
+        keys, text = keys[each > 1], text[each > 1]
+        yield _pack(_part(mix(sets.view(np.uint64)), parts)[text], text, keys, sets, sizes)
+    return share
+
+
+def _gather(percent: int):
+    """Each set's shared n-grams, short lists first, and how many short lists have to be merged.
+
+    The lists of n-grams that a set has alone are the shortest, and bring up nothing. A set with no
+    other short list links with nothing.
+    """
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets, sizes, text, keys = _unpack(batches)
+        keys = keys[np.lexsort((keys, text))].view(np.int64)
+        counts = np.bincount(text, minlength=len(sets))
+        sizes = sizes.astype(np.int64)
+        short = np.minimum(sizes - -(-sizes * percent // 100) + 1 - (sizes - counts), counts)
+        keep = short > 0
+        keys, borders = keys[np.repeat(keep, counts)], np.concatenate([[0], np.cumsum(counts[keep])])
+        rows = np.flatnonzero(keep)
+        for a in range(0, len(rows), 10_000):
+            own = rows[a:a + 10_000]
+            yield pa.record_batch({
+                "set": sets[own], "n": sizes[own], "short": pa.array(short[own], pa.int32()),
+                "keys": lists(keys[borders[a]:borders[a + len(own)]], counts[own], pa.int64())})
+    return gather
 
 
 def find_links(sets: np.ndarray, sizes: np.ndarray, keys: list[np.ndarray], percent: int,
@@ -194,22 +218,18 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80, block
     """
     measured = written(docs.select("doc_id", "text").mapInArrow(
         _measure(words), "doc_id long, n long, set long"), "gram-sets")
-    buckets = 1 + (measured.agg(F.sum("n")).first()[0] or 0) // GRAMS_IN_TASK
-    shared = (docs.select("text").mapInArrow(
-        _deal(words, buckets), "bucket int, sets binary, sizes binary, counts binary, grams binary")
-        .groupBy("bucket").applyInArrow(_shared, "set long, n long, keys array<long>"))
-    # A set's short lists: those of n-grams it has alone are empty, the others the smallest keys.
-    alone = F.col("n") - F.size("keys")
-    short = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - alone
-    sets = written(shared.groupBy("set", "n").agg(F.sort_array(F.flatten(F.collect_list("keys"))).alias("keys"))
-                   .withColumn("short", F.least(short, F.size("keys")).cast("int")).where("short > 0"), "shared-grams")
+    parts = 1 + (measured.agg(F.sum("n")).first()[0] or 0) // GRAMS_IN_TASK
+    sets = written(docs.select("text").mapInArrow(_deal(words, parts), PACKED_SCHEMA)
+                   .groupBy("part").applyInArrow(_shared(parts), PACKED_SCHEMA)
+                   .groupBy("part").applyInArrow(_gather(percent), "set long, n long, short int, keys array<long>"),
+                   "shared-grams")
 
     probes = sets.select("set", F.explode(F.slice("keys", 1, F.col("short"))).alias("key"))
     first = probes.groupBy("key").agg(F.min("set").alias("first"))
     groups = components(probes.join(first, "key").select(F.col("set").alias("a"), F.col("first").alias("b")))
     groups = groups.select(F.col("node").alias("set"), F.col("component").alias("group"))
-    parts = groups.groupBy("group").agg(F.ceil(F.count("*") / block).alias("parts"))
-    groups = written(groups.join(parts, "group").withColumn(
+    sizes = groups.groupBy("group").agg(F.ceil(F.count("*") / block).alias("parts"))
+    groups = written(groups.join(sizes, "group").withColumn(
         "part", F.pmod(F.xxhash64("set"), "parts")), "candidate-groups")
     search, schema = _search(percent), "a long, b long"
     grouped = sets.select("set", "n", "keys").join(groups, "set")
