@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pomona.llm.tables import written
 
 WORD = r"[^\x20\x09-\x0D]+"
-ROWS_IN_RANGE = 20_000
+ROWS_IN_RANGE = 1_000
 
 
 def source_targets(sizes: DataFrame, weight: Column, max_epochs: int) -> DataFrame:
