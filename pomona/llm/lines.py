@@ -87,8 +87,9 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     lines = written(docs.select("doc_id", "text", F.xxhash64("text").alias("copy")).mapInArrow(
         _line_digests(min_words), "doc_id long, copy long, line int, a long, b long"), "line-digests")
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "copy", "line")
-    repeated = (lines.groupBy("a", "b").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-                .where("n > 1").drop("n"))
+    # Written first, so that Spark can split the join where one line is in very many documents.
+    repeated = written(lines.groupBy("a", "b").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+                       .where("n > 1").drop("n"), "repeated-lines")
     return _without(docs, lines.join(repeated, ["a", "b"]).where(place > F.col("first")), "removed")
 
 
