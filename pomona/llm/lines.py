@@ -146,7 +146,9 @@ def drop_template_lines(docs: DataFrame, min_documents: int = 10, depth: int = 3
     lines = written(docs.select("doc_id", "text", F.xxhash64("text").alias("copy")).mapInArrow(
         _line_shapes(depth, min_words),
         "doc_id long, copy long, kin long, line int, leaf long, parts array<int>"), "line-shapes")
-    leaves = lines.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents).select("leaf")
+    # Written first, so that Spark can split the join where very many lines share a leaf.
+    leaves = written(lines.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents)
+                     .select("leaf"), "leaves")
     shapes = lines.join(leaves, "leaf").groupBy("leaf", "parts").agg(F.count("*").alias("n"))
     shapes = written(shapes.withColumn("shape", F.xxhash64("leaf", "parts")), "shapes")
     words = shapes.select("shape", "leaf", "n", F.posexplode("parts").alias("at", "word"))
@@ -159,7 +161,8 @@ def drop_template_lines(docs: DataFrame, min_documents: int = 10, depth: int = 3
                  .select("shape", F.xxhash64("leaf", "fixed").alias("template")))
     found = written(lines.withColumn("shape", F.xxhash64("leaf", "parts")).join(templates, "shape")
                     .select("doc_id", "copy", "kin", "line", "template"), "template-lines")
-    recurring = (found.groupBy("template", "kin").agg(F.count_distinct("doc_id", "copy").alias("n"))
-                 .groupBy("template").agg(F.count("*").alias("kinds"), F.sum("n").alias("documents"))
-                 .where((F.col("kinds") >= min_documents) & (F.col("kinds") * 2 >= F.col("documents"))))
-    return _without(docs, found.join(recurring.select("template"), "template"), "dropped")
+    recurring = written(found.groupBy("template", "kin").agg(F.count_distinct("doc_id", "copy").alias("n"))
+                        .groupBy("template").agg(F.count("*").alias("kinds"), F.sum("n").alias("documents"))
+                        .where((F.col("kinds") >= min_documents) & (F.col("kinds") * 2 >= F.col("documents")))
+                        .select("template"), "recurring")
+    return _without(docs, found.join(recurring, "template"), "dropped")
