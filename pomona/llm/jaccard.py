@@ -225,7 +225,8 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80, block
                    "shared-grams")
 
     probes = sets.select("set", F.explode(F.slice("keys", 1, F.col("short"))).alias("key"))
-    first = probes.groupBy("key").agg(F.min("set").alias("first"))
+    first = written(probes.groupBy("key").agg(F.min("set").alias("first"), F.count("*").alias("n"))
+                    .where("n > 1").drop("n"), "first-sets")
     groups = components(probes.join(first, "key").select(F.col("set").alias("a"), F.col("first").alias("b")))
     groups = groups.select(F.col("node").alias("set"), F.col("component").alias("group"))
     sizes = groups.groupBy("group").agg(F.ceil(F.count("*") / block).alias("parts"))
