@@ -128,7 +128,7 @@ def _encoder(lexicon):
                 norm = np.log10(model.ending_n[(ids & np.uint64(ENDINGS - 1)).astype(np.int64)] + 1)
                 inside = np.where(own, np.where(hit, np.log10(np.maximum(n - model.discount, 0.1)), 0) - norm, 0)
                 text = np.repeat(np.arange(len(counts)), counts)
-                sums = {name: np.bincount(text, value, len(counts)) for name, value in (
+                sums = {name: np.bincount(text, value, len(counts)).astype(float) for name, value in (
                     ("known", hit), ("base", np.where(hit, np.log10(n + 1.0), 0)), ("inside", inside))}
                 borders = np.concatenate([[0], np.cumsum(counts + 1)])
                 tokens = np.zeros(borders[-1], np.uint16)  # 0 is the end token

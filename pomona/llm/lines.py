@@ -93,8 +93,23 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     return _without(docs, lines.join(repeated, ["a", "b"]).where(place > F.col("first")), "removed")
 
 
+def _kin(digests: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """For each line the smallest digest of the other lines of its text.
+
+    Near copies of a document mostly agree on it; different documents that share a line do not.
+    """
+    order = np.lexsort((digests, text))
+    d, t = digests[order], text[order]
+    new = np.append(True, (d[1:] != d[:-1]) | (t[1:] != t[:-1]))[:len(d)]
+    d, t = d[new], t[new]
+    start = np.searchsorted(t, text)
+    after = np.minimum(start + 1, max(len(t) - 1, 0))
+    second = np.where(t[after] == text, d[after], 0)
+    return np.where(d[start] == digests, np.where(after > start, second, 0), d[start]).astype(np.uint64)
+
+
 def _line_shapes(depth: int, min_words: int):
-    """Leaf of the parse tree and words by position of each line; ``kin`` is alike for near copies."""
+    """Leaf of the parse tree, words by position and kin of each line."""
     def shape(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_slices(batch.column("text")):
@@ -105,10 +120,9 @@ def _line_shapes(depth: int, min_words: int):
                 line, text, first, counts = _lines(texts, words)
                 whole = _digests(hashes, first, counts, 0)
                 place = (np.arange(len(hashes)) - np.repeat(first, counts)).astype(np.uint64)
-                kin = np.full(len(texts), np.iinfo(np.uint64).max, np.uint64)
-                np.minimum.at(kin, text, whole)
+                kin = _kin(whole, text)
                 keep = np.flatnonzero(counts >= min_words)
-                line, text, first, counts = line[keep], text[keep], first[keep], counts[keep]
+                line, text, first, counts, kin = line[keep], text[keep], first[keep], counts[keep], kin[keep]
                 leaf = counts.astype(np.uint64)
                 for k in range(depth):
                     leaf = mix(leaf * np.uint64(31) + np.where(k < counts, hashes[np.minimum(first + k, len(hashes) - 1)], 0))
@@ -123,7 +137,7 @@ def _line_shapes(depth: int, min_words: int):
                 rows = pa.array(texts.first + text)
                 yield pa.record_batch({
                     "doc_id": batch.column("doc_id").take(rows), "copy": batch.column("copy").take(rows),
-                    "kin": kin[text].view(np.int64), "line": pa.array(line, pa.int32()),
+                    "kin": kin.view(np.int64), "line": pa.array(line, pa.int32()),
                     "leaf": leaf.view(np.int64), "parts": lists(values, parts, pa.int32())})
     return shape
 
