@@ -170,9 +170,9 @@ def drop_template_lines(docs: DataFrame, min_documents: int = 10, depth: int = 3
         F.col("n") >= min_documents).drop("n")
     fixed = words.drop("n").join(constant, ["leaf", "at", "word"]).groupBy("shape").agg(
         F.sort_array(F.collect_list(F.struct("at", "word"))).alias("fixed"))
-    templates = (shapes.join(fixed, "shape")
-                 .where(F.size("fixed") * 100 >= F.size("parts") * constant_percent)
-                 .select("shape", F.xxhash64("leaf", "fixed").alias("template")))
+    templates = written(shapes.join(fixed, "shape")
+                        .where(F.size("fixed") * 100 >= F.size("parts") * constant_percent)
+                        .select("shape", F.xxhash64("leaf", "fixed").alias("template")), "templates")
     found = written(lines.withColumn("shape", F.xxhash64("leaf", "parts")).join(templates, "shape")
                     .select("doc_id", "copy", "kin", "line", "template"), "template-lines")
     recurring = written(found.groupBy("template", "kin").agg(F.count_distinct("doc_id", "copy").alias("n"))
