@@ -256,7 +256,8 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80, block
     found = components(links)
     rows = (measured.join(found, measured.set == found.node, "left")
             .withColumn("component", F.coalesce("component", "set")))
-    least = rows.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    least = written(rows.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id")),
+                    "component-ids")
     return rows.join(least, "component", "left").select(
         "doc_id", F.col("n").alias("n_shingles"),
         F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
