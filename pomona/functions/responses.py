@@ -17,12 +17,23 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def one_json_value(text: Column) -> Column:
+    """The JSON value that makes up the whole text as VARIANT, null if anything follows it.
+
+    ``try_parse_json`` stops after the first value; inside brackets, the parser has to reach the
+    end of the text, and a second value would be a second element.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    single = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(single, F.try_variant_get(listed, "$[0]", "variant"))
+
+
 def unwrapped(response) -> Column:
     """The answer as VARIANT: the parsed text, or the parsed ``body`` string if present."""
-    outer = F.try_parse_json(_col(response))
+    outer = one_json_value(_col(response))
     body = F.try_variant_get(outer, "$.body", "variant")
     body_is_text = F.schema_of_variant(body) == F.lit("STRING")
-    inner = F.try_parse_json(F.try_variant_get(outer, "$.body", "string"))
+    inner = one_json_value(F.try_variant_get(outer, "$.body", "string"))
     return F.when(body.isNotNull() & body_is_text, inner).otherwise(outer)
 
 

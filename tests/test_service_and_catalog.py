@@ -94,3 +94,13 @@ def test_nearest_rank_percentiles_equal_brute_force(spark, accuracy):
         for name, p in percents.items():
             want = vals[max(1, math.ceil(p * len(vals) / 100)) - 1]
             assert got[g][name] == want, (g, name)
+
+
+def test_text_after_the_answer_is_malformed(spark):
+    """Made-up answers with something after the JSON value, plain and wrapped in a body."""
+    answers = ['{"prediction": "A"}', '{"prediction": "A"} ', '{"prediction": "A"} trailing',
+               '{"prediction": "A"}, {"x": 1}', '{"body": "{\\"prediction\\": \\"A\\"}"}',
+               '{"body": "{\\"prediction\\": \\"A\\"} x"}', ""]
+    df = spark.createDataFrame([(i, a) for i, a in enumerate(answers)], "call_id bigint, response string")
+    got = {r["call_id"]: r["status"] for r in S.parse_responses(df).collect()}
+    assert got == {0: "ok", 1: "ok", 2: "malformed", 3: "malformed", 4: "ok", 5: "malformed", 6: "malformed"}

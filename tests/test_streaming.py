@@ -64,17 +64,21 @@ def test_hourly_health_counts_retries_once_and_late_records_in_their_hour(spark,
              _call(2, t0 + 2 * m, t0 + 3 * m, '{"error": "x"}', None),
              _call(3, t0 + h, t0 + h + m, ok, 30.0)]
     second = [_call(4, t0 + 5 * m, t0 + 3 * h, ok, 20.0),  # reaches the log three hours late
-              _call(3, t0 + h, t0 + h + m, ok, 30.0)]  # retry of a record already counted
+              _call(3, t0 + h, t0 + h + m, ok, 30.0),  # retry of a record already counted
+              _call(5, t0 + 40 * h, t0 + 40 * h, ok, 5.0)]
+    third = [_call(6, t0 + h, t0 + 2 * h, ok, 50.0),  # 38 hours behind the newest record
+             _call(1, t0, t0 + m, ok, 10.0)]
     landing, table, checkpoint = (str(tmp_path / n) for n in ("landing", "hourly", "ckpt"))
-    for i, rows in enumerate((first, second)):
+    for i, rows in enumerate((first, second, third)):
         spark.createDataFrame(rows, CALLS).coalesce(1).write.parquet(f"{landing}/slice-{i}")
         stream = spark.readStream.schema(CALLS).parquet(f"{landing}/*/*.parquet")
         SH.hourly_health(stream, table, checkpoint).awaitTermination()
     got = {r["hour_start"].replace(tzinfo=None): (r["calls"], r["ok_calls"], r["failed_calls"],
                                                   r["mean_latency_ms"])
-           for r in spark.read.parquet(table).collect()}
+           for r in SH.read_hourly(spark, table).collect()}
     assert got == {dt.datetime(2026, 1, 5, 10): (3, 2, 1, 15.0),
-                   dt.datetime(2026, 1, 5, 11): (1, 1, 0, 30.0)}
+                   dt.datetime(2026, 1, 5, 11): (2, 2, 0, 40.0),
+                   dt.datetime(2026, 1, 7, 2): (1, 1, 0, 5.0)}
 
 
 def test_identify_stream_across_restart_equals_batch(spark, tmp_path):
