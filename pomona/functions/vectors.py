@@ -65,10 +65,10 @@ def cosine_distance(a, b) -> Column:
 
 
 def is_usable(c, dim: int) -> Column:
-    """Non-null, exactly ``dim`` non-null values and a non-zero norm."""
+    """Non-null, exactly ``dim`` finite values and a non-zero norm."""
     v = _col(c)
     return (v.isNotNull() & (F.size(v) == dim) & ~F.exists(v, lambda x: x.isNull())
-            & (F.coalesce(squared_norm(v), F.lit(0.0)) > 0))
+            & F.coalesce(squared_norm(v), F.lit(0.0)).between(5e-324, 1.7976931348623157e308))
 
 
 def stored_dimension(c) -> Column:

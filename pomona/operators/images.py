@@ -89,8 +89,9 @@ def _batch(buf: dict, arrow_schema: pa.Schema) -> pa.RecordBatch:
                                       schema=arrow_schema)
 
 
-def _rows_runner(schema: T.StructType, per_image):
-    """Builds a mapInArrow function from ``per_image(image_id, rgb) -> iterable of row tuples``."""
+def _rows_runner(schema: T.StructType, per_image, carry: tuple[str, ...] = ()):
+    """Builds a mapInArrow function from ``per_image(image_id, rgb) -> iterable of row tuples``;
+    the values of the ``carry`` columns follow each row."""
     names = schema.names
     arrow_schema = pa.schema([(f.name, _arrow_type(f.dataType)) for f in schema.fields])
 
@@ -98,9 +99,9 @@ def _rows_runner(schema: T.StructType, per_image):
         buf = {n: [] for n in names}
         size = 0
         for batch in batches:
-            for image_id, img in iter_images(batch):
+            for image_id, img, *carried in iter_images(batch, carry):
                 for row in per_image(image_id, img):
-                    for n, v in zip(names, row):
+                    for n, v in zip(names, (*row, *(carried[0] if carry else ()))):
                         buf[n].append(v)
                         if isinstance(v, (bytes, np.ndarray)):
                             size += v.nbytes if isinstance(v, np.ndarray) else len(v)
@@ -115,9 +116,12 @@ def _rows_runner(schema: T.StructType, per_image):
     return run
 
 
-def map_images(images: DataFrame, schema: T.StructType, per_image) -> DataFrame:
-    """Apply ``per_image(image_id, rgb) -> rows`` to every valid image of ``images``."""
-    return image_columns(images).mapInArrow(_rows_runner(schema, per_image), schema)
+def map_images(images: DataFrame, schema: T.StructType, per_image,
+               carry: tuple[str, ...] = ()) -> DataFrame:
+    """Apply ``per_image(image_id, rgb) -> rows`` to every valid image of ``images``; string
+    columns named in ``carry`` are passed through."""
+    schema = T.StructType([*schema.fields, *(T.StructField(c, T.StringType()) for c in carry)])
+    return image_columns(images, carry).mapInArrow(_rows_runner(schema, per_image, carry), schema)
 
 
 def _rgb_row(image_id, img):
@@ -193,7 +197,7 @@ def distorted(images: DataFrame, variant: str, seed: int = 0) -> DataFrame:
     return map_images(images, RGB_SCHEMA, per_image)
 
 
-def augmented(images: DataFrame, seed: int = 0) -> DataFrame:
+def augmented(images: DataFrame, seed: int = 0, carry: tuple[str, ...] = ()) -> DataFrame:
     """Nine rows per valid image: the original and eight distortions of it."""
     schema = T.StructType([
         T.StructField("image_id", T.LongType()), T.StructField("variant_no", T.IntegerType()),
@@ -205,7 +209,7 @@ def augmented(images: DataFrame, seed: int = 0) -> DataFrame:
         for no, (name, v) in enumerate(zip(X.VARIANTS, X.variants(img, i, seed))):
             yield (i, no, name, h, w, None if v is None else v.tobytes())
 
-    return map_images(images, schema, per_image)
+    return map_images(images, schema, per_image, carry)
 
 
 def _same_size(orig: np.ndarray, var: np.ndarray) -> np.ndarray:
@@ -238,7 +242,8 @@ METRIC_SCHEMA = T.StructType([
 ])
 
 
-def distortion_metrics(images: DataFrame, names=X.VARIANTS[1:], seed: int = 0) -> DataFrame:
+def distortion_metrics(images: DataFrame, names=X.VARIANTS[1:], seed: int = 0,
+                       carry: tuple[str, ...] = ()) -> DataFrame:
     """Unrounded metrics of each requested variant against its original.
 
     A variant that does not exist (an empty crop) gives a row with null metrics.
@@ -253,7 +258,7 @@ def distortion_metrics(images: DataFrame, names=X.VARIANTS[1:], seed: int = 0) -
             else:
                 yield (i, name, *X.distortion(img, _same_size(img, v)))
 
-    return map_images(images, METRIC_SCHEMA, per_image)
+    return map_images(images, METRIC_SCHEMA, per_image, carry)
 
 
 def with_impact(metrics: DataFrame) -> DataFrame:
@@ -287,7 +292,8 @@ def impact_summary(metrics: DataFrame, by: tuple[str, ...] = ("variant",)) -> Da
         F.avg("mse").alias("mean_mse"), F.avg("color_diff").alias("mean_color_diff"))
 
 
-def background(images: DataFrame, threshold: float = 200.0) -> DataFrame:
+def background(images: DataFrame, threshold: float = 200.0,
+               carry: tuple[str, ...] = ()) -> DataFrame:
     """Corner-pixel mean and whether it is strictly above ``threshold``."""
     schema = T.StructType([
         T.StructField("image_id", T.LongType()), T.StructField("width", T.IntegerType()),
@@ -297,7 +303,7 @@ def background(images: DataFrame, threshold: float = 200.0) -> DataFrame:
         h, w, _ = img.shape
         return [(i, w, h, X.corner_mean(img))]
 
-    return map_images(images, schema, per_image).withColumn(
+    return map_images(images, schema, per_image, carry).withColumn(
         "is_light", F.col("corner_mean") > threshold)
 
 

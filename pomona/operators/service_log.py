@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pomona.functions import paths as P
-from pomona.functions.responses import parsed_fields
+from pomona.functions.responses import one_json_value, parsed_fields
 
 
 def distinct_calls(calls: DataFrame, *cols: str) -> DataFrame:
@@ -24,6 +24,24 @@ def parse_responses(calls: DataFrame, *carry: str) -> DataFrame:
     return parsed.select("call_id", *carry, "_p.*")
 
 
+def requested_pictures(calls: DataFrame) -> DataFrame:
+    """``call_id, problem, content``: the picture file that each call sent as base64 text.
+
+    Without one, ``content`` is null and ``problem`` is missing (no request), malformed (the text
+    is not one JSON object) or no_image (no string ``image``). Text that is not base64 gives
+    neither a problem nor a content.
+    """
+    request = one_json_value(F.col("request"))
+    image = F.try_variant_get(request, "$.image", "variant")
+    is_object = F.coalesce(F.schema_of_variant(request).startswith("OBJECT"), F.lit(False))
+    is_text = F.coalesce(F.schema_of_variant(image) == "STRING", F.lit(False))
+    problem = (F.when(F.col("request").isNull(), "missing").when(~is_object, "malformed")
+               .when(~is_text, "no_image"))
+    content = F.try_to_binary(F.try_variant_get(request, "$.image", "string"), F.lit("base64"))
+    return distinct_calls(calls, "request").select(
+        "call_id", problem.alias("problem"), F.when(problem.isNull(), content).alias("content"))
+
+
 def flatten_neighbours(parsed: DataFrame) -> DataFrame:
     """One row per neighbour of each answered call: rank, label, distance and similarity = 1 -
     distance.

@@ -1,52 +1,60 @@
-"""Operators over uploaded files: format, validity, requests, exports and input checks."""
+"""Operators over uploaded files: format, validity, requests, exports and input checks.
+
+Pictures are decoded by Spark's own image source. It reads files, so every distinct content
+that is complete for its format is first stored in the shared folder under its SHA-256 digest.
+"""
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pomona.functions import codecs as K
 from pomona.functions import pixels as X
-from pomona.operators.layout import spread
+from pomona.operators.images import map_images, valid_images
+from pomona.session import scratch_path
+from pomona.sources.files import scan_images, write_files
 
-INSPECT_TYPE = T.StructType([
-    T.StructField("format", T.StringType()), T.StructField("is_valid", T.BooleanType()),
-    T.StructField("width", T.IntegerType()), T.StructField("height", T.IntegerType()),
-    T.StructField("channels", T.IntegerType()),
-])
+# First and last bytes of the files of each format.
+BORDERS = {
+    "png": (b"\x89PNG\r\n\x1a\n", b"\x00\x00\x00\x00IEND\xaeB`\x82"),
+    "jpeg": (b"\xff\xd8\xff", b"\xff\xd9"),
+}
 
 
-def format_of(content="content"):
-    """Real format by leading bytes, decided in the JVM."""
+def format_of(content: str = "content") -> Column:
+    """'png' or 'jpeg' by the first bytes, 'missing' without content, else 'unknown'."""
     c = F.col(content)
-    return (F.when(c.isNull(), "missing")
-            .when(F.substring(c, 1, 8) == F.lit(bytearray(K.PNG_SIGNATURE)), "png")
-            .when(F.substring(c, 1, 3) == F.lit(bytearray(K.JPEG_SIGNATURE)), "jpeg")
-            .otherwise("unknown"))
+    found = F.when(c.isNull(), "missing")
+    for name, (first, _) in BORDERS.items():
+        found = found.when(F.substring(c, 1, len(first)) == F.lit(first), name)
+    return found.otherwise("unknown")
+
+
+def with_digest(files: DataFrame) -> DataFrame:
+    """Adds ``format`` and ``digest``, the SHA-256 of contents that begin and end as their
+    format does (null for all others: a cut file lacks its end)."""
+    whole = F.lit(False)
+    for name, (_, last) in BORDERS.items():
+        whole |= (F.col("format") == name) & (F.substring("content", -len(last), len(last)) == F.lit(last))
+    return files.withColumn("format", format_of()).withColumn("digest", F.when(whole, F.sha2("content", 256)))
 
 
-@F.pandas_udf(INSPECT_TYPE)
-def _inspect(contents: pd.Series) -> pd.DataFrame:
-    rows = [K.inspect(None if c is None else bytes(c)) for c in contents]
-    return pd.DataFrame(rows, columns=INSPECT_TYPE.names).astype(
-        {"width": "Int32", "height": "Int32", "channels": "Int32"})
+def pictures(files: DataFrame) -> DataFrame:
+    """``digest, image_id, image`` of every distinct ``content`` that decodes."""
+    folder = scratch_path(files.sparkSession, "pictures")
+    contents = with_digest(files).where(F.col("digest").isNotNull()).select("digest", "content")
+    write_files(contents.dropDuplicates(["digest"]), folder, "digest")
+    return valid_images(scan_images(files.sparkSession, folder)).select(
+        F.substring_index("image.origin", "/", -1).alias("digest"), "image_id", "image")
 
 
 def inspected(uploads: DataFrame) -> DataFrame:
-    """Adds format, is_valid, width, height and channels. Only files whose leading bytes
-    name a known format are handed to the Python decoder."""
-    fmt = format_of()
-    known = fmt.isin("png", "jpeg")
-    parsed = F.when(known, _inspect(F.col("content")))
-    return uploads.withColumn("_fmt", fmt).withColumn("_i", parsed).select(
-        "*", F.col("_fmt").alias("format"),
-        F.coalesce(F.col("_i.is_valid"), F.lit(False)).alias("is_valid"),
-        F.col("_i.width").alias("width"), F.col("_i.height").alias("height"),
-        F.col("_i.channels").alias("channels")).drop("_fmt", "_i")
+    """Adds format, is_valid, width, height and channels."""
+    sizes = pictures(uploads).select("digest", "image.width", "image.height",
+                                     F.col("image.nChannels").alias("channels"))
+    return (with_digest(uploads).join(sizes, "digest", "left")
+            .withColumn("is_valid", F.col("width").isNotNull()).drop("digest"))
 
 
 def scoring_requests(uploads: DataFrame) -> DataFrame:
@@ -67,60 +75,19 @@ def latest_per_name(uploads: DataFrame) -> DataFrame:
             .agg(best.alias("w")).select("file_name", "w.upload_id", "w.content"))
 
 
-def input_check(valid_pngs: DataFrame, size: int = 224, threshold: float = 200.0) -> DataFrame:
-    """Size, corner mean, light flag and tensor statistics of decoded uploads, one pass."""
+def input_check(uploads: DataFrame, size: int = 224, threshold: float = 200.0) -> DataFrame:
+    """Size, corner mean, light flag and tensor statistics of every upload that decodes; equal
+    files are measured once."""
     schema = T.StructType([
-        T.StructField("upload_id", T.LongType()), T.StructField("width", T.IntegerType()),
+        T.StructField("image_id", T.LongType()), T.StructField("width", T.IntegerType()),
         T.StructField("height", T.IntegerType()), T.StructField("corner_mean", T.DoubleType()),
         T.StructField("tensor_mean", T.DoubleType()), T.StructField("tensor_std", T.DoubleType())])
-    arrow = pa.schema([("upload_id", pa.int64()), ("width", pa.int32()), ("height", pa.int32()),
-                       ("corner_mean", pa.float64()), ("tensor_mean", pa.float64()),
-                       ("tensor_std", pa.float64())])
-
-    def run(batches):
-        for batch in batches:
-            cols = batch.to_pydict()
-            out = {n: [] for n in arrow.names}
-            for uid, content in zip(cols["upload_id"], cols["content"]):
-                try:
-                    img, _ = K.decode_png(content)
-                except (K.DecodeError, ValueError):
-                    continue
-                mean, std = X.tensor_moments(img, size)
-                for k, v in zip(arrow.names, (uid, img.shape[1], img.shape[0],
-                                              X.corner_mean(img), mean, std)):
-                    out[k].append(v)
-            yield pa.RecordBatch.from_pydict(out, schema=arrow)
-
-    checked = spread(valid_pngs.select("upload_id", "content"), "upload_id").mapInArrow(run, schema)
-    return checked.select("upload_id", "width", "height", "corner_mean",
-                          (F.col("corner_mean") > threshold).alias("is_light"),
-                          F.bround("tensor_mean", 3).alias("tensor_mean"),
-                          F.bround("tensor_std", 3).alias("tensor_std"))
-
-
-def decoded_rgb(valid_pngs: DataFrame) -> DataFrame:
-    """RGB table (``image_id`` = upload_id, height, width, rgb) of decodable PNG uploads."""
-    schema = T.StructType([T.StructField("image_id", T.LongType()),
-                           T.StructField("height", T.IntegerType()),
-                           T.StructField("width", T.IntegerType()),
-                           T.StructField("rgb", T.BinaryType())])
-    arrow = pa.schema([("image_id", pa.int64()), ("height", pa.int32()), ("width", pa.int32()),
-                       ("rgb", pa.binary())])
-
-    def run(batches):
-        for batch in batches:
-            cols = batch.to_pydict()
-            out = {n: [] for n in arrow.names}
-            for uid, content in zip(cols["upload_id"], cols["content"]):
-                try:
-                    img, _ = K.decode_png(content)
-                except (K.DecodeError, ValueError):
-                    continue
-                out["image_id"].append(uid)
-                out["height"].append(img.shape[0])
-                out["width"].append(img.shape[1])
-                out["rgb"].append(np.ascontiguousarray(img).tobytes())
-            yield pa.RecordBatch.from_pydict(out, schema=arrow)
-
-    return spread(valid_pngs.select("upload_id", "content"), "upload_id").mapInArrow(run, schema)
+
+    def per_image(i, img):
+        return [(i, img.shape[1], img.shape[0], X.corner_mean(img), *X.tensor_moments(img, size))]
+
+    measured = map_images(pictures(uploads), schema, per_image, carry=("digest",))
+    return with_digest(uploads).select("upload_id", "digest").join(measured, "digest").select(
+        "upload_id", "width", "height", "corner_mean",
+        (F.col("corner_mean") > threshold).alias("is_light"),
+        F.bround("tensor_mean", 3).alias("tensor_mean"), F.bround("tensor_std", 3).alias("tensor_std"))

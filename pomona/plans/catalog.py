@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from pomona.functions import paths as P
 from pomona.operators import catalog as C
-from pomona.session import table_path
 from pomona.sources.tables import read_table
+from pomona.sources.versions import stored
 
 
 def current_catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -36,9 +36,7 @@ def training_catalog(spark: SparkSession, root: str) -> DataFrame:
 def catalog_current_objects(spark: SparkSession, root: str) -> DataFrame:
     """Current version of every object key (latest time, ties to the larger id) with size,
     time, tag and number of listed versions; written as a table and read back."""
-    out = table_path(spark, "catalog_current")
-    current_catalog(spark, root).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return stored(current_catalog(spark, root), root, "catalog_current")
 
 
 def catalog_path_parts(spark: SparkSession, root: str) -> DataFrame:

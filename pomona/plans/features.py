@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pomona.functions import paths as P
 from pomona.operators import features as FT
 from pomona.plans.catalog import current_catalog
-from pomona.session import cut, table_path
+from pomona.session import cut
 from pomona.sources.tables import read_table
+from pomona.sources.versions import stored
 
 
 def dense_shards(spark: SparkSession, root: str) -> DataFrame:
@@ -59,11 +60,9 @@ def validate_feature_vectors(spark: SparkSession, root: str, dim: int = 100) ->
     """
     checked = FT.check_vectors(read_table(spark, root, "feature_vectors"), dim)
     checked = cut(checked)
-    (checked.where(F.col("status") != "ok")
-     .write.mode("overwrite").parquet(table_path(spark, "feature_quarantine")))
+    stored(checked.where(F.col("status") != "ok"), root, "feature_quarantine")
     clean = FT.dense_features(checked.where(F.col("status") == "ok"))
-    (clean.select("path", "label", "pca_features", "shard")
-     .write.mode("overwrite").parquet(table_path(spark, "feature_clean")))
+    stored(clean.select("path", "label", "pca_features", "shard"), root, "feature_clean")
     return checked.select("path", "shard", "status", "label_missing", "copies")
 
 

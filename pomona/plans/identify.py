@@ -129,6 +129,35 @@ def served_local_agreement(spark: SparkSession, root: str, k: int = 5) -> DataFr
                     (F.col("served_prediction") == F.col("local_prediction")).alias("agrees")))
 
 
+def unlisted_probe_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Probes whose source photo is neither in the listing nor an upload, so requests that point
+    at deleted or unknown photos."""
+    listed = read_table(spark, root, "bucket_objects").select(F.col("path").alias("source"))
+    uploaded = read_table(spark, root, "uploads").select(F.concat(F.lit("uploads/"), "file_name"))
+    probes = read_table(spark, root, "probe_vectors")
+    return probes.join(listed.union(uploaded), "source", "left_anti").select("probe_id", "submitted_at", "source")
+
+
+def probe_source_repeats(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Photos submitted more than once and how their identifications differ, to spot unstable
+    answers.
+
+    One row per source: ``probes``, ``identified`` ones, their distinct ``predictions`` and the
+    smallest and largest confidence.
+    """
+    probes = read_table(spark, root, "probe_vectors").union(read_table(spark, root, "resubmitted_probes"))
+    repeated = (probes.where("source IS NOT NULL").groupBy("source").agg(F.count(F.lit(1)).alias("probes"))
+                .where("probes > 1"))
+    asked = cut(probes.join(repeated, "source", "left_semi").select(
+        F.monotonically_increasing_id().alias("probe_id"), "source", "pca_features"))
+    classified = N.classify(asked, references(spark, root), k, DIM).drop("top5", "error")
+    answers = asked.select("probe_id", "source").join(classified, "probe_id")
+    return answers.groupBy("source").agg(
+        F.count(F.lit(1)).alias("probes"), F.count("prediction").alias("identified"),
+        F.array_sort(F.collect_set("prediction")).alias("predictions"),
+        F.min("confidence").alias("min_confidence"), F.max("confidence").alias("max_confidence"))
+
+
 def category_centroids(spark: SparkSession, root: str) -> DataFrame:
     """A profile of each category in the reduced space, to spot mislabelled or mixed ones.
 
@@ -235,3 +264,9 @@ SELECT d.label, count(*) AS images, avg(distance) AS mean_distance, max(distance
        first(path ORDER BY distance DESC, path DESC) AS farthest_path, any_value(c.centroid) AS centroid
 FROM d JOIN cent c USING (label) GROUP BY d.label
 """
+
+UNLISTED_PROBE_SOURCES_SQL = """
+SELECT probe_id, submitted_at, source FROM probe_vectors p
+WHERE NOT EXISTS (SELECT 1 FROM bucket_objects o WHERE o.path = p.source)
+  AND NOT EXISTS (SELECT 1 FROM uploads u WHERE 'uploads/' || u.file_name = p.source)
+"""

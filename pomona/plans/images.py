@@ -8,14 +8,19 @@ from pyspark.sql import functions as F
 from pomona.functions import paths as P
 from pomona.operators import images as I
 from pomona.plans.catalog import gallery_sample
-from pomona.session import table_path
 from pomona.sources.tables import read_table
+from pomona.sources.versions import stored
 
 
 def _blobs(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "image_blobs")
 
 
+def _labelled(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded images that lie in a category folder, with that category as ``label``."""
+    return _blobs(spark, root).withColumn("label", P.label_in_uri("image.origin")).where("label IS NOT NULL")
+
+
 def image_to_rgb(spark: SparkSession, root: str) -> DataFrame:
     """Every valid decoded image as row-major interleaved RGB bytes (grey repeated, alpha
     dropped).
@@ -26,9 +31,7 @@ def image_to_rgb(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_invalid_images(spark: SparkSession, root: str) -> DataFrame:
     """Images that failed to decode or whose pixel buffer does not match their shape, with
     the first reason; written to a quarantine table and read back."""
-    out = table_path(spark, "image_quarantine")
-    I.invalid_images(_blobs(spark, root)).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return stored(I.invalid_images(_blobs(spark, root)), root, "image_quarantine")
 
 
 def resize_224(spark: SparkSession, root: str) -> DataFrame:
@@ -119,10 +122,7 @@ def robustness_by_category(spark: SparkSession, root: str, seed: int = 0) -> Dat
     images outside a category folder are left out. Shows which fruits a distortion changes
     most, next to the collection-wide robustness report.
     """
-    blobs = _blobs(spark, root)
-    labels = blobs.select("image_id", P.label_in_uri("image.origin").alias("label")).where(
-        F.col("label").isNotNull())
-    metrics = I.distortion_metrics(blobs, seed=seed).join(labels, "image_id")
+    metrics = I.distortion_metrics(_labelled(spark, root), seed=seed, carry=("label",))
     return I.impact_summary(metrics, by=("label", "variant"))
 
 
@@ -140,13 +140,7 @@ def tensor_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def dataset_background_audit(spark: SparkSession, root: str) -> DataFrame:
     """Light-background share per category, the category read from each image's origin."""
-    blobs = _blobs(spark, root)
-    labelled = (I.valid_images(blobs)
-                .select("image_id", P.label_in_uri("image.origin").alias("label"), "image")
-                .where(F.col("label").isNotNull()))
-    checked = I.background(labelled.select("image_id", "image")).select("image_id", "is_light")
-    joined = labelled.select("image_id", "label").join(checked, "image_id")
-    return (joined.groupBy("label")
+    return (I.background(_labelled(spark, root), carry=("label",)).groupBy("label")
             .agg(F.count(F.lit(1)).alias("images"), F.count_if("is_light").alias("light_images"))
             .withColumn("light_share", F.col("light_images") / F.col("images")))
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,19 +9,25 @@ from pomona.functions import paths as P
 from pomona.operators import features as FT
 from pomona.operators import reduction as R
 from pomona.plans.features import dense_shards
-from pomona.session import cut, table_path
+from pomona.session import cut
 from pomona.sources.sinks import merge_by_key
 from pomona.sources.tables import read_table
+from pomona.sources.versions import current_version, new_version, publish, stored
 
 FEATURE_DIM = 1280
 STORED_DIM = 100
 
 
-def components_location(spark: SparkSession, root: str) -> str:
-    """Where the components fitted on the store at ``root`` are kept: one folder per store
-    under the tables folder, so jobs over different stores never read each other's."""
-    digest = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return table_path(spark, f"pca_components/{digest}")
+def save_components(spark: SparkSession, root: str, comps: R.Components) -> None:
+    """Keep the components fitted on the backbone features of the store at ``root``."""
+    version = new_version(spark, root, "pca_components")
+    comps.save(spark, version)
+    publish(spark, version)
+
+
+def stored_components(spark: SparkSession, root: str) -> R.Components:
+    """The components that the store's last fit has kept."""
+    return R.Components.load(spark, current_version(spark, root, "pca_components"))
 
 
 def valid_backbone(spark: SparkSession, root: str) -> DataFrame:
@@ -47,7 +51,7 @@ def fit_pca_model(spark: SparkSession, root: str, k: int = STORED_DIM) -> DataFr
     """Share of variance of each principal component of the valid backbone features, with
     running totals; the components are stored for later projection without refit."""
     comps = fitted_components(spark, root, k)
-    comps.save(spark, components_location(spark, root))
+    save_components(spark, root, comps)
     return R.variance_table(comps, spark)
 
 
@@ -57,15 +61,13 @@ def _with_labels(rows: DataFrame) -> DataFrame:
 
 def build_feature_table(spark: SparkSession, root: str, k: int = STORED_DIM) -> DataFrame:
     """Every valid backbone row reduced to 100 components: path, label (from the path where
-    missing) and pca_features; overwrites the feature table and stores the components."""
+    missing) and pca_features; writes the feature table and stores the components."""
     rows = valid_backbone(spark, root)
     comps = R.fit(rows.select("features"), "features", k)
-    comps.save(spark, components_location(spark, root))
+    save_components(spark, root, comps)
     table = R.project(_with_labels(rows), "features", comps, "pca_features").select(
         "path", "label", "pca_features")
-    out = table_path(spark, "feature_table")
-    table.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return stored(table, root, "feature_table")
 
 
 def project_unlabelled_features(spark: SparkSession, root: str, k: int = STORED_DIM) -> DataFrame:
@@ -90,16 +92,17 @@ def merge_new_features(spark: SparkSession, root: str) -> DataFrame:
     """The stored feature table after appending newly reduced images whose path it lacks;
     rows already there never change.
 
-    The stored table starts as the distinct rows of the feature shards; the merge appends
-    only rows whose path it lacks, so repeating it (or rerunning after a stop) adds nothing.
+    The first merge creates the stored table from the distinct rows of the feature shards.
+    Every merge appends only rows whose path it lacks, so repeating it (or rerunning after a
+    stop) adds nothing and leaves its files as they are.
     """
-    stored = table_path(spark, "feature_store")
-    (dense_shards(spark, root).select("path", "label", "pca_features").distinct()
-     .write.mode("overwrite").parquet(stored))
-    new_rows = build_feature_table(spark, root)
-    merge_by_key(spark, new_rows, stored, "path")
-    merge_by_key(spark, new_rows, stored, "path")
-    return spark.read.parquet(stored)
+    table = current_version(spark, root, "feature_store")
+    if table is None:
+        rows = dense_shards(spark, root).select("path", "label", "pca_features").distinct()
+        stored(rows, root, "feature_store")
+        table = current_version(spark, root, "feature_store")
+    merge_by_key(spark, build_feature_table(spark, root), table, "path")
+    return spark.read.parquet(table)
 
 
 def _fitted_view_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pomona.operators import uploads as U
-from pomona.session import cut, table_path
-from pomona.sources.files import writable_name, write_files
+from pomona.session import cut
+from pomona.sources.files import name_problem, write_files
 from pomona.sources.tables import read_table
+from pomona.sources.versions import new_version, stored
 
 
 def _uploads(spark, root):
@@ -28,29 +29,31 @@ def build_scoring_requests(spark: SparkSession, root: str) -> DataFrame:
     return U.scoring_requests(_uploads(spark, root))
 
 
-def export_files(spark: SparkSession, uploads: DataFrame, folder: str) -> DataFrame:
-    """Writes the latest upload of each file name under ``folder``; returns what was written.
+def export_files(uploads: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Writes the latest upload of each file name below ``folder``, bytes unchanged.
 
-    Names that cannot be a file (see :func:`writable_name`) are left out of both.
+    Returns what was written and, with the ``reason``, the uploads whose name no file can have.
     """
-    winners = cut(U.latest_per_name(uploads.where(writable_name())))
-    write_files(winners, folder)
-    return winners.select("file_name", "upload_id", F.length("content").cast("bigint").alias("bytes"))
+    latest = cut(U.latest_per_name(uploads).withColumn("reason", name_problem(folder)))
+    written, rejected = latest.where("reason IS NULL"), latest.where("reason IS NOT NULL")
+    write_files(written, folder)
+    return written.select("file_name", "upload_id", F.length("content").cast("bigint").alias("bytes")), rejected
 
 
 def export_uploads(spark: SparkSession, root: str) -> DataFrame:
     """Writes the latest upload of each file name under the tables folder and reports what was
-    written.
+    written; uploads whose name no file can have go to a table of rejects.
     """
-    return export_files(spark, _uploads(spark, root), table_path(spark, "exports") + "/uploads")
+    written, rejected = export_files(_uploads(spark, root), new_version(spark, root, "exports") + "/uploads")
+    stored(rejected, root, "export_rejects")
+    return written
 
 
 def upload_input_check(spark: SparkSession, root: str) -> DataFrame:
-    """Size, corner mean, light background and input-tensor statistics of each decodable PNG
-    upload.
+    """Size, corner mean, light background and input-tensor statistics of each upload that
+    decodes.
     """
-    valid = U.inspected(_uploads(spark, root)).where(F.col("is_valid") & (F.col("format") == "png"))
-    return U.input_check(valid)
+    return U.input_check(_uploads(spark, root))
 
 
 def upload_name_conflicts(spark: SparkSession, root: str) -> DataFrame:

@@ -48,8 +48,8 @@ def _checkpoint_setting(spark: SparkSession) -> str | None:
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """Where lineage cuts go: ``spark.checkpoint.dir`` when the session names one, else a
-    ``_checkpoints`` folder under the SQL warehouse location (shared storage on a cluster,
-    never a machine-local temporary folder)."""
+    ``_checkpoints`` folder under the SQL warehouse location. On a cluster either must be
+    storage that every machine shares; Spark's default warehouse is not."""
     path = _checkpoint_setting(spark)
     if path:
         return path.rstrip("/")
@@ -92,11 +92,6 @@ def tables_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def table_path(spark: SparkSession, name: str) -> str:
-    """Location of a named output table under :func:`tables_dir`."""
-    return f"{tables_dir(spark)}/{name}"
-
-
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, run-unique folder under the shared checkpoint folder."""
     return f"{shared_dir(spark)}/pomona-{name}-{uuid.uuid4().hex}"

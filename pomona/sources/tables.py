@@ -73,6 +73,7 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("content", T.BinaryType()),
     ]),
 }
+SCHEMAS["resubmitted_probes"] = SCHEMAS["probe_vectors"]
 
 
 def table_location(root: str, name: str) -> str:

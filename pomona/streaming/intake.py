@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pomona.operators import uploads as U
 from pomona.session import cut
-from pomona.sources.files import writable_name, write_files
+from pomona.sources.files import name_problem, write_files
 from pomona.streaming.sinks import latest_by_key, write_batch
 
 
@@ -16,26 +16,23 @@ def intake(uploads: DataFrame, files_dir: str, status_table: str, quarantine_tab
            checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Start the intake. Per batch: decide each upload's status, write accepted files
     (latest upload per file name), record quarantined rows and every status. A file that
-    does not decode is quarantined with its sniffed format as reason; one whose name
-    cannot be a file, with ``bad_name``.
+    does not decode is quarantined with its sniffed format as reason. An accepted one whose
+    name no file can have is kept in the quarantine table too, with that as its reason.
 
     Uploads arrive in upload-time order, so a later batch overwriting a file of the same
     name keeps the latest upload, as a one-off export would.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
-        checked = cut(U.inspected(batch)
-                      .withColumn("_ok", F.col("is_valid") & writable_name())
-                      .withColumn("_reason", F.when(~F.col("is_valid"), F.col("format"))
-                                  .when(~writable_name(), F.lit("bad_name"))))
-        status = checked.select(
-            "upload_id", "file_name",
-            F.when(F.col("_ok"), "accepted").otherwise("quarantined").alias("status"),
-            F.col("_reason").alias("reason"))
-        write_files(U.latest_per_name(checked.where("_ok")), files_dir)
-        write_batch(checked.where(~F.col("_ok")).select(
-            "upload_id", "file_name", "content_type", "uploaded_at", "content",
-            F.col("_reason").alias("reason")), quarantine_table, batch_id)
-        write_batch(status, status_table, batch_id)
+        checked = cut(U.inspected(batch))
+        reason = F.when(~F.col("is_valid"), F.col("format"))
+        write_files(U.latest_per_name(checked.where("is_valid")), files_dir)
+        aside = checked.withColumn("reason", F.coalesce(reason, name_problem(files_dir)))
+        write_batch(aside.where("reason IS NOT NULL").select(
+            "upload_id", "file_name", "content_type", "uploaded_at", "content", "reason"),
+            quarantine_table, batch_id)
+        write_batch(checked.select(
+            "upload_id", "file_name", F.when(F.col("is_valid"), "accepted").otherwise("quarantined").alias("status"),
+            reason.alias("reason")), status_table, batch_id)
 
     writer = uploads.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

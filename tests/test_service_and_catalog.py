@@ -104,3 +104,14 @@ def test_text_after_the_answer_is_malformed(spark):
     df = spark.createDataFrame([(i, a) for i, a in enumerate(answers)], "call_id bigint, response string")
     got = {r["call_id"]: r["status"] for r in S.parse_responses(df).collect()}
     assert got == {0: "ok", 1: "ok", 2: "malformed", 3: "malformed", 4: "ok", 5: "malformed", 6: "malformed"}
+
+
+def test_requested_pictures(spark):
+    from pomona.operators.service_log import requested_pictures
+
+    # made-up requests, one for each way to carry no picture
+    cases = ['{"image": "YWJj"}', None, "{", '{"image": "YWJj"} x', '["YWJj"]', '{"image": 7}', "{}", '{"image": "%%"}']
+    calls = spark.createDataFrame(list(enumerate(cases)), "call_id int, request string")
+    got = {r["call_id"]: (r["problem"], r["content"] and bytes(r["content"])) for r in requested_pictures(calls).collect()}
+    assert got == {0: (None, b"abc"), 1: ("missing", None), 2: ("malformed", None), 3: ("malformed", None),
+                   4: ("malformed", None), 5: ("no_image", None), 6: ("no_image", None), 7: (None, None)}

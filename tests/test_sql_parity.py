@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, data_root, duck
-from pomona.plans import catalog, features, identify, images, service, uploads
+from pomona.plans import batch, catalog, features, identify, images, service, uploads
 
 CASES = [
     (catalog.catalog_current_objects, catalog.CATALOG_CURRENT_OBJECTS_SQL),
@@ -33,6 +33,8 @@ CASES = [
     (identify.knn_classify, identify.KNN_CLASSIFY_SQL),
     (identify.nearest_rule_classify, identify.NEAREST_RULE_CLASSIFY_SQL),
     (identify.probe_distance_daily, identify.PROBE_DISTANCE_DAILY_SQL),
+    (identify.unlisted_probe_sources, identify.UNLISTED_PROBE_SOURCES_SQL),
+    (batch.plan_next_batch, batch.PLAN_NEXT_BATCH_SQL),
     (identify.category_centroids, identify.CATEGORY_CENTROIDS_SQL),
     (service.parse_inference_responses, service.PARSE_INFERENCE_RESPONSES_SQL),
     (service.flatten_served_neighbours, service.FLATTEN_SERVED_NEIGHBOURS_SQL),

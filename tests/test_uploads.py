@@ -10,9 +10,9 @@ import zlib
 import numpy as np
 import pytest
 
-from pomona.functions import codecs as K
 from pomona.operators import uploads as U
-from pomona.sources.files import local_path, write_files
+from pomona.plans.uploads import export_files
+from pomona.sources.files import local_path
 
 
 def png(img: np.ndarray, colour_type: int) -> bytes:
@@ -25,7 +25,7 @@ def png(img: np.ndarray, colour_type: int) -> bytes:
                 + struct.pack(">I", zlib.crc32(kind + data) & 0xFFFFFFFF))
 
     header = struct.pack(">IIBBBBB", w, h, 8, colour_type, 0, 0, 0)
-    return (K.PNG_SIGNATURE + chunk(b"IHDR", header) + chunk(b"IDAT", zlib.compress(raw))
+    return (b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", header) + chunk(b"IDAT", zlib.compress(raw))
             + chunk(b"IEND", b""))
 
 
@@ -38,21 +38,34 @@ def pictures():
     return rgb, grey, rgba
 
 
-def test_png_round_trips(pictures):
-    rgb, grey, rgba = pictures
-    px, ch = K.decode_png(png(rgb, 2))
-    assert ch == 3 and (px == rgb).all()
-    px, ch = K.decode_png(png(grey, 0))
-    assert ch == 1 and (px == np.repeat(grey[:, :, None], 3, axis=2)).all()
-    px, ch = K.decode_png(png(rgba, 6))
-    assert ch == 4 and (px == rgba[:, :, :3]).all()
+def jpeg(spark, content: bytes, folder) -> bytes:
+    """The picture of a PNG file as a JPEG file, written by Java's own encoder."""
+    imageio, file = spark._jvm.javax.imageio.ImageIO, spark._jvm.java.io.File
+    (folder / "a.png").write_bytes(content)
+    imageio.write(imageio.read(file(str(folder / "a.png"))), "jpg", file(str(folder / "a.jpg")))
+    return (folder / "a.jpg").read_bytes()
 
 
-def test_broken_files_are_rejected(pictures):
+def test_pictures_decode_unchanged(spark, pictures):
+    files = spark.createDataFrame([(bytearray(png(pic, kind)),) for pic, kind in zip(pictures, (2, 0, 6))], "content binary")
+    got = {r["image"]["nChannels"]: r["image"] for r in U.pictures(files.union(files)).collect()}
+    assert sorted(got) == [1, 3, 4]
+    for pic in pictures:
+        channels = pic.shape[2] if pic.ndim == 3 else 1
+        data = np.frombuffer(bytes(got[channels]["data"]), np.uint8).reshape(*pic.shape[:2], channels)
+        assert (data[:, :, :3][:, :, ::-1] == pic.reshape(*pic.shape[:2], channels)[:, :, :3]).all()
+
+
+def test_jpeg_and_broken_files(spark, pictures, tmp_path):
     good = png(pictures[0], 2)
-    for bad in (good[:40], good[:-5], b"GIF89a....", b""):
-        assert K.inspect(bad)[1] is False
-    assert K.inspect(None) == ("missing", False, None, None, None)
+    photo = jpeg(spark, good, tmp_path)
+    # made-up damage: files cut at various places
+    files = [good, photo, good[:-5], good[:40], photo[:-2], photo[:len(photo) // 2]]
+    df = spark.createDataFrame([(i, bytearray(c)) for i, c in enumerate(files)], "upload_id bigint, content binary")
+    got = {r["upload_id"]: (r["format"], r["is_valid"], r["width"]) for r in U.inspected(df).collect()}
+    assert got == {0: ("png", True, 7), 1: ("jpeg", True, 7), 2: ("png", False, None), 3: ("png", False, None),
+                   4: ("jpeg", False, None), 5: ("jpeg", False, None)}
+    assert sorted(r["upload_id"] for r in U.input_check(df).collect()) == [0, 1]
 
 
 def _uploads(spark, pictures):
@@ -95,23 +108,23 @@ def test_export_writes_latest_upload_per_name(spark, pictures, tmp_path):
     rows = [(1, "a.png", bytearray(b"first"), "2026-01-05 10:00:00"),
             (2, "a.png", bytearray(b"second"), "2026-01-05 11:00:00"),
             (3, "b c.png", bytearray(b"other"), "2026-01-05 09:00:00"),
-            # made-up names no single file can carry
+            (6, "sub/d.png", bytearray(b"nested"), "2026-01-05 09:00:00"),
+            # made-up names that no file can have
             (4, "x" * 300 + ".png", bytearray(b"long"), "2026-01-05 09:00:00"),
             (5, "../up.png", bytearray(b"escape"), "2026-01-05 09:00:00")]
     df = spark.createDataFrame(rows, "upload_id bigint, file_name string, content binary, "
                                      "uploaded_at string").selectExpr(
         "upload_id", "file_name", "content", "CAST(uploaded_at AS timestamp) AS uploaded_at")
-    winners = U.latest_per_name(df)
     folder = str(tmp_path / "out")
-    write_files(winners, folder)
+    written, rejected = export_files(df, folder)
+    assert sorted((r["file_name"], r["upload_id"]) for r in written.collect()) == [
+        ("a.png", 2), ("b c.png", 3), ("sub/d.png", 6)]
+    assert sorted((r["upload_id"], r["reason"]) for r in rejected.collect()) == [(4, "too_long"), (5, "bad_path")]
     base = local_path(folder)
-    assert sorted(os.listdir(base)) == ["a.png", "b c.png"]
-    with open(os.path.join(base, "a.png"), "rb") as fh:
-        assert fh.read() == b"second"
-    from pomona.plans.uploads import export_files
-    reported = export_files(spark, df, str(tmp_path / "again")).collect()
-    assert sorted((r["file_name"], r["upload_id"]) for r in reported) == [("a.png", 2), ("b c.png", 3)]
-    assert sorted(os.listdir(local_path(str(tmp_path / "again")))) == ["a.png", "b c.png"]
+    assert sorted(os.listdir(base)) == ["a.png", "b c.png", "sub"]
+    for name, content in (("a.png", b"second"), ("sub/d.png", b"nested")):
+        with open(os.path.join(base, name), "rb") as fh:
+            assert fh.read() == content
 
 
 def test_input_check_of_decoded_uploads(spark, pictures):
