@@ -44,6 +44,7 @@ def _keys_cubic(x: np.ndarray, a: float = -0.5) -> np.ndarray:
 
 
 _WEIGHTS: dict = {}
+_WEIGHTS_BYTES = 64 << 20  # kept per worker
 
 
 def resample_weights(n_in: int, n_out: int) -> np.ndarray:
@@ -64,7 +65,7 @@ def resample_weights(n_in: int, n_out: int) -> np.ndarray:
         k = _keys_cubic((j - centre + 0.5) / fscale)
         total = k.sum()
         w[i, lo:hi] = k / total if total != 0 else 0.0
-    if len(_WEIGHTS) < 512:
+    if w.nbytes + sum(kept.nbytes for kept in _WEIGHTS.values()) <= _WEIGHTS_BYTES:
         _WEIGHTS[key] = w
     return w
 
@@ -121,30 +122,23 @@ def mirror(img: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(img[:, ::-1])
 
 
-_GAUSS: dict = {}
-
-
-def _gauss_matrix(n: int, sigma: float) -> np.ndarray:
-    if (n, sigma) in _GAUSS:
-        return _GAUSS[(n, sigma)]
-    radius = int(math.ceil(4 * sigma))
-    k = np.arange(-radius, radius + 1)
-    g = np.exp(-(k * k) / (2.0 * sigma * sigma))
-    g /= g.sum()
-    m = np.zeros((n, n))
-    rows = np.arange(n)[:, None]
-    cols = np.clip(rows + k[None, :], 0, n - 1)
-    np.add.at(m, (np.broadcast_to(rows, cols.shape), cols), np.broadcast_to(g, cols.shape))
-    if len(_GAUSS) < 512:
-        _GAUSS[(n, sigma)] = m
-    return m
+def _blur_rows(x: np.ndarray, kernel: np.ndarray) -> np.ndarray:
+    """Convolution along the first axis with an odd symmetric kernel, edges extended."""
+    radius, n = len(kernel) // 2, len(x)
+    padded = np.pad(x, ((radius, radius), (0, 0), (0, 0)), mode="edge")
+    out = kernel[radius] * x
+    for k in range(1, radius + 1):
+        out += kernel[radius + k] * (padded[radius - k:radius - k + n] + padded[radius + k:radius + k + n])
+    return out
 
 
 def gaussian_blur(img: np.ndarray, sigma: float = 5.0) -> np.ndarray:
     """Separable Gaussian of standard deviation ``sigma``, edges extended."""
-    h, w, _ = img.shape
-    x = np.matmul(_gauss_matrix(w, sigma), img.astype(np.float64))
-    return _to_u8(np.tensordot(_gauss_matrix(h, sigma), x, axes=(1, 0)))
+    radius = int(math.ceil(4 * sigma))
+    kernel = np.exp(-np.arange(-radius, radius + 1) ** 2 / (2.0 * sigma * sigma))
+    kernel /= kernel.sum()
+    across = _blur_rows(img.astype(np.float64).transpose(1, 0, 2), kernel)
+    return _to_u8(_blur_rows(across.transpose(1, 0, 2), kernel))
 
 
 def darken(img: np.ndarray) -> np.ndarray:

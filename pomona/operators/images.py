@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pomona.functions import pixels as X
-from pomona.operators.layout import spread
 
 _BATCH_BYTES = 32 << 20
 
@@ -36,12 +35,10 @@ def _is_blob_table(df: DataFrame) -> bool:
 def image_columns(df: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """The pixel columns (and ``carry`` columns) of a decoded-image or RGB table."""
     if _is_blob_table(df):
-        cols = valid_images(df).select("image_id", "image.height", "image.width",
+        return valid_images(df).select("image_id", "image.height", "image.width",
                                        "image.nChannels", "image.mode", "image.data", *carry)
-    else:
-        cols = df.select("image_id", "height", "width", F.lit(3).alias("nChannels"),
-                         F.lit(16).alias("mode"), "rgb", F.lit(True).alias("_rgb"), *carry)
-    return spread(cols, "image_id")
+    return df.select("image_id", "height", "width", F.lit(3).alias("nChannels"),
+                     F.lit(16).alias("mode"), "rgb", F.lit(True).alias("_rgb"), *carry)
 
 
 def iter_images(batch: pa.RecordBatch, carry: tuple[str, ...] = ()):

@@ -1,56 +1,21 @@
 """Exact cosine k-nearest-neighbour search and the voting classifier on top of it.
 
-Distances are ``1 - a.b / (|a| |b|)``. Ties go to the smaller reference path (UTF-8
-byte order). The search never materialises probe x reference pairs as rows: tasks
-multiply blocks of unit vectors with NumPy and keep a running top-k per probe, so each
-task emits at most k rows per probe and only those are shuffled for the final merge.
-
-Two physical strategies, chosen from a counted size:
-
-* **broadcast probes** when the probe matrix is proven small (``max_broadcast_bytes``):
-  references are scanned in place, no shuffle of the large side;
-* **blocked cogroup** otherwise: probes and references are hashed into blocks sized to
-  fit a task, each (probe block, reference block) pair meets in one ``applyInPandas``
-  group, and partial top-k lists are merged per probe.
+Few probes are broadcast and every reference is scored where it is read, without a shuffle of
+the references. More probes are searched by cells of similar references, most of which a bound
+on each probe's k-th distance rules out (:mod:`pomona.operators.cells`). The number of probes is
+counted first; both ways give the same rows.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pomona.functions import vectors as V
-
-# Distances are compared after rounding to this many decimals, so that equal vectors
-# tie exactly whatever summation order the matrix product used; ties then go to path.
-TIE_DECIMALS = 12
-
-# Probes and references scored together in one matrix product: at most 1,024 x 8,192
-# distances (64 MB) exist at a time, whatever the number of probes a task holds.
-PROBE_CHUNK = 1024
-REF_CHUNK = 8192
-
-_PARTIAL_SCHEMA = T.StructType([
-    T.StructField("probe_id", T.LongType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("label", T.StringType()),
-    T.StructField("distance", T.DoubleType()),
-    T.StructField("_key", T.DoubleType()),
-])
-
-
-def empty_partial() -> pd.DataFrame:
-    """A typed, empty block result (a group where one side has no rows)."""
-    return pd.DataFrame({"probe_id": pd.Series([], dtype="int64"),
-                         "path": pd.Series([], dtype=object), "label": pd.Series([], dtype=object),
-                         "distance": pd.Series([], dtype="float64"),
-                         "_key": pd.Series([], dtype="float64")})
+from pomona.operators.cells import exact_knn
+from pomona.operators.topk import PARTIAL_SCHEMA, ChunkedTopK, merge, score_block, unit_rows
 
 
 def reference_set(dense: DataFrame, dim: int = 100, col: str = "pca_features") -> DataFrame:
@@ -59,11 +24,6 @@ def reference_set(dense: DataFrame, dim: int = 100, col: str = "pca_features") -
             .select("path", "label", F.col(col).alias("vec")).distinct())
 
 
-def _unit_rows(mat: np.ndarray) -> np.ndarray:
-    norms = np.sqrt(np.einsum("ij,ij->i", mat, mat))
-    return mat / norms[:, None]
-
-
 def _matrix(arr: pa.Array, dim: int) -> np.ndarray:
     if len(arr) == 0:
         return np.zeros((0, dim))
@@ -71,98 +31,12 @@ def _matrix(arr: pa.Array, dim: int) -> np.ndarray:
     return flat.reshape(-1, dim)
 
 
-class TopK:
-    """Running k smallest (distance, path) entries for a fixed set of probes."""
-
-    def __init__(self, n_probes: int, k: int):
-        self.k = k
-        self.key = np.full((n_probes, k), np.inf)
-        self.dist = np.full((n_probes, k), np.inf)
-        self.path = np.full((n_probes, k), None, dtype=object)
-        self.label = np.full((n_probes, k), None, dtype=object)
-
-    def offer(self, dist: np.ndarray, paths: np.ndarray, labels: np.ndarray) -> None:
-        """Merge a (probes x refs) distance block; +inf marks excluded pairs."""
-        k = self.k
-        if dist.shape[1] == 0:
-            return
-        key = np.round(dist, TIE_DECIMALS)
-        if dist.shape[1] > k:
-            kth = np.partition(key, k - 1, axis=1)[:, k - 1:k]
-        else:
-            kth = key.max(axis=1, keepdims=True)
-        bound = np.minimum(kth, self.key[:, -1:])
-        rows, cols = np.nonzero((key <= bound) & np.isfinite(key))
-        if rows.size == 0:
-            return
-        old_rows = np.repeat(np.arange(self.key.shape[0]), k)
-        keep = np.isfinite(self.key.ravel())
-        all_rows = np.concatenate([old_rows[keep], rows])
-        all_key = np.concatenate([self.key.ravel()[keep], key[rows, cols]])
-        all_dist = np.concatenate([self.dist.ravel()[keep], dist[rows, cols]])
-        all_path = np.concatenate([self.path.ravel()[keep], paths[cols]])
-        all_label = np.concatenate([self.label.ravel()[keep], labels[cols]])
-        _, path_rank = np.unique(all_path.astype(str), return_inverse=True)
-        order = np.lexsort((path_rank, all_key, all_rows))
-        all_rows = all_rows[order]
-        starts = np.searchsorted(all_rows, np.arange(self.key.shape[0]))
-        slot = np.arange(all_rows.size) - starts[all_rows]
-        sel = slot < k
-        r, s = all_rows[sel], slot[sel]
-        self.key.fill(np.inf)
-        self.dist.fill(np.inf)
-        self.path.fill(None)
-        self.label.fill(None)
-        self.key[r, s] = all_key[order][sel]
-        self.dist[r, s] = all_dist[order][sel]
-        self.path[r, s] = all_path[order][sel]
-        self.label[r, s] = all_label[order][sel]
-
-    def rows(self, probe_ids: np.ndarray) -> pd.DataFrame:
-        r, s = np.nonzero(np.isfinite(self.key))
-        return pd.DataFrame({
-            "probe_id": probe_ids[r].astype(np.int64),
-            "path": self.path[r, s], "label": self.label[r, s],
-            "distance": self.dist[r, s], "_key": self.key[r, s],
-        })
-
-
-class ChunkedTopK:
-    """Running top-k of many probes, kept in chunks of ``chunk`` probes so that every
-    distance block scored at once holds at most chunk x reference-chunk entries."""
-
-    def __init__(self, n_probes: int, k: int, chunk: int = PROBE_CHUNK):
-        self.parts = [(slice(s, min(s + chunk, n_probes)), TopK(min(chunk, n_probes - s), k))
-                      for s in range(0, n_probes, chunk)]
-
-    def rows(self, probe_ids: np.ndarray) -> pd.DataFrame:
-        frames = [part.rows(probe_ids[sl]) for sl, part in self.parts]
-        return pd.concat(frames, ignore_index=True) if frames else empty_partial()
-
-
-def _score_block(tk: ChunkedTopK, probe_mat, probe_excl, ref_mat, ref_paths, ref_labels,
-                 chunk: int = REF_CHUNK):
-    for start in range(0, ref_mat.shape[0], chunk):
-        rs = slice(start, start + chunk)
-        for ps, part in tk.parts:
-            dist = 1.0 - probe_mat[ps] @ ref_mat[rs].T
-            if probe_excl is not None:
-                dist[probe_excl[ps][:, None] == ref_paths[rs][None, :]] = np.inf
-            part.offer(dist, ref_paths[rs], ref_labels[rs])
-
-
-def _merge(partials: DataFrame, k: int) -> DataFrame:
-    w = Window.partitionBy("probe_id").orderBy("_key", "path")
-    return (partials.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select("probe_id", F.col("rank").cast("int"), "path", "label", "distance"))
-
-
 def _broadcast_search(probes: DataFrame, refs: DataFrame, k: int, dim: int,
                       exclude: str | None) -> DataFrame:
     cols = ["probe_id", "vec"] + ([exclude] if exclude else [])
     local = probes.select(*cols).toPandas()
     ids = local["probe_id"].to_numpy(np.int64)
-    mat = _unit_rows(np.stack(local["vec"].to_numpy()).astype(np.float64)) if len(local) else \
+    mat = unit_rows(np.stack(local["vec"].to_numpy()).astype(np.float64)) if len(local) else \
         np.zeros((0, dim))
     excl = local[exclude].to_numpy(object).astype(str) if exclude else None
     bc = refs.sparkSession.sparkContext.broadcast((ids, mat, excl))
@@ -173,66 +47,37 @@ def _broadcast_search(probes: DataFrame, refs: DataFrame, k: int, dim: int,
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            ref_mat = _unit_rows(_matrix(batch.column("vec"), dim))
+            ref_mat = unit_rows(_matrix(batch.column("vec"), dim))
             paths = np.asarray(batch.column("path").to_pylist(), dtype=object)
             labels = np.asarray(batch.column("label").to_pylist(), dtype=object)
-            _score_block(tk, p_mat, p_excl, ref_mat, paths.astype(str), labels)
+            score_block(tk, p_mat, p_excl, ref_mat, paths.astype(str), labels)
         out = tk.rows(p_ids)
         if len(out):
             yield pa.RecordBatch.from_pandas(out, schema=pa.schema([
                 ("probe_id", pa.int64()), ("path", pa.string()), ("label", pa.string()),
                 ("distance", pa.float64()), ("_key", pa.float64())]), preserve_index=False)
 
-    return refs.select("path", "label", "vec").mapInArrow(score, _PARTIAL_SCHEMA)
-
-
-def _blocked_search(probes: DataFrame, refs: DataFrame, k: int, dim: int, exclude: str | None,
-                    n_probes: int, n_refs: int, probe_block: int, ref_block: int) -> DataFrame:
-    nb_p = max(1, math.ceil(n_probes / probe_block))
-    nb_r = max(1, math.ceil(n_refs / ref_block))
-    pcols = ["probe_id", F.col("vec").alias("pvec")] + ([F.col(exclude).alias("pexcl")] if exclude else [])
-    p = (probes.select(*pcols)
-         .withColumn("pb", F.pmod(F.xxhash64("probe_id"), F.lit(nb_p)))
-         .withColumn("rb", F.explode(F.sequence(F.lit(0), F.lit(nb_r - 1)))))
-    r = (refs.select("path", "label", "vec")
-         .withColumn("rb", F.pmod(F.xxhash64("path"), F.lit(nb_r)))
-         .withColumn("pb", F.explode(F.sequence(F.lit(0), F.lit(nb_p - 1)))))
-
-    def block(pdf: pd.DataFrame, rdf: pd.DataFrame) -> pd.DataFrame:
-        if len(pdf) == 0 or len(rdf) == 0:
-            return empty_partial()
-        ids = pdf["probe_id"].to_numpy(np.int64)
-        pm = _unit_rows(np.stack(pdf["pvec"].to_numpy()).astype(np.float64))
-        excl = pdf["pexcl"].to_numpy(object).astype(str) if exclude else None
-        rm = _unit_rows(np.stack(rdf["vec"].to_numpy()).astype(np.float64))
-        tk = ChunkedTopK(len(ids), k)
-        _score_block(tk, pm, excl, rm, rdf["path"].to_numpy(object).astype(str),
-                     rdf["label"].to_numpy(object))
-        return tk.rows(ids)
-
-    return (p.groupBy("pb", "rb").cogroup(r.groupBy("pb", "rb"))
-            .applyInPandas(block, _PARTIAL_SCHEMA))
+    return refs.select("path", "label", "vec").mapInArrow(score, PARTIAL_SCHEMA)
 
 
 def knn(probes: DataFrame, refs: DataFrame, k: int = 5, dim: int = 100,
-        exclude: str | None = None, max_broadcast_bytes: int = 64 << 20,
-        probe_block: int = 16_384, ref_block: int = 65_536,
+        exclude: str | None = None, max_broadcast_bytes: int = 4 << 20,
         strategy: str | None = None) -> DataFrame:
     """k nearest references per probe.
 
     ``probes``: ``probe_id bigint, vec array<double>`` (usable vectors only), plus
     ``exclude`` (a column compared with reference ``path``: equal pairs never match).
     ``refs``: ``path, label, vec``. Returns ``probe_id, rank, path, label, distance``.
+
+    Every task that reads references returns up to k rows for every broadcast probe, so
+    ``max_broadcast_bytes`` bounds that shuffle too. ``strategy`` (``broadcast`` or ``cells``)
+    overrides the choice by size.
     """
-    n_probes = probes.count()
     if strategy is None:
-        strategy = "broadcast" if n_probes * (dim * 8 + 64) <= max_broadcast_bytes else "blocked"
-    if strategy == "broadcast":
-        partial = _broadcast_search(probes, refs, k, dim, exclude)
-    else:
-        partial = _blocked_search(probes, refs, k, dim, exclude, n_probes, refs.count(),
-                                  probe_block, ref_block)
-    return _merge(partial, k)
+        strategy = "broadcast" if probes.count() * (dim * 8 + 64) <= max_broadcast_bytes else "cells"
+    if strategy == "cells":
+        return exact_knn(probes, refs, k, exclude)
+    return merge(_broadcast_search(probes, refs, k, dim, exclude), k)
 
 
 def vote(neighbours: DataFrame, key: str = "probe_id") -> DataFrame:

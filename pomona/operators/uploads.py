@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from pomona.functions import pixels as X
 from pomona.operators.images import map_images, valid_images
+from pomona.operators.layout import spread
 from pomona.session import scratch_path
 from pomona.sources.files import scan_images, write_files
 
@@ -45,7 +46,7 @@ def pictures(files: DataFrame) -> DataFrame:
     folder = scratch_path(files.sparkSession, "pictures")
     contents = with_digest(files).where(F.col("digest").isNotNull()).select("digest", "content")
     write_files(contents.dropDuplicates(["digest"]), folder, "digest")
-    return valid_images(scan_images(files.sparkSession, folder)).select(
+    return valid_images(spread(scan_images(files.sparkSession, folder), "image_id")).select(
         F.substring_index("image.origin", "/", -1).alias("digest"), "image_id", "image")
 
 

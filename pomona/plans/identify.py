@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from pomona.functions import paths as P
 from pomona.functions import vectors as V
-from pomona.operators import approx_neighbours as A
 from pomona.operators import catalog as C
+from pomona.operators import cells
 from pomona.operators import neighbours as N
 from pomona.operators import service_log as S
 from pomona.plans.catalog import training_catalog
@@ -28,6 +28,11 @@ def references(spark: SparkSession, root: str) -> DataFrame:
     return N.reference_set(dense_shards(spark, root), DIM)
 
 
+def numbered_references(spark: SparkSession, root: str) -> DataFrame:
+    """The references, each with a ``probe_id`` of its own, for searches among themselves."""
+    return cut(references(spark, root).withColumn("probe_id", F.monotonically_increasing_id()))
+
+
 def valid_probes(spark: SparkSession, root: str) -> DataFrame:
     """Probes whose vector is non-null, has 100 non-null values and a non-zero norm."""
     probes = read_table(spark, root, "probe_vectors")
@@ -54,7 +59,7 @@ def knn_classify(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
 def approx_knn_neighbours(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Approximate ``k`` nearest stored images per valid probe, with exact distances, from an
     inverted-file search that scans only the cells nearest each probe."""
-    return A.approx_knn(valid_probes(spark, root), references(spark, root), k, DIM)
+    return cells.approx_knn(valid_probes(spark, root), references(spark, root), k)
 
 
 def nearest_rule_classify(spark: SparkSession, root: str) -> DataFrame:
@@ -67,14 +72,13 @@ def leave_one_out_accuracy(spark: SparkSession, root: str, k: int = 5,
     """Per category: references, how many the vote of their ``k`` nearest other references
     puts back in their own category (same path excluded), and the accuracy.
 
-    The exact check compares all pairs; ``approximate=True`` uses the inverted-file search
-    instead, for collections where all pairs are out of reach.
+    The exact check rules out most pairs by cells of similar images; ``approximate=True`` only
+    searches the cells nearest each image, for collections where that is still too much.
     """
-    refs = cut(references(spark, root))
-    probes = refs.select(F.xxhash64("path", "label", "vec").alias("probe_id"),
-                         "vec", F.col("path").alias("own_path"), F.col("label").alias("own_label"))
-    search = A.approx_knn if approximate else N.knn
-    neighbours = search(probes, refs, k, DIM, exclude="own_path")
+    refs = numbered_references(spark, root)
+    probes = refs.select("probe_id", "vec", F.col("path").alias("own_path"), F.col("label").alias("own_label"))
+    neighbours = (cells.approx_knn(probes, refs, k, exclude="own_path") if approximate
+                  else N.knn(probes, refs, k, DIM, exclude="own_path"))
     voted = N.vote(neighbours)
     judged = probes.select("probe_id", "own_label").join(voted, "probe_id", "left")
     return (judged.groupBy(F.col("own_label").alias("label"))
@@ -115,11 +119,10 @@ def served_local_agreement(spark: SparkSession, root: str, k: int = 5) -> DataFr
     answered = (S.parse_responses(read_table(spark, root, "inference_calls"), "source_key")
                 .where(F.col("status") == "ok")
                 .select("call_id", "source_key", F.col("prediction").alias("served_prediction")))
-    refs = cut(references(spark, root))
+    refs = numbered_references(spark, root)
     asked = answered.select(F.col("source_key").alias("_key")).distinct()
     probes = (refs.withColumn("_key", P.key_of_uri("path")).join(asked, "_key", "left_semi")
-              .select(F.xxhash64("path", "label", "vec").alias("probe_id"), "vec",
-                      F.col("path").alias("own_path"), "_key"))
+              .select("probe_id", "vec", F.col("path").alias("own_path"), "_key"))
     voted = N.vote(N.knn(probes.select("probe_id", "vec", "own_path"), refs, k, DIM,
                          exclude="own_path"))
     local = probes.select("probe_id", "_key").join(

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from pomona.functions import paths as P
 from pomona.operators import images as I
+from pomona.operators.layout import spread
 from pomona.plans.catalog import gallery_sample
 from pomona.sources.tables import read_table
 from pomona.sources.versions import stored
 
 
 def _blobs(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "image_blobs")
+    return spread(read_table(spark, root, "image_blobs"), "image_id")
 
 
 def _labelled(spark: SparkSession, root: str) -> DataFrame:

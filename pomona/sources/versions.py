@@ -42,7 +42,11 @@ def publish(spark: SparkSession, version: str) -> str:
 
 def current_version(spark: SparkSession, root: str, name: str) -> str | None:
     """Folder of the newest published version of an output, None if there is none."""
-    folder = _output_folder(spark, root, name)
+    return newest_published(spark, _output_folder(spark, root, name))
+
+
+def newest_published(spark: SparkSession, folder: str) -> str | None:
+    """The published version in ``folder`` whose name comes last, None if there is none."""
     fs, markers = _hadoop(spark, f"{folder}/_published")
     if not fs.exists(markers):
         return None

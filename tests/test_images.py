@@ -59,6 +59,47 @@ def test_resize_keeps_flat_images_flat_and_same_size_unchanged():
     assert (X.resize(noisy, 6, 9) == noisy).all()
 
 
+def _grey(rows) -> np.ndarray:
+    return np.repeat(np.array(rows, dtype=np.uint8)[:, :, None], 3, axis=2)
+
+
+def test_resize_is_bicubic():
+    """Weights worked out by hand from the cubic with a = -1/2: 0.8672 and -0.0703, 0.8672 and 0.2266."""
+    assert X.resize(_grey([[100, 200]]), 4, 1)[0, :, 0].tolist() == [91, 121, 179, 209]
+    assert X.resize(_grey([[100], [200]]), 1, 4)[:, 0, 0].tolist() == [91, 121, 179, 209]
+
+
+def test_center_crop_cuts_a_quarter_of_each_side():
+    img = _grey(np.full((8, 16), 200))
+    img[2:6, 4:12] = 50
+    assert (X.crop_center(img) == 50).all()
+    img[2, 4] = 90
+    assert X.crop_center(img)[0, 0, 0] > 80
+
+
+def test_rotation_is_counter_clockwise():
+    assert X.rotate(_grey([[1, 2], [3, 4]]), 90.0)[:, :, 0].tolist() == [[2, 4], [1, 3]]
+    img = _grey(np.zeros((5, 5)))
+    img[2, 3] = 255  # right of the centre, so it moves up
+    turned = X.rotate(img, 45.0)[:, :, 0]
+    assert turned[1, 3] == 255 and turned[3, 3] == 0
+
+
+def test_blur_has_the_normal_density_of_its_deviation():
+    img = _grey(np.zeros((1, 61)))
+    img[0, 30] = 255
+    for sigma, want in ((1.0, {0: 102, 1: 62, 2: 14, 3: 1, 5: 0}), (5.0, {0: 20, 5: 12, 10: 3, 25: 0})):
+        row = X.gaussian_blur(img, sigma)[0, :, 0]
+        assert {k: int(row[30 + k]) for k in want} == {k: int(row[30 - k]) for k in want} == want
+    assert (X.gaussian_blur(img)[0] == X.gaussian_blur(img, 5.0)[0]).all()
+
+
+def test_desaturation_weighs_red_green_and_blue():
+    """Lumas 76, 150 and 29, each colour then at a fifth of its distance from them."""
+    out = X.desaturate(_img([[RED, GREEN, BLUE]]))
+    assert out[0].tolist() == [[111, 60, 60], [120, 171, 120], [23, 23, 74]]
+
+
 def test_rotation_by_zero_and_mirror_twice_are_identities():
     rng = np.random.default_rng(1)
     img = rng.integers(0, 256, size=(5, 8, 3), dtype=np.uint8)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from pomona.operators import approx_neighbours as A
+from pomona.operators import cells as A
 from pomona.operators import neighbours as N
 
 DIM = 6
@@ -48,12 +48,14 @@ def _as_dict(rows):
     return out
 
 
-@pytest.mark.parametrize("strategy", ["broadcast", "blocked"])
-def test_knn_equals_brute_force(spark, strategy):
+@pytest.mark.parametrize("search", [
+    lambda p, r: N.knn(p, r, k=5, dim=DIM, strategy="broadcast"),
+    lambda p, r: N.knn(p, r, k=5, dim=DIM, strategy="cells"),
+    lambda p, r: A.exact_knn(p, r, k=5, cells=12, max_block_rows=4)], ids=["broadcast", "cells", "small-blocks"])
+def test_knn_equals_brute_force(spark, search):
     rng = np.random.default_rng(3)
     probes, refs, probe_df, ref_df = _frames(spark, rng)
-    got = _as_dict(N.knn(probe_df, ref_df, k=5, dim=DIM, strategy=strategy,
-                         probe_block=4, ref_block=7).collect())
+    got = _as_dict(search(probe_df, ref_df).collect())
     want = _brute(probes, refs, 5)
     assert got.keys() == want.keys()
     for pid in want:
@@ -119,7 +121,7 @@ def test_approx_search_recall_and_exact_distances(spark):
     refs = spark.createDataFrame(ref_rows, "path string, label string, vec array<double>")
     probes = spark.createDataFrame(probe_rows, "probe_id bigint, vec array<double>")
     exact = N.knn(probes, refs, k=5, dim=16).collect()
-    approx = A.approx_knn(probes, refs, k=5, dim=16, max_block_rows=100).collect()
+    approx = A.approx_knn(probes, refs, k=5, max_block_rows=100).collect()
     want = {(r["probe_id"], r["path"]) for r in exact}
     got = {(r["probe_id"], r["path"]) for r in approx}
     assert len(want & got) / len(want) >= 0.9
@@ -138,25 +140,43 @@ def test_approx_search_same_result_whatever_the_block_size(spark):
     refs = spark.createDataFrame(rows, "path string, label string, vec array<double>")
     probes = spark.createDataFrame([(j, rows[j * 7][2]) for j in range(30)],
                                    "probe_id bigint, vec array<double>")
-    one = A.approx_knn(probes, refs, k=5, dim=8, cells=6, probe_cells=2, max_block_rows=10_000)
-    split = A.approx_knn(probes, refs, k=5, dim=8, cells=6, probe_cells=2, max_block_rows=7)
+    one = A.approx_knn(probes, refs, k=5, cells=6, probe_cells=2, max_block_rows=10_000)
+    split = A.approx_knn(probes, refs, k=5, cells=6, probe_cells=2, max_block_rows=7)
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, split.collect()))
 
 
-def test_approx_search_with_sampled_quantizer_still_covers_every_probe(spark):
+def _clusters(spark, n_refs=1200, n_probes=60, dim=8):
     rng = np.random.default_rng(8)
-    centres = rng.normal(size=(6, 8))
-    rows = [(f"q{i:04d}", "L", [float(x) for x in centres[i % 6] + 0.2 * rng.normal(size=8)])
-            for i in range(600)]
-    refs = spark.createDataFrame(rows, "path string, label string, vec array<double>")
-    probes = spark.createDataFrame([(j, [float(x) for x in rng.normal(size=8)]) for j in range(40)],
-                                   "probe_id bigint, vec array<double>")
-    exact = N.knn(probes, refs, k=5, dim=8).collect()
-    approx = A.approx_knn(probes, refs, k=5, dim=8, cells=24, train_per_cell=4).collect()
-    assert {r["probe_id"] for r in approx} == set(range(40))
-    want = {(r["probe_id"], r["path"]) for r in exact}
-    got = {(r["probe_id"], r["path"]) for r in approx}
-    assert len(want & got) / len(want) >= 0.9
+    centres = rng.normal(size=(12, dim))
+    refs = [(f"q{i:04d}", "L", [float(x) for x in centres[i % 12] + 0.05 * rng.normal(size=dim)]) for i in range(n_refs)]
+    probes = [(j, [float(x) for x in centres[j % 12] + 0.05 * rng.normal(size=dim)]) for j in range(n_probes)]
+    return (spark.createDataFrame(probes, "probe_id bigint, vec array<double>"),
+            spark.createDataFrame(refs, "path string, label string, vec array<double>"))
+
+
+def test_bounds_spare_most_pairs_and_lose_no_neighbour(spark):
+    probes, refs = _clusters(spark)
+    index = A.build_cells(refs)
+    visits = A.cells_within(index, A.with_limits(index, probes, 5))
+    sizes = index.refs.groupBy("cell").count()
+    pairs = visits.join(sizes, "cell").agg({"count": "sum"}).first()[0]
+    assert pairs < 0.3 * 60 * 1200
+    partial = A.search_cells(index, visits, 5)
+    assert partial.count() < 60 * 5 * 1.5  # about as many rows as the result has
+    want = N.knn(probes, refs, k=5, dim=8, strategy="broadcast").collect()
+    assert [r[:4] for r in sorted(A.merge(partial, 5).collect())] == [r[:4] for r in sorted(want)]
+
+
+def test_cells_of_equal_opposite_and_few_references(spark):
+    """A hot group of copies, two vectors whose mean is zero, and probes without enough neighbours."""
+    schema = "path string, label string, vec array<double>"
+    probes = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, -1.0])], "probe_id bigint, vec array<double>")
+    copies = spark.createDataFrame([(f"c{i:02d}", "x", [1.0, 0.0]) for i in range(40)] + [("z", "y", [-1.0, 0.0])], schema)
+    opposite = copies.where("path IN ('c00', 'z')")
+    for refs in (copies, opposite, copies.where("false")):
+        got = A.exact_knn(probes, refs, k=5, cells=1, max_block_rows=7).select("probe_id", "rank", "path").collect()
+        want = N.knn(probes, refs, k=5, dim=2, strategy="broadcast").select("probe_id", "rank", "path").collect()
+        assert sorted(got) == sorted(want)
 
 
 def test_approx_search_excludes_own_path(spark):
@@ -167,7 +187,7 @@ def test_approx_search_excludes_own_path(spark):
     refs = spark.createDataFrame(rows, "path string, label string, vec array<double>")
     probes = refs.selectExpr("xxhash64(path) AS probe_id", "vec", "path AS own")
     exact = N.knn(probes, refs, k=5, dim=8, exclude="own").collect()
-    approx = A.approx_knn(probes, refs, k=5, dim=8, exclude="own").collect()
+    approx = A.approx_knn(probes, refs, k=5, exclude="own").collect()
     own = {r["probe_id"]: r["own"] for r in probes.collect()}
     assert all(r["path"] != own[r["probe_id"]] for r in approx)
     want = {(r["probe_id"], r["path"]) for r in exact}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from pomona.operators import catalog as C
@@ -19,14 +20,15 @@ def _versions(spark):
         "object_id", "path", "length", "CAST(t AS timestamp) AS modification_time", "etag")
 
 
-def test_catalog_upsert_across_restart_equals_batch(spark, tmp_path):
+@pytest.mark.parametrize("compact_every", [1, 2, 100])
+def test_catalog_upsert_across_restart_equals_batch(spark, tmp_path, compact_every):
     versions = _versions(spark)
     landing, table, checkpoint = (str(tmp_path / n) for n in ("landing", "catalog", "checkpoint"))
     halves = [versions.where(F.col("object_id") < 20), versions.where(F.col("object_id") >= 20)]
     for i, half in enumerate(halves):
         half.coalesce(1).write.parquet(f"{landing}/slice-{i}")
         stream = spark.readStream.schema(SCHEMA).parquet(f"{landing}/*/*.parquet")
-        SC.upsert_catalog(stream, table, checkpoint).awaitTermination()
+        SC.upsert_catalog(stream, table, checkpoint, compact_every=compact_every).awaitTermination()
     got = sorted(map(tuple, SC.read_catalog(spark, table).collect()))
     want = sorted(map(tuple, C.current_objects(versions).collect()))
     assert got == want
