@@ -205,7 +205,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, passage_words: int = 128,
     the passage (each at least ``overlap``) and the passage's word positions. Larger benchmarks are
     searched ``items_at_once`` items at a time, so the broadcast index stays small. Items without
     words and null texts match nothing. Every row of ``docs`` is returned; repeated items are
-    separate items.
+    separate items. A ``leaks`` column that ``docs`` has already is replaced.
     """
     spark = docs.sparkSession
     if "question" in benchmark.columns:
@@ -233,4 +233,5 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, passage_words: int = 128,
         result = packed.mapInArrow(_finder(shared, passage_words, threshold, overlap),
                                    f"row struct<row: {kind}, leaks: array<{LEAK}>>, text string, found array<{LEAK}>").select(
             "row.row", "text", F.concat("row.leaks", "found").alias("leaks"))
-    return result.select(*[F.col("row")[c].alias(c) if c != "text" else F.col("text") for c in docs.columns], "leaks")
+    return result.select(*[F.col("row")[c].alias(c) if c != "text" else F.col("text") for c in docs.columns if c != "leaks"],
+                         "leaks")

@@ -2,8 +2,7 @@
 
 Natural text has a steady number of characters per token, few tokens that fall back to single
 bytes, and a steady spread over the vocabulary. Each measure has a band per language, set from all
-its documents; a text outside any band is rejected. Plain
-repetition and length rules run beside it.
+its documents; a text outside any band is rejected. Plain repetition and length rules run beside it.
 """
 
 from __future__ import annotations
@@ -139,8 +138,9 @@ def fertility_rules(docs: DataFrame, model: str | None = None, min_words: int =
     ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names. A measure's band lies around the
     median of the language and reaches ``reach`` times the median distance from it; distances count
     by the square root of the number of words, since short texts vary more. token_entropy is divided
-    by its largest possible value for the text's length. The bands come from the texts that pass the plain rules: at least ``min_words`` words, and at most
-    ``max_repeat_percent`` per cent of them in repeated three-word windows.
+    by its largest possible value for the text's length. The bands come from the texts that pass the
+    plain rules: at least ``min_words`` words, and at most ``max_repeat_percent`` per cent of them in
+    repeated three-word windows.
 
     Null texts have no words and fail the plain rules. A null language is a group of its own.
     """
