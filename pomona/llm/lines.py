@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pomona.llm.jaccard import jaccard_components
 from pomona.llm.tables import written
 from pomona.llm.words import find_words, hash_spans, lists, lower_case, mix, text_slices
 
@@ -93,23 +94,8 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     return _without(docs, lines.join(repeated, ["a", "b"]).where(place > F.col("first")), "removed")
 
 
-def _kin(digests: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """For each line the smallest digest of the other lines of its text.
-
-    Near copies of a document mostly agree on it; different documents that share a line do not.
-    """
-    order = np.lexsort((digests, text))
-    d, t = digests[order], text[order]
-    new = np.append(True, (d[1:] != d[:-1]) | (t[1:] != t[:-1]))[:len(d)]
-    d, t = d[new], t[new]
-    start = np.searchsorted(t, text)
-    after = np.minimum(start + 1, max(len(t) - 1, 0))
-    second = np.where(t[after] == text, d[after], 0)
-    return np.where(d[start] == digests, np.where(after > start, second, 0), d[start]).astype(np.uint64)
-
-
 def _line_shapes(depth: int, min_words: int):
-    """Leaf of the parse tree, words by position and kin of each line."""
+    """Leaf of the parse tree and words by position of each line."""
     def shape(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_slices(batch.column("text")):
@@ -118,11 +104,9 @@ def _line_shapes(depth: int, min_words: int):
                 digits = np.concatenate([[0], np.cumsum(_DIGIT[texts.data])])
                 hashes[digits[words.ends] > digits[words.starts]] = _FIELD
                 line, text, first, counts = _lines(texts, words)
-                whole = _digests(hashes, first, counts, 0)
                 place = (np.arange(len(hashes)) - np.repeat(first, counts)).astype(np.uint64)
-                kin = _kin(whole, text)
                 keep = np.flatnonzero(counts >= min_words)
-                line, text, first, counts, kin = line[keep], text[keep], first[keep], counts[keep], kin[keep]
+                line, text, first, counts = line[keep], text[keep], first[keep], counts[keep]
                 leaf = counts.astype(np.uint64)
                 for k in range(depth):
                     leaf = mix(leaf * np.uint64(31) + np.where(k < counts, hashes[np.minimum(first + k, len(hashes) - 1)], 0))
@@ -137,8 +121,8 @@ def _line_shapes(depth: int, min_words: int):
                 rows = pa.array(texts.first + text)
                 yield pa.record_batch({
                     "doc_id": batch.column("doc_id").take(rows), "copy": batch.column("copy").take(rows),
-                    "kin": kin.view(np.int64), "line": pa.array(line, pa.int32()),
-                    "leaf": leaf.view(np.int64), "parts": lists(values, parts, pa.int32())})
+                    "line": pa.array(line, pa.int32()), "leaf": leaf.view(np.int64),
+                    "parts": lists(values, parts, pa.int32())})
     return shape
 
 
@@ -150,8 +134,8 @@ def drop_template_lines(docs: DataFrame, min_documents: int = 10, depth: int = 3
     words with digits count as one variable field. In a leaf, words that ``min_documents`` documents
     have at the same position are constant and the others are variable; a template needs
     ``constant_percent`` of its positions constant. Lines of more than 16 words are compared in 16
-    runs of words. Copies of one document are no recurrence: the documents must differ elsewhere, at
-    least half of them from each other.
+    runs of words. Copies of one document are no recurrence: a group of near duplicates counts as one
+    document, however many there are.
 
     Returns all columns of ``docs`` (``doc_id``, ``text``) with the remaining ``text``, and
     ``dropped``, the start and end of each dropped line in the original text. Lines of fewer than
@@ -159,7 +143,7 @@ def drop_template_lines(docs: DataFrame, min_documents: int = 10, depth: int = 3
     """
     lines = written(docs.select("doc_id", "text", F.xxhash64("text").alias("copy")).mapInArrow(
         _line_shapes(depth, min_words),
-        "doc_id long, copy long, kin long, line int, leaf long, parts array<int>"), "line-shapes")
+        "doc_id long, copy long, line int, leaf long, parts array<int>"), "line-shapes")
     # Written first, so that Spark can split the join where very many lines share a leaf.
     leaves = written(lines.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents)
                      .select("leaf"), "leaves")
@@ -174,9 +158,14 @@ def drop_template_lines(docs: DataFrame, min_documents: int = 10, depth: int = 3
                         .where(F.size("fixed") * 100 >= F.size("parts") * constant_percent)
                         .select("shape", F.xxhash64("leaf", "fixed").alias("template")), "templates")
     found = written(lines.withColumn("shape", F.xxhash64("leaf", "parts")).join(templates, "shape")
-                    .select("doc_id", "copy", "kin", "line", "template"), "template-lines")
-    recurring = written(found.groupBy("template", "kin").agg(F.count_distinct("doc_id", "copy").alias("n"))
-                        .groupBy("template").agg(F.count("*").alias("kinds"), F.sum("n").alias("documents"))
-                        .where((F.col("kinds") >= min_documents) & (F.col("kinds") * 2 >= F.col("documents")))
+                    .select("doc_id", "copy", "line", "template"), "template-lines")
+    # Only a template in enough different texts can be in enough groups of them.
+    texts = found.select("template", "copy").distinct()
+    frequent = texts.groupBy("template").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents).select("template")
+    texts = written(texts.join(frequent, "template"), "template-texts")
+    groups = jaccard_components(docs.select(F.xxhash64("text").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("copy"), F.col("component_id").alias("group")).distinct()
+    recurring = written(texts.join(groups, "copy").select("template", "group").distinct()
+                        .groupBy("template").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents)
                         .select("template"), "recurring")
     return _without(docs, found.join(recurring, "template"), "dropped")
