@@ -10,8 +10,9 @@ lists are merged; what they bring up is looked up in the long lists by binary se
    set has an inverted list of length one and finds nothing. Sets left with no list to merge are
    done.
 3. Sets with a short list in common form candidate groups, found as connected components. The
-   search runs inside a group. Groups beyond ``block`` sets are searched block by block; then only
-   the sets outside the group's largest component are compared with the other blocks.
+   search runs inside a group. Groups beyond ``block`` sets are searched block by block, then by
+   pairs of blocks. There a set outside the group's largest component only meets a block that has
+   one of its short lists, so no task holds more than two blocks.
 """
 
 from __future__ import annotations
@@ -145,15 +146,16 @@ def _gather(percent: int):
 
 
 def find_links(sets: np.ndarray, sizes: np.ndarray, keys: list[np.ndarray], percent: int,
-               labels: np.ndarray, asks: np.ndarray) -> list[tuple[int, int]]:
+               labels: np.ndarray, asks: np.ndarray, sides: np.ndarray) -> list[tuple[int, int]]:
     """Links that connect all linked sets of a block whose labels differ, by T-occurrence search.
 
     ``keys`` are each set's shared n-grams, short lists first. Only pairs with a set that ``asks``
-    are compared, and none whose sets are connected already.
+    are compared, and none whose sets are connected already or on the same side.
     """
     m = len(sets)
     order = np.lexsort((sets, sizes))
-    sets, sizes, labels, asks = sets[order], sizes[order].astype(np.int64), labels[order].copy(), asks[order]
+    sets, sizes, labels = sets[order], sizes[order].astype(np.int64), labels[order].copy()
+    asks, sides = asks[order], sides[order]
     counts = np.array([len(keys[i]) for i in order])
     flat = np.concatenate([keys[i] for i in order]) if m else np.zeros(0, np.int64)
     text = np.repeat(np.arange(m), counts)
@@ -173,7 +175,7 @@ def find_links(sets: np.ndarray, sizes: np.ndarray, keys: list[np.ndarray], perc
         if a == b:
             continue
         merged = np.concatenate([members[starts[r]:p] for r, p in zip(rank[a:b], place[a:b])])
-        merged = merged[(merged >= lowest[x]) & (labels[merged] != labels[x])]
+        merged = merged[(merged >= lowest[x]) & (labels[merged] != labels[x]) & (sides[merged] != sides[x])]
         if not asks[x]:
             merged = merged[asks[merged]]
         if not len(merged):
@@ -201,7 +203,7 @@ def _search(percent: int):
         keys = [np.sort(values[a:b]) for a, b in zip(borders[:-1], borders[1:])]
         labels = np.unique(held.column("label").to_numpy(), return_inverse=True)[1]
         links = find_links(held.column("set").to_numpy(), held.column("n").to_numpy(), keys, percent,
-                           labels, held.column("asks").to_numpy(zero_copy_only=False))
+                           labels, held.column("asks").to_numpy(zero_copy_only=False), held.column("side").to_numpy())
         yield pa.record_batch({"a": pa.array([x for x, _ in links], pa.int64()),
                                "b": pa.array([y for _, y in links], pa.int64())})
     return search
@@ -236,7 +238,7 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80, block
     grouped = sets.select("set", "n", "keys").join(groups, "set")
     pilot = (F.col("parts") > 1) & (F.pmod(F.xxhash64("set", F.lit(1)), F.col("parts") * (block // PILOTS)) == 0)
     everywhere = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
-    own = grouped.withColumns({"label": F.col("set"), "asks": F.lit(True)})
+    own = grouped.withColumns({"label": F.col("set"), "asks": F.lit(True), "side": F.col("set")})
     pilots = own.where(pilot).withColumn("to", everywhere).where("to != part").drop("part").withColumnRenamed("to", "part")
     links = written(own.unionByName(pilots).groupBy("group", "part").applyInArrow(search, schema), "similar")
 
@@ -249,9 +251,13 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80, block
                 .agg(F.max_by("label", F.struct("count", "label")).alias("main")))
         large = written(large.join(main, "group").withColumn("asks", F.col("label") != F.col("main")).drop("main"),
                         "large-groups")
-        own = sets.select("set", "n", "keys").join(large, "set")
-        visitors = own.where("asks").withColumn("to", everywhere).where("to != part").drop("part").withColumnRenamed("to", "part")
-        links = links.unionByName(own.unionByName(visitors).groupBy("group", "part").applyInArrow(search, schema))
+        # Similar sets have a short list in common. Written first, so that Spark can split the join on a frequent one.
+        lists_of = written(probes.join(large, "set").select("set", "key", "part", "asks"), "short-lists")
+        blocks = written(lists_of.groupBy("key", F.col("part").alias("other")).agg(F.max("asks").alias("asked")), "list-blocks")
+        meets = (lists_of.join(blocks, "key").where("part != other and (asks or asked)")
+                 .select("set", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")).distinct())
+        met = sets.select("set", "n", "keys").join(large.withColumnRenamed("part", "side"), "set").join(meets, "set")
+        links = links.unionByName(met.groupBy("group", "low", "high").applyInArrow(search, schema))
 
     found = components(links)
     rows = (measured.join(found, measured.set == found.node, "left")
