@@ -18,6 +18,7 @@ from pomona.llm.tables import written
 from pomona.llm.words import find_words, hash_spans, lists, lower_case, mix, text_slices
 
 PARTS = 16  # positions at which two lines are compared
+FEW = 4  # words from which on a line of numbers only can follow a template
 _DIGIT = (np.arange(256) >= 48) & (np.arange(256) <= 57)
 _FIELD = np.uint64(0x5851F42D4C957F2D)  # stands for any word that holds a digit
 
@@ -39,21 +40,18 @@ def _digests(hashes: np.ndarray, first: np.ndarray, counts: np.ndarray, seed: in
     return mix(np.add.reduceat(each, first) + counts.astype(np.uint64)) if len(first) else np.zeros(0, np.uint64)
 
 
-def _line_digests(min_words: int):
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in text_slices(batch.column("text")):
-                words = find_words(texts)
-                hashes = hash_spans(lower_case(texts.data), words.starts, words.ends)
-                line, text, first, counts = _lines(texts, words)
-                keep = counts >= min_words
-                rows = pa.array(texts.first + text[keep])
-                yield pa.record_batch({
-                    "doc_id": batch.column("doc_id").take(rows), "copy": batch.column("copy").take(rows),
-                    "line": pa.array(line[keep], pa.int32()),
-                    "a": _digests(hashes, first, counts, 0)[keep].view(np.int64),
-                    "b": _digests(hashes, first, counts, 1)[keep].view(np.int64)})
-    return digest
+def _line_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for texts in text_slices(batch.column("text")):
+            words = find_words(texts)
+            hashes = hash_spans(lower_case(texts.data), words.starts, words.ends)
+            line, text, first, counts = _lines(texts, words)
+            rows = pa.array(texts.first + text)
+            yield pa.record_batch({
+                "doc_id": batch.column("doc_id").take(rows), "copy": batch.column("copy").take(rows),
+                "line": pa.array(line, pa.int32()),
+                "a": _digests(hashes, first, counts, 0).view(np.int64),
+                "b": _digests(hashes, first, counts, 1).view(np.int64)})
 
 
 def _without(docs: DataFrame, drop: DataFrame, name: str) -> DataFrame:
@@ -76,8 +74,8 @@ def _without(docs: DataFrame, drop: DataFrame, name: str) -> DataFrame:
             .drop("__own", "__id", "__copy", "__lines", "__ends"))
 
 
-def remove_repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
-    """Every line of at least ``min_words`` words stays only where it stands first.
+def remove_repeated_lines(docs: DataFrame) -> DataFrame:
+    """Every line that has a word stays only where it stands first.
 
     Lines are equal when their words are, whatever their case (A-Z) and spacing. First is the
     smallest ``doc_id``, then the first line of a text. Returns all columns of ``docs`` (``doc_id``,
@@ -86,7 +84,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     they keep the same lines; a null doc_id comes last.
     """
     lines = written(docs.select("doc_id", "text", F.xxhash64("text").alias("copy")).mapInArrow(
-        _line_digests(min_words), "doc_id long, copy long, line int, a long, b long"), "line-digests")
+        _line_digests, "doc_id long, copy long, line int, a long, b long"), "line-digests")
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "copy", "line")
     # Written first, so that Spark can split the join where one line is in very many documents.
     repeated = written(lines.groupBy("a", "b").agg(F.min(place).alias("first"), F.count("*").alias("n"))
@@ -94,7 +92,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     return _without(docs, lines.join(repeated, ["a", "b"]).where(place > F.col("first")), "removed")
 
 
-def _line_shapes(depth: int, min_words: int):
+def _line_shapes(depth: int):
     """Leaf of the parse tree and words by position of each line."""
     def shape(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,11 +100,12 @@ def _line_shapes(depth: int, min_words: int):
                 words = find_words(texts)
                 hashes = hash_spans(lower_case(texts.data), words.starts, words.ends)
                 digits = np.concatenate([[0], np.cumsum(_DIGIT[texts.data])])
-                hashes[digits[words.ends] > digits[words.starts]] = _FIELD
+                field = digits[words.ends] > digits[words.starts]
                 line, text, first, counts = _lines(texts, words)
+                fields = np.diff(np.concatenate([[0], np.cumsum(field)])[np.append(first, len(field))])
+                # A few numbers alone are no template, so such a line is compared as it stands.
+                hashes[field & np.repeat((fields < counts) | (counts >= FEW), counts)] = _FIELD
                 place = (np.arange(len(hashes)) - np.repeat(first, counts)).astype(np.uint64)
-                keep = np.flatnonzero(counts >= min_words)
-                line, text, first, counts = line[keep], text[keep], first[keep], counts[keep]
                 leaf = counts.astype(np.uint64)
                 for k in range(depth):
                     leaf = mix(leaf * np.uint64(31) + np.where(k < counts, hashes[np.minimum(first + k, len(hashes) - 1)], 0))
@@ -126,23 +125,23 @@ def _line_shapes(depth: int, min_words: int):
     return shape
 
 
-def drop_template_lines(docs: DataFrame, min_documents: int = 10, depth: int = 3, min_words: int = 4,
+def drop_template_lines(docs: DataFrame, min_documents: int = 10, depth: int = 3,
                         constant_percent: int = 70) -> DataFrame:
     """Drop the lines that follow a template recurring in at least ``min_documents`` documents.
 
     A fixed-depth tree sorts lines by their number of words and their first ``depth`` words, where
-    words with digits count as one variable field. In a leaf, words that ``min_documents`` documents
+    words with digits count as one variable field, except in lines of one to three such words only. In a leaf, words that ``min_documents`` documents
     have at the same position are constant and the others are variable; a template needs
     ``constant_percent`` of its positions constant. Lines of more than 16 words are compared in 16
     runs of words. Copies of one document are no recurrence: a group of near duplicates counts as one
     document, however many there are.
 
     Returns all columns of ``docs`` (``doc_id``, ``text``) with the remaining ``text``, and
-    ``dropped``, the start and end of each dropped line in the original text. Lines of fewer than
-    ``min_words`` words, null and empty texts stay as they are. Repeated rows are one document.
+    ``dropped``, the start and end of each dropped line in the original text. Lines without a word, null
+    and empty texts stay as they are. Repeated rows are one document.
     """
     lines = written(docs.select("doc_id", "text", F.xxhash64("text").alias("copy")).mapInArrow(
-        _line_shapes(depth, min_words),
+        _line_shapes(depth),
         "doc_id long, copy long, line int, leaf long, parts array<int>"), "line-shapes")
     # Written first, so that Spark can split the join where very many lines share a leaf.
     leaves = written(lines.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents)
