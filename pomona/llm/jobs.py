@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pomona.llm import decontaminate, fertility, jaccard, language_model, lines, mixture, quality, toxicity, warc
+from pomona.llm import (decontaminate, fertility, infilling, jaccard, language_model, lines, mixture, phrases, products,
+                        quality, toxicity, warc)
 from pomona.session import scratch_path
 from pomona.sources.tables import table_location
 
@@ -76,3 +77,22 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """One row per document and benchmark item that it holds."""
     found = decontaminate.find_leaks(read(spark, root, "documents").select("doc_id", "text"), read(spark, root, "benchmark"))
     return found.select("doc_id", F.inline("leaks"))
+
+
+def common_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words hang together most."""
+    return phrases.collocations(read(spark, root, "documents"))
+
+
+def infilled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How every document is rearranged for infilling, with digests of the result and of the text restored from it."""
+    moved = infilling.fill_in_middle(read(spark, root, "documents").select("doc_id", "text"))
+    original = infilling.restored(F.col("text"), F.col("form"))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *[
+        F.sha2(text.cast("binary"), 256).alias(name) for text, name in ((F.col("text"), "output_sha256"), (original, "restored_sha256"))])
+
+
+def closest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten vectors with the largest inner product with every hundredth one."""
+    vectors = read(spark, root, "embeddings")
+    return products.top_products(vectors.where("vec_id % 100 = 0"), vectors)
