@@ -14,6 +14,7 @@ one in five million shares its count with another.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -58,11 +59,18 @@ class Marks:
     def __eq__(self, other: object) -> bool:
         return isinstance(other, Marks) and np.array_equal(self.marks, other.marks)
 
+    def __reduce__(self):  # few marks make a small broadcast
+        return _unpacked, (self.bits, zlib.compress(self.marks.tobytes(), 1))
+
     def holds(self, keys: np.ndarray) -> np.ndarray:
         place = keys >> np.uint64(64 - self.bits)
         return self.marks[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 == 1
 
 
+def _unpacked(bits: int, packed: bytes) -> Marks:
+    return Marks(bits, np.frombuffer(zlib.decompress(packed), np.uint8))
+
+
 def _keys(hashes: np.ndarray, words: int) -> np.ndarray:
     """Keys carry the number of words in their last two bits."""
     return mix(hashes) & ~np.uint64(3) | np.uint64(words)
@@ -153,7 +161,9 @@ def frequent_phrases(docs: DataFrame, min_count: int, sample_percent: int, bits:
         shared = spark.sparkContext.broadcast((before, now))
         counts = rows.mapInArrow(_counter(shared), COUNTS).groupBy("key").agg(
             F.min("left").alias("left"), F.min("right").alias("right"), F.sum("n").alias("n"))
-        return written(counts.where((F.col("n") >= least) | (_size() == 0)), name)
+        found = written(counts.where((F.col("n") >= least) | (_size() == 0)), name)
+        shared.destroy()
+        return found
 
     def marked(found: DataFrame) -> tuple[Marks, Marks]:
         return tuple(Marks.of(found.where(_size() == size), bits) for size in (1, 2))
