@@ -27,7 +27,7 @@ from pomona.llm.words import Texts, hash_spans, lower_case, mix, runs, text_slic
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"  # no phrase reaches over these
 CHUNK = 32768  # marks in a row of Spark's bitmap functions
-COUNTS = "key long, left long, right long, n long"
+SLICE = 1 << 20  # bytes of text counted at once
 
 _BREAK = np.zeros(256, np.int64)
 _BREAK[list(BREAKS)] = 1
@@ -71,9 +71,12 @@ def _unpacked(bits: int, packed: bytes) -> Marks:
     return Marks(bits, np.frombuffer(zlib.decompress(packed), np.uint8))
 
 
-def _keys(hashes: np.ndarray, words: int) -> np.ndarray:
-    """Keys carry the number of words in their last two bits."""
-    return mix(hashes) & ~np.uint64(3) | np.uint64(words)
+def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Key of what ``left`` and ``right`` make up: a language and a word's hash the word, two words a pair,
+    two pairs a triple. Keys carry their number of words in the last two bits; 3 there, on the
+    left, stands for the language itself."""
+    size = (left & np.uint64(3)) + np.uint64(1)
+    return np.where(size > 3, left, mix(left * np.uint64(3) + right)) & ~np.uint64(3) | size & np.uint64(3)
 
 
 class Phrases:
@@ -83,14 +86,15 @@ class Phrases:
         self.data = lower_case(texts.data)
         self.starts, self.ends = runs(_WORD[texts.data], texts.offsets)
         self.text = np.searchsorted(texts.offsets, self.starts, "right") - 1
-        self.lang = _keys(langs.view(np.uint64), 0)[self.text]
+        self.lang = (mix(langs.view(np.uint64)) & ~np.uint64(3))[self.text]
         breaks = np.concatenate([[0], np.cumsum(_BREAK[texts.data])])
-        joined = (breaks[self.starts[1:]] == breaks[self.ends[:-1]]) & (self.text[1:] == self.text[:-1])
-        self.word = _keys(hash_spans(self.data, self.starts, self.ends) + self.lang, 1)
-        self.first = np.flatnonzero(joined)  # first word of each pair
-        self.pair = _keys(self.word[self.first] * np.uint64(3) + self.word[self.first + 1], 2)
+        near = (breaks[self.starts[1:]] == breaks[self.ends[:-1]]) & (self.text[1:] == self.text[:-1])
+        self.hash = hash_spans(self.data, self.starts, self.ends)
+        self.word = _joined(self.lang, self.hash)
+        self.first = np.flatnonzero(near)  # first word of each pair
+        self.pair = _joined(self.word[self.first], self.word[self.first + 1])
         self.second = np.flatnonzero(self.first[1:] == self.first[:-1] + 1)  # first pair of each triple
-        self.triple = _keys(self.pair[self.second] * np.uint64(3) + self.pair[self.second + 1], 3)
+        self.triple = _joined(self.pair[self.second], self.pair[self.second + 1])
 
 
 def _both(marks: Marks | None, keys: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -103,40 +107,41 @@ def _both(marks: Marks | None, keys: np.ndarray, first: np.ndarray) -> np.ndarra
 
 def _counter(shared):
     """Count what the marks propose and earlier ones did not: words, pairs of marked words, triples of
-    marked pairs.
-
-    A pair's ``left`` and ``right`` are its words, a triple's its pairs. A word's ``left`` is its
-    language, which counts once for every word.
-    """
+    marked pairs. Without marks to go by, count words and pairs."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before, now = shared.value
         for batch in batches:
             langs = batch.column("lang").to_numpy()
-            for texts in text_slices(batch.column("text")):
+            for texts in text_slices(batch.column("text"), SLICE):
                 p = Phrases(texts, langs[texts.first:texts.first + len(texts)])
-                pairs, triples = (_both(now[i], *at) for i, at in enumerate(((p.word, p.first), (p.pair, p.second))))
+                pairs = _both(now and now[0], p.word, p.first)
+                triples = _both(now[1], p.pair, p.second) if now else np.zeros(len(p.second), bool)
                 if before:
                     pairs &= ~_both(before[0], p.word, p.first)
                     triples &= ~_both(before[1], p.pair, p.second)
-                pairs, triples, first, second = pairs.nonzero()[0], triples.nonzero()[0], p.first, p.second
-                found = [(p.pair[pairs], p.word[first[pairs]], p.word[first[pairs] + 1]),
-                         (p.triple[triples], p.pair[second[triples]], p.pair[second[triples] + 1])]
+                first, second = p.first[pairs], p.second[triples]
+                found = [(p.pair[pairs], p.word[first], p.word[first + 1]), (p.triple[triples], p.pair[second], p.pair[second + 1])]
                 if not before:
-                    found += [(p.word, p.lang, p.lang), (p.lang, p.lang, p.lang)]
+                    found += [(p.word, p.lang, p.hash), (p.lang, p.lang | np.uint64(3), np.zeros_like(p.lang))]
                 for keys, left, right in found:
-                    keys, at, n = np.unique(keys, return_index=True, return_counts=True)
-                    yield pa.record_batch({"key": keys.view(np.int64), "left": left[at].view(np.int64),
-                                           "right": right[at].view(np.int64), "n": n})
+                    _, at, n = np.unique(keys, return_index=True, return_counts=True)
+                    yield pa.record_batch({"left": left[at].view(np.int64), "right": right[at].view(np.int64), "n": n})
     return count
 
 
+def _with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        left, right = (batch.column(c).to_numpy().view(np.uint64) for c in ("left", "right"))
+        yield pa.record_batch({"key": _joined(left, right).view(np.int64)} | {c: batch.column(c) for c in ("left", "right", "n")})
+
+
 def _speller(shared):
     """Language and words of each marked pair and triple, with single spaces between the words."""
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = shared.value
         for batch in batches:
             langs = batch.column("lang").to_numpy()
-            for texts in text_slices(batch.column("text")):
+            for texts in text_slices(batch.column("text"), SLICE):
                 p = Phrases(texts, langs[texts.first:texts.first + len(texts)])
                 for size, keys, first in ((2, p.pair, p.first), (3, p.triple, p.first[p.second])):
                     held = np.flatnonzero(marks.holds(keys))
@@ -151,7 +156,8 @@ def _speller(shared):
 
 
 def frequent_phrases(docs: DataFrame, min_count: int, sample_percent: int, bits: int) -> DataFrame:
-    """``key, left, right, n`` of every language, word, pair and triple that occurs ``min_count`` times.
+    """``key, left, right, n`` of every word, pair and triple that occurs ``min_count`` times, and of every
+    language, which counts once for each of its words. ``left`` and ``right`` are what :func:`_joined` joins.
 
     ``docs`` holds ``text`` and ``lang``, a 64-bit hash of its language.
     """
@@ -159,9 +165,9 @@ def frequent_phrases(docs: DataFrame, min_count: int, sample_percent: int, bits:
 
     def counted(rows: DataFrame, before, now, least: int, name: str) -> DataFrame:
         shared = spark.sparkContext.broadcast((before, now))
-        counts = rows.mapInArrow(_counter(shared), COUNTS).groupBy("key").agg(
-            F.min("left").alias("left"), F.min("right").alias("right"), F.sum("n").alias("n"))
-        found = written(counts.where((F.col("n") >= least) | (_size() == 0)), name)
+        counts = rows.mapInArrow(_counter(shared), "left long, right long, n long").groupBy("left", "right").agg(F.sum("n").alias("n"))
+        frequent = counts.where((F.col("n") >= least) | (F.col("left").bitwiseAND(3) == 3))
+        found = written(frequent.mapInArrow(_with_keys, "key long, left long, right long, n long"), name)
         shared.destroy()
         return found
 
@@ -169,7 +175,7 @@ def frequent_phrases(docs: DataFrame, min_count: int, sample_percent: int, bits:
         return tuple(Marks.of(found.where(_size() == size), bits) for size in (1, 2))
 
     sample = docs.where(F.pmod(F.xxhash64("text", "lang"), F.lit(100)) < sample_percent)
-    before, now = None, marked(counted(sample, None, (None, None), 2, "proposed-phrases"))
+    before, now = None, marked(counted(sample, None, None, 2, "proposed-phrases"))
     frequent = None
     while before != now:
         found = counted(docs, before, now, min_count, "frequent-phrases")
@@ -189,7 +195,7 @@ def _score(a: str, left: str, right: str) -> Column:
 
 
 def collocations(docs: DataFrame, min_count: int = 10, top: int = 2000, absorb_percent: int = 50,
-                 sample_percent: int = 20, bits: int = 27) -> DataFrame:
+                 sample_percent: int = 20, bits: int = 26) -> DataFrame:
     """The ``top`` phrases of two or three words of each language, by how tightly their words hang together.
 
     ``docs`` needs ``text`` and ``lang``; a null language is ``und``, a null text is empty, and other
