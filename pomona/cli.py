@@ -15,24 +15,24 @@ import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pomona.plans import (catalog, classifier, featurize, features, identify, images, reduction,
-                          service, uploads)
+from pomona.plans import (batch, catalog, classifier, featurize, features, folders, identify, images,
+                          reduction, service, uploads)
 from pomona.session import RECOMMENDED_CONF
 
 PLAN_MODULES = (catalog, features, identify, images, reduction, featurize, classifier, service,
-                uploads)
+                uploads, batch, folders)
 
 
 def jobs() -> dict:
-    """Every job of :mod:`pomona.plans`: public functions taking ``(spark, root)`` first and
-    returning a DataFrame."""
+    """Every job of :mod:`pomona.plans`: public functions returning a DataFrame that take
+    ``(spark, root)`` first, the root of a store, or ``(spark, folder)``, a tree of files."""
     found = {}
     for module in PLAN_MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
             sig = inspect.signature(fn)
-            if (list(sig.parameters)[:2] == ["spark", "root"]
+            if (list(sig.parameters)[:2] in (["spark", "root"], ["spark", "folder"])
                     and sig.return_annotation in (DataFrame, "DataFrame")):
                 found[name] = fn
     return found
@@ -42,7 +42,7 @@ def main(argv: list[str] | None = None) -> None:
     available = jobs()
     parser = argparse.ArgumentParser(prog="pomona", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(available))
-    parser.add_argument("--root", required=True, help="folder holding the store's tables")
+    parser.add_argument("--root", required=True, help="folder holding the store's tables, or the files of a folder job")
     parser.add_argument("--out", required=True, help="where to write the result")
     parser.add_argument("--format", default="parquet", help="output format (default parquet)")
     args = parser.parse_args(argv)

@@ -55,6 +55,20 @@ def fit_pca_model(spark: SparkSession, root: str, k: int = STORED_DIM) -> DataFr
     return R.variance_table(comps, spark)
 
 
+def extend_pca_model(spark: SparkSession, root: str, k: int = STORED_DIM, batches: int = 4,
+                     progress: str | None = None) -> DataFrame:
+    """Fits the components in ``batches`` steps by image id, and reports the variance they keep after each.
+
+    Each batch's features are read once, and the components stored after it are those of a fit on all
+    batches so far. A run that was stopped goes on where it was if it gets the same ``progress`` folder.
+    """
+    folder = progress or new_version(spark, root, "pca_batches")
+    rows = valid_backbone(spark, root)
+    for batch in range(1, batches + 1):
+        shares = R.extend(rows.where(F.pmod("image_id", F.lit(batches)) == batch - 1), "features", FEATURE_DIM, folder, batch, k)
+    return shares
+
+
 def _with_labels(rows: DataFrame) -> DataFrame:
     return rows.withColumn("label", F.coalesce(F.col("label"), P.label_in_uri("path")))
 

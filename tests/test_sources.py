@@ -12,6 +12,7 @@ import pytest
 from pomona.functions import vectors as V
 from pomona.operators import features as FT
 from pomona.sources import files, sinks
+from pomona.sources.listing import list_files
 from tests.test_uploads import png
 
 LABELS = ["Apple", "Apple Red", "Melon+Honey", "Grape #2"]
@@ -40,12 +41,22 @@ def tree(tmp_path_factory):
     return root, images
 
 
-def test_catalog_lists_files_with_sizes(spark, tree):
-    root, _ = tree
-    rows = {os.path.basename(r["path"]): r["length"] for r in files.scan_catalog(spark, str(root)).collect()}
-    for name in ("0.png", "1.png", "broken.png", "part-0.parquet"):
-        assert name in rows
-    assert rows["broken.png"] == os.path.getsize(root / "input" / "Apple" / "broken.png")
+def test_listing_finds_every_file_at_any_depth(spark, tmp_path):
+    names = ["top", "a/b/c/d/deep.JPG", "Kiwi  Gold/1.png", "Melon+Honey/#2 100%.png", "Pêche/é", ".hidden", "_SUCCESS",
+             "a/.x.crc", "a/b.txt", "ab/1", "a/b/c/empty"]
+    for i, name in enumerate(names):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(b"" if name.endswith("empty") else b"x" * (i + 1))
+    (tmp_path / "no files").mkdir()
+
+    def listed(prefix=""):
+        return {r["path"]: (r["length"], r["modification_time"].timestamp()) for r in list_files(spark, str(tmp_path), prefix).collect()}
+
+    expected = {name: (tmp_path / name).stat() for name in names}
+    assert {p: (n, round(t, 3)) for p, (n, t) in listed().items()} == {p: (s.st_size, round(s.st_mtime, 3)) for p, s in expected.items()}
+    for prefix in ("a", "a/b", "a/b/", "a/b/c/d/deep", "Pêche/", "nothing", "a/b/c/d/deep.JPG/x"):
+        assert set(listed(prefix)) == {p for p in names if p.startswith(prefix)}
+    assert list_files(spark, str(tmp_path / "missing")).count() == 0
 
 
 def test_images_decode_in_class_folders(spark, tree):
