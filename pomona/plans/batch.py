@@ -1,4 +1,4 @@
-"""What the next batch run has to do for every image."""
+"""What the next batch run has to do for every image, and the run itself."""
 
 from __future__ import annotations
 
@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pomona.functions import paths as P
+from pomona.operators import backbone as B
 from pomona.operators import catalog as C
 from pomona.operators import features as FT
 from pomona.operators import images as I
+from pomona.operators import reduction as R
 from pomona.plans.catalog import training_catalog
-from pomona.plans.reduction import valid_backbone
+from pomona.plans.reduction import STORED_DIM, save_components, valid_backbone
+from pomona.session import cut
 from pomona.sources.tables import read_table
+from pomona.sources.versions import stored
 
 
 def plan_next_batch(spark: SparkSession, root: str) -> DataFrame:
@@ -42,6 +46,36 @@ def plan_next_batch(spark: SparkSession, root: str) -> DataFrame:
                         .when(has("broken") | has("empty"), "repair").otherwise("decode").alias("action"))
 
 
+def run_next_batch(spark: SparkSession, root: str, k: int = STORED_DIM, model_fn=B.pooled_projection,
+                   weights: dict | None = None) -> DataFrame:
+    """Brings the stored feature table in line with the listing: ``path, label, action, pca_features``.
+
+    Keys whose plan is ``done`` keep their stored vector, ``reduce`` projects their network features, and only
+    the pictures of ``extract`` go through the network. The components are those of all valid network
+    features, and are stored. Other keys get no row. If a key has several usable rows in a table, one of
+    them counts.
+    """
+    plan = cut(plan_next_batch(spark, root).where(F.col("action").isin("done", "reduce", "extract")))
+
+    def rows_for(action: str, rows: DataFrame) -> DataFrame:
+        return rows.join(plan.where(F.col("action") == action).select("path"), "path", "left_semi")
+
+    kept = FT.dense_features(FT.check_vectors(read_table(spark, root, "feature_vectors")).where("status = 'ok'"))
+    parts = [rows_for("done", kept.withColumn("path", P.key_of_uri("path"))).select("path", "pca_features")]
+    known = valid_backbone(spark, root)
+    pictures = read_table(spark, root, "image_blobs").withColumn("path", P.key_of_uri("image.origin"))
+    fresh = B.extract_features(rows_for("extract", pictures), model_fn, weights, carry=("path",))
+    feats = rows_for("reduce", known.withColumn("path", P.key_of_uri("path"))).select("path", "features").unionByName(
+        fresh.select("path", "features"))
+    if not known.isEmpty():
+        comps = R.fit(known.select("features"), "features", k)
+        save_components(spark, root, comps)
+        parts.append(R.project(feats.dropDuplicates(["path"]), "features", comps, "pca_features").select("path", "pca_features"))
+    vectors = FT.union_shards(*parts).dropDuplicates(["path"])
+    table = plan.join(vectors, "path").select("path", P.label_under("path").alias("label"), "action", "pca_features")
+    return stored(table, root, "next_feature_table")
+
+
 PLAN_NEXT_BATCH_SQL = """
 WITH listed AS (
   SELECT path, arg_max(length, modification_time::VARCHAR || lpad(object_id::VARCHAR, 20, '0')) AS length
