@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pomona.llm.components import components
-from pomona.llm.tables import written
+from pomona.llm.tables import discard, written
 from pomona.llm.words import (distinct_within, find_words, hash_spans, lists, lower_case, mix,
                               text_slices, windows)
 
@@ -260,6 +260,7 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80, block
         links = links.unionByName(met.groupBy("group", "low", "high").applyInArrow(search, schema))
 
     found = components(links)
+    discard(sets, first, groups)
     rows = (measured.join(found, measured.set == found.node, "left")
             .withColumn("component", F.coalesce("component", "set")))
     least = written(rows.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id")),

@@ -64,8 +64,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every document less the lines that an earlier document or line holds already."""
-    return lines.remove_repeated_lines(read(spark, root, "documents"))
+    """Every document less the passages that an earlier document, or the same one further up, holds already."""
+    return lines.remove_repeated_passages(read(spark, root, "documents"))
 
 
 def template_lines(spark: SparkSession, root: str) -> DataFrame:

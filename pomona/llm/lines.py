@@ -1,11 +1,13 @@
-"""Repeated lines: exact ones by digest, and near ones by the template they follow.
+"""Repeated lines and passages: exact ones by digest, and near ones by the template they follow.
 
-``remove_repeated_lines`` keeps the earliest of equal lines. ``drop_template_lines`` finds lines
-that are alike up to variable fields in many otherwise different documents, and drops them all.
+``remove_repeated_passages`` and ``remove_repeated_lines`` keep the earliest of equal passages or lines.
+``drop_template_lines`` finds lines that are alike up to variable fields in many otherwise different
+documents, and drops them all.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,11 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pomona.llm.jaccard import jaccard_components
-from pomona.llm.tables import written
-from pomona.llm.words import find_words, hash_spans, lists, lower_case, mix, text_slices
+from pomona.llm.tables import discard, written
+from pomona.llm.words import SEPARATORS, find_words, hash_spans, lists, lower_case, mix, text_slices
 
 PARTS = 16  # positions at which two lines are compared
 FEW = 4  # words from which on a line of numbers only can follow a template
+SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
+_SPACE = re.compile(r"[\x20\x09-\x0D]*")
+_STOP = np.isin(np.arange(256), list(b".!?"))
 _DIGIT = (np.arange(256) >= 48) & (np.arange(256) <= 57)
 _FIELD = np.uint64(0x5851F42D4C957F2D)  # stands for any word that holds a digit
 
@@ -40,56 +45,118 @@ def _digests(hashes: np.ndarray, first: np.ndarray, counts: np.ndarray, seed: in
     return mix(np.add.reduceat(each, first) + counts.astype(np.uint64)) if len(first) else np.zeros(0, np.uint64)
 
 
-def _line_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for texts in text_slices(batch.column("text")):
-            words = find_words(texts)
-            hashes = hash_spans(lower_case(texts.data), words.starts, words.ends)
-            line, text, first, counts = _lines(texts, words)
-            rows = pa.array(texts.first + text)
-            yield pa.record_batch({
-                "doc_id": batch.column("doc_id").take(rows), "copy": batch.column("copy").take(rows),
-                "line": pa.array(line, pa.int32()),
-                "a": _digests(hashes, first, counts, 0).view(np.int64),
-                "b": _digests(hashes, first, counts, 1).view(np.int64)})
-
-
-def _without(docs: DataFrame, drop: DataFrame, name: str) -> DataFrame:
-    """``docs`` with ``text`` less the lines that ``drop`` (``doc_id``, ``copy``, ``line``) names, and
-    those lines' positions in the text as given."""
-    per_text = drop.groupBy("doc_id", "copy").agg(F.collect_set("line").alias("__lines")).select(
-        F.col("doc_id").alias("__id"), F.col("copy").alias("__copy"), "__lines")
-    lines = F.split("text", "\n", -1)
-    ends = F.aggregate(lines, F.array(F.lit(0)), lambda a, x: F.concat(a, F.array(F.element_at(a, -1) + F.length(x) + 1)))
+def _unit_digests(sentences: bool):
+    """Place, size and digest of each unit of a text: a line with a word, or a sentence in it."""
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in text_slices(batch.column("text")):
+                words = find_words(texts)
+                hashes, owner = hash_spans(lower_case(texts.data), words.starts, words.ends), words.text
+                breaks = np.concatenate([[0], np.cumsum(texts.data == 10)])
+                new = (owner[1:] != owner[:-1]) | (breaks[words.starts[1:]] > breaks[words.ends[:-1]])
+                if sentences:
+                    new |= _STOP[texts.data[words.ends[:-1] - 1]]
+                first = np.flatnonzero(np.append(True, new)[:len(owner)])
+                counts, text = np.diff(np.append(first, len(owner))), owner[first]
+                characters = np.concatenate([[0], np.cumsum((texts.data & 0xC0) != 0x80)])
+                before = characters[texts.offsets[text]]
+                rows = pa.array(texts.first + text)
+                yield pa.record_batch({
+                    "doc_id": batch.column("doc_id").take(rows), "copy": batch.column("copy").take(rows),
+                    "unit": pa.array(np.arange(len(text)) - np.searchsorted(text, text), pa.int32()),
+                    "start": pa.array(characters[words.starts[first]] - before, pa.int32()),
+                    "end": pa.array(characters[words.ends[first + counts - 1]] - before, pa.int32()),
+                    "words": pa.array(counts, pa.int32()),
+                    "a": _digests(hashes, first, counts, 0).view(np.int64),
+                    "b": _digests(hashes, first, counts, 1).view(np.int64)})
+    return digests
+
+
+def without_runs(text: str, units: list[dict], min_words: int) -> tuple[str, list[dict]]:
+    """``text`` less the runs of consecutive ``units`` that have ``min_words`` words, and these runs."""
+    runs, last = [], None
+    for unit in sorted(units, key=lambda u: u["unit"]):
+        if last is None or unit["unit"] > last + 1:
+            runs.append({"start": unit["start"], "words": 0})
+        last = unit["unit"]
+        runs[-1] |= {"end": unit["end"], "words": runs[-1]["words"] + unit["words"]}
+    runs = [{"start": r["start"], "end": r["end"]} for r in runs if r["words"] >= min_words]
+    kept, at = [], 0
+    for run in runs:
+        kept.append(text[at:run["start"]])
+        at = _SPACE.match(text, run["end"]).end()
+    rest = text[at:]
+    return ("".join(kept).rstrip(SEPARATORS.decode()) if runs and not rest else "".join(kept) + rest), runs
+
+
+def without_lines(text: str, numbers: list[int]) -> tuple[str, list[dict]]:
+    """``text`` less the lines with these numbers, from 0, and their spans."""
+    gone, kept, spans, at = set(numbers), [], [], 0
+    for number, line in enumerate(text.split("\n")):
+        if number in gone:
+            spans.append({"start": at, "end": at + len(line)})
+        else:
+            kept.append(line)
+        at += len(line) + 1
+    return "\n".join(kept), spans
+
+
+def _edited(docs: DataFrame, found: DataFrame, name: str, edit) -> DataFrame:
+    """``docs`` with the ``text`` that ``edit`` makes of a text and its rows of ``found`` (``doc_id``, ``copy``,
+    ``item``), and in ``name`` the spans that it took out of the text as given."""
+    spans = "array<struct<start: int, end: int>>"
+
+    def each(texts: pa.Array, items: pa.Array) -> pa.Array:
+        done = [edit(t, i) if i is not None else (None, None) for t, i in zip(texts.to_pylist(), items.to_pylist())]
+        return pa.StructArray.from_arrays([pa.array([t for t, _ in done], pa.string()),
+                                           pa.array([s for _, s in done], pa.list_(SPAN))], ["text", "spans"])
+
+    per_text = found.groupBy("doc_id", "copy").agg(F.collect_set("item").alias("__items")).select(
+        F.col("doc_id").alias("__id"), F.col("copy").alias("__copy"), "__items")
     joined = docs.withColumn("__own", F.xxhash64("text")).join(
         per_text, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__own") == F.col("__copy")), "left")
-    some = F.col("__lines").isNotNull()
-    spans = F.transform(F.sort_array("__lines"), lambda i: F.struct(
-        F.element_at("__ends", i + 1).alias("start"), (F.element_at("__ends", i + 2) - 1).alias("end")))
-    kept = F.array_join(F.filter(lines, lambda x, i: ~F.array_contains("__lines", i)), "\n")
-    empty = F.array().cast("array<struct<start: int, end: int>>")
-    return (joined.withColumn("__ends", F.when(some, ends))
-            .withColumn(name, F.when(some, spans).otherwise(empty))
-            .withColumn("text", F.when(some, kept).otherwise(F.col("text")))
-            .drop("__own", "__id", "__copy", "__lines", "__ends"))
+    some = F.col("__items").isNotNull()  # other texts don't travel to Python
+    changed = joined.withColumn("__new", F.arrow_udf(each, f"text string, spans {spans}")(F.when(some, F.col("text")), "__items"))
+    return (changed.withColumn(name, F.coalesce("__new.spans", F.array().cast(spans)))
+            .withColumn("text", F.when(some, F.col("__new.text")).otherwise(F.col("text")))
+            .drop("__own", "__id", "__copy", "__items", "__new"))
+
+
+def _without_repeats(docs: DataFrame, sentences: bool, min_words: int) -> DataFrame:
+    units = written(docs.select("doc_id", "text", F.xxhash64("text").alias("copy")).mapInArrow(
+        _unit_digests(sentences), "doc_id long, copy long, unit int, start int, end int, words int, a long, b long"), "unit-digests")
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "copy", "unit")
+    # Written first, so that Spark can split the join where one unit is in very many documents.
+    repeated = written(units.groupBy("a", "b").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+                       .where("n > 1").drop("n"), "repeated-units")
+    later = units.join(repeated, ["a", "b"]).where(place > F.col("first"))
+    return _edited(docs, later.select("doc_id", "copy", F.struct("unit", "start", "end", "words").alias("item")), "removed",
+                   lambda text, items: without_runs(text, items, min_words))
+
+
+def remove_repeated_passages(docs: DataFrame, min_words: int = 30) -> DataFrame:
+    """Every passage that documents share stays only where it stands first.
+
+    A passage is a run of sentences that all stand somewhere earlier too, with ``min_words`` words
+    together; shorter runs are phrases that unrelated texts have in common, and stay. A sentence ends at
+    a line break or after one of ``.!?``, so a copied passage can lose a cut sentence at either end.
+    Sentences are equal when their words are, whatever their case (A-Z) and spacing. First is the
+    smallest ``doc_id``, then the first place in a text.
+
+    Returns all columns of ``docs`` (``doc_id``, ``text``) with the remaining ``text``, and ``removed``, the
+    start and end of each removed passage in the original text; a column of that name is replaced. Null and
+    empty texts stay as they are. Repeated rows are one document, so they keep the same passages; a
+    null doc_id comes last. Very long texts take time in proportion to their length.
+    """
+    return _without_repeats(docs, True, min_words)
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """Every line that has a word stays only where it stands first.
+    """Every line that has a word stays only where it stands first, however short it is.
 
-    Lines are equal when their words are, whatever their case (A-Z) and spacing. First is the
-    smallest ``doc_id``, then the first line of a text. Returns all columns of ``docs`` (``doc_id``,
-    ``text``) with the remaining ``text``, and ``removed``, the start and end of each removed line in
-    the original text. Null and empty texts stay as they are. Repeated rows are one document, so
-    they keep the same lines; a null doc_id comes last.
+    Otherwise like :func:`remove_repeated_passages`; lines that follow each other share a span of ``removed``.
     """
-    lines = written(docs.select("doc_id", "text", F.xxhash64("text").alias("copy")).mapInArrow(
-        _line_digests, "doc_id long, copy long, line int, a long, b long"), "line-digests")
-    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "copy", "line")
-    # Written first, so that Spark can split the join where one line is in very many documents.
-    repeated = written(lines.groupBy("a", "b").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-                       .where("n > 1").drop("n"), "repeated-lines")
-    return _without(docs, lines.join(repeated, ["a", "b"]).where(place > F.col("first")), "removed")
+    return _without_repeats(docs, False, 1)
 
 
 def _line_shapes(depth: int):
@@ -138,7 +205,8 @@ def drop_template_lines(docs: DataFrame, min_documents: int = 10, depth: int = 3
 
     Returns all columns of ``docs`` (``doc_id``, ``text``) with the remaining ``text``, and
     ``dropped``, the start and end of each dropped line in the original text. Lines without a word, null
-    and empty texts stay as they are. Repeated rows are one document.
+    and empty texts stay as they are. Repeated rows are one document. A ``dropped`` column that ``docs`` has
+    already is replaced. Very long texts take time in proportion to their length.
     """
     lines = written(docs.select("doc_id", "text", F.xxhash64("text").alias("copy")).mapInArrow(
         _line_shapes(depth),
@@ -158,6 +226,7 @@ def drop_template_lines(docs: DataFrame, min_documents: int = 10, depth: int = 3
                         .select("shape", F.xxhash64("leaf", "fixed").alias("template")), "templates")
     found = written(lines.withColumn("shape", F.xxhash64("leaf", "parts")).join(templates, "shape")
                     .select("doc_id", "copy", "line", "template"), "template-lines")
+    discard(lines, leaves, shapes, templates)
     # Only a template in enough different texts can be in enough groups of them.
     texts = found.select("template", "copy").distinct()
     frequent = texts.groupBy("template").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents).select("template")
@@ -167,4 +236,6 @@ def drop_template_lines(docs: DataFrame, min_documents: int = 10, depth: int = 3
     recurring = written(texts.join(groups, "copy").select("template", "group").distinct()
                         .groupBy("template").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents)
                         .select("template"), "recurring")
-    return _without(docs, found.join(recurring, "template"), "dropped")
+    discard(texts)
+    return _edited(docs, found.join(recurring, "template").select("doc_id", "copy", F.col("line").alias("item")), "dropped",
+                   without_lines)
