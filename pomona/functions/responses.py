@@ -20,12 +20,12 @@ def _col(c) -> Column:
 def one_json_value(text: Column) -> Column:
     """The JSON value that makes up the whole text as VARIANT, null if anything follows it.
 
-    ``try_parse_json`` stops after the first value; inside brackets, the parser has to reach the
-    end of the text, and a second value would be a second element.
+    ``try_parse_json`` stops after the first value. So the text is made the first element of a list
+    whose second is the text's own digest: no text can close the list early and name its digest too.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    single = F.try_variant_get(listed, "$[1]", "variant").isNull()
-    return F.when(single, F.try_variant_get(listed, "$[0]", "variant"))
+    digest = F.sha1(text)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(', "'), digest, F.lit('"]')))
+    return F.when(F.try_variant_get(listed, "$[1]", "string") == digest, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def unwrapped(response) -> Column:

@@ -95,3 +95,11 @@ def tables_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, run-unique folder under the shared checkpoint folder."""
     return f"{shared_dir(spark)}/pomona-{name}-{uuid.uuid4().hex}"
+
+
+def delete_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a folder that :func:`scratch_path` named and this run filled."""
+    if not path.startswith(f"{shared_dir(spark)}/pomona-"):
+        raise ValueError(f"not a scratch folder: {path}")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

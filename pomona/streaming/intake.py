@@ -19,19 +19,25 @@ def intake(uploads: DataFrame, files_dir: str, status_table: str, quarantine_tab
     does not decode is quarantined with its sniffed format as reason. An accepted one whose
     name no file can have is kept in the quarantine table too, with that as its reason.
 
-    Uploads arrive in upload-time order, so a later batch overwriting a file of the same
-    name keeps the latest upload, as a one-off export would.
+    Uploads may arrive in any order: a file stays as it is if an earlier batch wrote a later upload of
+    its name, so the files are those of a one-off export.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
         checked = cut(U.inspected(batch))
         reason = F.when(~F.col("is_valid"), F.col("format"))
-        write_files(U.latest_per_name(checked.where("is_valid")), files_dir)
+        latest = U.latest_per_name(checked.where("is_valid"))
+        if batch_id > 0:
+            known = batch.sparkSession.read.parquet(status_table).where((F.col("batch_id") < batch_id) & (F.col("status") == "accepted"))
+            known = known.select(F.col("file_name").alias("name"), F.struct("uploaded_at", "upload_id").alias("version"))
+            newer = (F.col("name") == F.col("file_name")) & (F.col("version") > F.struct("uploaded_at", "upload_id"))
+            latest = latest.join(known, newer, "left_anti")
+        write_files(latest, files_dir)
         aside = checked.withColumn("reason", F.coalesce(reason, name_problem(files_dir)))
         write_batch(aside.where("reason IS NOT NULL").select(
             "upload_id", "file_name", "content_type", "uploaded_at", "content", "reason"),
             quarantine_table, batch_id)
         write_batch(checked.select(
-            "upload_id", "file_name", F.when(F.col("is_valid"), "accepted").otherwise("quarantined").alias("status"),
+            "upload_id", "file_name", "uploaded_at", F.when(F.col("is_valid"), "accepted").otherwise("quarantined").alias("status"),
             reason.alias("reason")), status_table, batch_id)
 
     writer = uploads.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)

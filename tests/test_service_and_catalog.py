@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from pomona.functions import paths as P
@@ -96,6 +98,16 @@ def test_nearest_rank_percentiles_equal_brute_force(spark, accuracy):
             assert got[g][name] == want, (g, name)
 
 
+def test_nothing_after_the_answer_passes(spark):
+    """Made-up rests that close or go on with the brackets that a parser may put around a text."""
+    answer = '{"prediction": "A"}'
+    rests = ["] x", "]", ", 1", ", 1] x", "}", ', "a"] ', "\n[", " " + answer]
+    texts = [answer + rest for rest in rests]
+    rows = list(enumerate([json.dumps({"body": answer})] + texts + [json.dumps({"body": text}) for text in texts]))
+    got = S.parse_responses(spark.createDataFrame(rows, "call_id bigint, response string")).collect()
+    assert {r["call_id"] for r in got if r["status"] != "malformed"} == {0} and len(got) == len(rows)
+
+
 def test_text_after_the_answer_is_malformed(spark):
     """Made-up answers with something after the JSON value, plain and wrapped in a body."""
     answers = ['{"prediction": "A"}', '{"prediction": "A"} ', '{"prediction": "A"} trailing',
