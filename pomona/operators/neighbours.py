@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pomona.functions import vectors as V
 from pomona.operators.cells import exact_knn
-from pomona.operators.topk import PARTIAL_SCHEMA, ChunkedTopK, merge, score_block, unit_rows
+from pomona.operators.topk import PARTIAL_SCHEMA, Apart, ChunkedTopK, apart, merge, score_block, unit_rows
 
 
 def reference_set(dense: DataFrame, dim: int = 100, col: str = "pca_features") -> DataFrame:
@@ -32,25 +32,25 @@ def _matrix(arr: pa.Array, dim: int) -> np.ndarray:
 
 
 def _broadcast_search(probes: DataFrame, refs: DataFrame, k: int, dim: int,
-                      exclude: str | None) -> DataFrame:
-    cols = ["probe_id", "vec"] + ([exclude] if exclude else [])
-    local = probes.select(*cols).toPandas()
+                      exclude: str | Apart | None) -> DataFrame:
+    rule = apart(exclude)
+    local = probes.select("probe_id", "vec", *rule.columns).toPandas()
     ids = local["probe_id"].to_numpy(np.int64)
     mat = unit_rows(np.stack(local["vec"].to_numpy()).astype(np.float64)) if len(local) else \
         np.zeros((0, dim))
-    excl = local[exclude].to_numpy(object).astype(str) if exclude else None
-    bc = refs.sparkSession.sparkContext.broadcast((ids, mat, excl))
+    own = [local[c].to_numpy(object).astype(str) for c in rule.columns]
+    bc = refs.sparkSession.sparkContext.broadcast((ids, mat, own))
 
     def score(batches):
-        p_ids, p_mat, p_excl = bc.value
-        tk = ChunkedTopK(len(p_ids), k)
+        p_ids, p_mat, p_own = bc.value
+        tk = ChunkedTopK(len(p_ids), k, decimals=rule.decimals)
         for batch in batches:
             if batch.num_rows == 0:
                 continue
             ref_mat = unit_rows(_matrix(batch.column("vec"), dim))
             paths = np.asarray(batch.column("path").to_pylist(), dtype=object)
             labels = np.asarray(batch.column("label").to_pylist(), dtype=object)
-            score_block(tk, p_mat, p_excl, ref_mat, paths.astype(str), labels)
+            score_block(tk, p_mat, p_own, rule, ref_mat, paths.astype(str), labels)
         out = tk.rows(p_ids)
         if len(out):
             yield pa.RecordBatch.from_pandas(out, schema=pa.schema([
@@ -61,12 +61,13 @@ def _broadcast_search(probes: DataFrame, refs: DataFrame, k: int, dim: int,
 
 
 def knn(probes: DataFrame, refs: DataFrame, k: int = 5, dim: int = 100,
-        exclude: str | None = None, max_broadcast_bytes: int = 4 << 20,
+        exclude: str | Apart | None = None, max_broadcast_bytes: int = 4 << 20,
         strategy: str | None = None) -> DataFrame:
     """k nearest references per probe.
 
     ``probes``: ``probe_id bigint, vec array<double>`` (usable vectors only), plus
-    ``exclude`` (a column compared with reference ``path``: equal pairs never match).
+    ``exclude`` (a column compared with reference ``path``: equal pairs never match; or a rule of
+    :class:`pomona.operators.topk.Apart` over the probes' columns).
     ``refs``: ``path, label, vec``. Returns ``probe_id, rank, path, label, distance``.
 
     Every task that reads references returns up to k rows for every broadcast probe, so

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pomona.functions import paths as P
@@ -13,6 +13,7 @@ from pomona.operators import catalog as C
 from pomona.operators import cells
 from pomona.operators import neighbours as N
 from pomona.operators import service_log as S
+from pomona.operators.topk import Apart
 from pomona.plans.catalog import training_catalog
 from pomona.plans.features import dense_shards
 from pomona.session import cut
@@ -87,6 +88,57 @@ def leave_one_out_accuracy(spark: SparkSession, root: str, k: int = 5,
             .withColumn("accuracy", F.col("correct") / F.col("items")))
 
 
+def refusal_thresholds(spark: SparkSession, root: str, thresholds: int = 50) -> DataFrame:
+    """From which distance on an identification should be refused: hundredths of distance from 1.
+
+    Each stored image is tested twice as a new photo: against all other images, and as if its category
+    were missing from the collection. Per threshold: ``items``, and how many of them lie within it of their
+    nearest image in either test (``known_accepted``, ``unknown_accepted``). A good threshold accepts most known
+    photos and few unknown ones. Rows of one path are never compared with each other.
+    """
+    refs = numbered_references(spark, root)
+    probes = refs.select("probe_id", "vec", F.col("path").alias("own_path"), F.col("label").alias("own_label"))
+    missing = Apart(("own_path", "own_label"), lambda path, label, paths, labels: (path == paths) | (label == labels))
+    tests = [N.knn(probes, refs, 1, DIM, exclude=rule).select(F.round("distance", 12).alias("distance"), F.lit(unknown).alias("unknown"))
+             for rule, unknown in (("own_path", False), (missing, True))]
+    above = F.ceil(F.col("distance") * 100)  # rounding can lift it past the threshold that the distance equals
+    first = F.greatest(F.when(F.col("distance") <= (above - 1) / 100, above - 1).otherwise(above), F.lit(1))
+    counts = tests[0].unionByName(tests[1]).groupBy(first.alias("threshold")).agg(
+        F.count_if(~F.col("unknown")).alias("known"), F.count_if("unknown").alias("unknown"))
+    none = F.lit(0).cast("long")
+    steps = spark.range(1, thresholds + 1).select(F.col("id").alias("threshold"), none.alias("known"), none.alias("unknown"))
+    until = Window.orderBy("threshold").rangeBetween(Window.unboundedPreceding, 0)  # a row per threshold
+    return (steps.unionByName(counts.where(F.col("threshold") <= thresholds)).groupBy("threshold").agg(
+        F.sum("known").alias("known"), F.sum("unknown").alias("unknown")).select(
+        F.col("threshold").cast("int").alias("threshold"), F.lit(refs.count()).alias("items"),
+        F.sum("known").over(until).alias("known_accepted"), F.sum("unknown").over(until).alias("unknown_accepted")))
+
+
+def nearest_earlier_probe(spark: SparkSession, root: str) -> DataFrame:
+    """For every valid submitted photo, the most similar one submitted before it.
+
+    An earlier answer could have served a photo whose ``distance`` (9 decimals) is near 0. Of equally
+    similar photos the latest counts, then the one with the larger id; ``same_source`` tells whether both
+    came from the same file. A photo without earlier ones gets nulls.
+    """
+    photos = read_table(spark, root, "probe_vectors").unionByName(read_table(spark, root, "resubmitted_probes"))
+    photos = cut(photos.where(V.is_usable("pca_features", DIM)).select(
+        "probe_id", "source", F.col("pca_features").alias("vec"), F.unix_micros("submitted_at").alias("at")))
+
+    def falling(column: str):  # texts of equal length whose order is that of falling numbers
+        return F.lpad((F.lit(2 ** 63 - 1).cast("decimal(20,0)") - F.col(column)).cast("string"), 20, "0")
+
+    # Ties between references go to the smaller path, so it starts with the latest time.
+    refs = photos.select(F.concat(falling("at"), falling("probe_id")).alias("path"), falling("at").alias("label"), "vec")
+    later = Apart(("own_at",), lambda at, paths, labels: labels <= at, decimals=9)
+    found = N.knn(photos.select("probe_id", "vec", falling("at").alias("own_at")), refs, 1, DIM, exclude=later)
+    earlier = photos.select(F.concat(falling("at"), falling("probe_id")).alias("path"), F.col("probe_id").alias("earlier_probe_id"),
+                            F.col("source").alias("earlier_source"))
+    matched = found.select("probe_id", "path", (F.round("distance", 9) + 0.0).alias("distance")).join(earlier, "path")
+    return photos.select("probe_id", "source").join(matched, "probe_id", "left").select(
+        "probe_id", "earlier_probe_id", "distance", (F.col("source") == F.col("earlier_source")).alias("same_source"))
+
+
 def probe_distance_daily(spark: SparkSession, root: str) -> DataFrame:
     """How far arriving photos lie from the collection, per UTC day of arrival.
 
@@ -243,6 +295,33 @@ SELECT pv.probe_id, pick.prediction, pick.votes / found.n AS confidence,
 FROM probe_vectors pv LEFT JOIN pick USING (probe_id) LEFT JOIN found USING (probe_id)
 """
 
+REFUSAL_THRESHOLDS_SQL = _REFS + """
+, pairs AS (
+  SELECT a.path, a.label, a.vec, round(1 - list_dot_product(a.vec, b.vec)
+           / (sqrt(list_dot_product(a.vec, a.vec)) * sqrt(list_dot_product(b.vec, b.vec))), 12) AS distance,
+         a.label <> b.label AS other
+  FROM refs a JOIN refs b ON a.path <> b.path),
+nearest AS (SELECT min(distance) AS known, min(distance) FILTER (WHERE other) AS unknown FROM pairs GROUP BY path, label, vec)
+SELECT t::INT AS threshold, (SELECT count(*) FROM refs) AS items,
+  (SELECT count(*) FROM nearest WHERE known <= t / 100) AS known_accepted,
+  (SELECT count(*) FROM nearest WHERE unknown <= t / 100) AS unknown_accepted
+FROM range(1, 51) r(t)
+"""
+
+NEAREST_EARLIER_PROBE_SQL = """
+WITH photos AS (
+  SELECT * FROM (FROM probe_vectors UNION ALL BY NAME FROM resubmitted_probes)
+  WHERE pca_features IS NOT NULL AND len(pca_features) = 100 AND list_count(pca_features) = 100
+    AND list_sum(list_transform(pca_features, lambda x: x * x)) > 0),
+scored AS (
+  SELECT a.probe_id, b.probe_id AS earlier_probe_id, a.source = b.source AS same_source, b.submitted_at,
+    round(1 - list_dot_product(a.pca_features, b.pca_features) / (sqrt(list_dot_product(a.pca_features, a.pca_features))
+      * sqrt(list_dot_product(b.pca_features, b.pca_features))), 9) AS distance
+  FROM photos a LEFT JOIN photos b ON b.submitted_at < a.submitted_at)
+SELECT probe_id, earlier_probe_id, distance, same_source FROM scored
+QUALIFY row_number() OVER (PARTITION BY probe_id ORDER BY distance, submitted_at DESC, earlier_probe_id DESC) = 1
+"""
+
 PROBE_DISTANCE_DAILY_SQL = _REFS + """
 , first AS (SELECT nb.probe_id, nb.distance, (timezone('UTC', pv.submitted_at))::DATE AS day
             FROM nb JOIN probe_vectors pv USING (probe_id) WHERE nb.rank = 1),

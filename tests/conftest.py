@@ -12,7 +12,7 @@ import pytest
 from pomona.session import ensure_checkpoint_dir, local_session
 
 TABLES = ["bucket_objects", "image_blobs", "backbone_features", "feature_vectors",
-          "probe_vectors", "inference_calls", "uploads"]
+          "probe_vectors", "inference_calls", "uploads", "resubmitted_probes"]
 
 
 def data_root(scale: str) -> str:

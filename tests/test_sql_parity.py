@@ -33,6 +33,8 @@ CASES = [
     (identify.knn_classify, identify.KNN_CLASSIFY_SQL),
     (identify.nearest_rule_classify, identify.NEAREST_RULE_CLASSIFY_SQL),
     (identify.probe_distance_daily, identify.PROBE_DISTANCE_DAILY_SQL),
+    (identify.refusal_thresholds, identify.REFUSAL_THRESHOLDS_SQL),
+    (identify.nearest_earlier_probe, identify.NEAREST_EARLIER_PROBE_SQL),
     (identify.unlisted_probe_sources, identify.UNLISTED_PROBE_SOURCES_SQL),
     (batch.plan_next_batch, batch.PLAN_NEXT_BATCH_SQL),
     (identify.category_centroids, identify.CATEGORY_CENTROIDS_SQL),
