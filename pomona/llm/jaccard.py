@@ -29,7 +29,7 @@ from pomona.llm.tables import discard, written
 from pomona.llm.words import (distinct_within, find_words, hash_spans, lists, lower_case, mix,
                               text_slices, windows)
 
-GRAMS_IN_TASK = 4_000_000  # n-grams that meet in one group of the shuffle
+GRAMS_IN_TASK = 2_000_000  # n-grams that meet in one group of the shuffle
 PILOTS = 16  # sets of a large group that every block sees, so that blocks connect early
 
 
@@ -91,7 +91,7 @@ def _deal(words: int, parts: int):
     """Cut the n-gram sets by n-gram hash: one row per part and slice of texts."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in text_slices(batch.column(0), 8 << 20):
+            for texts in text_slices(batch.column(0)):
                 grams, counts, sets = gram_sets(texts, words)
                 text = np.repeat(np.arange(len(counts)), counts)
                 first = np.zeros(len(counts), bool)
