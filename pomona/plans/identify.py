@@ -13,11 +13,13 @@ from pomona.operators import catalog as C
 from pomona.operators import cells
 from pomona.operators import neighbours as N
 from pomona.operators import service_log as S
+from pomona.operators.index import update_index
 from pomona.operators.topk import Apart
 from pomona.plans.catalog import training_catalog
 from pomona.plans.features import dense_shards
 from pomona.session import cut
 from pomona.sources.tables import read_table
+from pomona.sources.versions import output_folder
 
 DIM = 100
 
@@ -59,8 +61,11 @@ def knn_classify(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
 
 def approx_knn_neighbours(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Approximate ``k`` nearest stored images per valid probe, with exact distances, from an
-    inverted-file search that scans only the cells nearest each probe."""
-    return cells.approx_knn(valid_probes(spark, root), references(spark, root), k)
+    inverted-file search that scans only the cells nearest each probe. The cells are a stored index,
+    which is fitted once and then only follows changes of the stored images."""
+    refs = references(spark, root)
+    index = update_index(refs, output_folder(spark, root, "reference_index"))
+    return cells.approx_knn(valid_probes(spark, root), refs, k, index=index)
 
 
 def nearest_rule_classify(spark: SparkSession, root: str) -> DataFrame:

@@ -21,7 +21,8 @@ def _hadoop(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def _output_folder(spark: SparkSession, root: str, name: str) -> str:
+def output_folder(spark: SparkSession, root: str, name: str) -> str:
+    """Where the versions of output ``name`` of the store at ``root`` lie."""
     store = hashlib.sha256(root.rstrip("/").encode("utf-8")).hexdigest()[:32]
     return f"{tables_dir(spark)}/{store}/{name}"
 
@@ -29,7 +30,7 @@ def _output_folder(spark: SparkSession, root: str, name: str) -> str:
 def new_version(spark: SparkSession, root: str, name: str) -> str:
     """An unused folder for the next version of output ``name`` of the store at ``root``."""
     made = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"{_output_folder(spark, root, name)}/{made}-{uuid.uuid4().hex}"
+    return f"{output_folder(spark, root, name)}/{made}-{uuid.uuid4().hex}"
 
 
 def publish(spark: SparkSession, version: str) -> str:
@@ -42,7 +43,7 @@ def publish(spark: SparkSession, version: str) -> str:
 
 def current_version(spark: SparkSession, root: str, name: str) -> str | None:
     """Folder of the newest published version of an output, None if there is none."""
-    return newest_published(spark, _output_folder(spark, root, name))
+    return newest_published(spark, output_folder(spark, root, name))
 
 
 def newest_published(spark: SparkSession, folder: str) -> str | None:
