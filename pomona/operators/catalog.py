@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pomona.functions import paths as P
+from pomona.session import cut
 
 
 def current_objects(listing: DataFrame) -> DataFrame:
@@ -100,10 +101,26 @@ def first_per_group(df: DataFrame, n: int, group: str = "label", order: str = "p
             .where(F.col(position) <= n))
 
 
-def nth_per_group(df: DataFrame, index: int, group: str = "label", order: str = "path") -> DataFrame:
-    """Row at zero-based ``index`` of each group in ``order``."""
-    top = first_per_group(df, index + 1, group, order, "_pos")
-    return top.where(F.col("_pos") == index + 1).drop("_pos")
+def nth_per_group(df: DataFrame, index: int, group: str = "label", order: str = "path",
+                  ranked: int = 10_000) -> DataFrame:
+    """Row at zero-based ``index`` of each group in ``order``.
+
+    Up to position ``ranked``, every task keeps that many rows of a group and one task ranks them. A
+    later position is found by counting: rows are dealt in ranges of the order, running sums of the
+    counts tell in which range the position lies, and only that part of the group is ranked.
+    """
+    if index < ranked:
+        top = first_per_group(df, index + 1, group, order, "_pos")
+        return top.where(F.col("_pos") == index + 1).drop("_pos")
+    dealt = cut(df.repartitionByRange(group, order).withColumn("_range", F.spark_partition_id()))
+    before = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = dealt.groupBy(group, "_range").agg(F.count(F.lit(1)).alias("_rows")).withColumn(
+        "_before", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+    held = counts.where((F.col("_before") <= index) & (F.col("_before") + F.col("_rows") > index)).select(
+        F.col(group).alias("_group"), F.col("_range").alias("_held"), "_before")
+    place = F.row_number().over(Window.partitionBy(group, "_range").orderBy(order)) + F.col("_before")
+    found = dealt.join(F.broadcast(held), F.col(group).eqNullSafe(F.col("_group")) & (F.col("_range") == F.col("_held")))  # a row per group
+    return found.withColumn("_pos", place).where(F.col("_pos") == index + 1).select(*df.columns)
 
 
 def gallery(labelled: DataFrame, n: int = 12) -> DataFrame:

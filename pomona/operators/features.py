@@ -42,6 +42,28 @@ def top_labels(df: DataFrame, n: int = 20) -> DataFrame:
     return top.select(F.row_number().over(w).alias("rank"), "label", "row_count")
 
 
+def label_sketches(df: DataFrame, period: str, tracked: int = 4096) -> DataFrame:
+    """A small summary of the ``label`` counts of each ``period``: ``period, sketch, row_count``.
+
+    Summaries of any periods add up, so counts of a longer time don't need the rows again. While up to
+    three quarters of ``tracked`` labels occur, rounded up to a power of two, counts are exact; beyond that,
+    each is off by at most 3.5 / ``tracked`` of all rows.
+    """
+    return df.where("label IS NOT NULL").groupBy(period).agg(
+        F.call_function("approx_top_k_accumulate", F.col("label"), F.lit(tracked)).alias("sketch"),
+        F.count(F.lit(1)).alias("row_count"))
+
+
+def top_sketched_labels(sketches: DataFrame, n: int = 20, tracked: int = 4096) -> DataFrame:
+    """The ``n`` most frequent labels of all ``sketches`` together: ``rank, label, row_count``."""
+    # Grouped, since no sketches at all can't be combined.
+    counted = sketches.groupBy(F.lit(1)).agg(F.call_function("approx_top_k_combine", F.col("sketch")).alias("all"))
+    items = counted.select(F.inline(F.call_function("approx_top_k_estimate", F.col("all"), F.lit(tracked))))
+    top = items.orderBy(F.desc("count"), "item").limit(n)
+    rank = F.row_number().over(Window.orderBy(F.desc("count"), "item"))
+    return top.select(rank.alias("rank"), F.col("item").alias("label"), F.col("count").alias("row_count"))
+
+
 def keep_top_labels(df: DataFrame, n: int = 15, counted: DataFrame | None = None) -> DataFrame:
     """Rows of ``df`` whose label is among the ``n`` most frequent labels of ``counted``.
 

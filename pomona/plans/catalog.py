@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pomona.functions import paths as P
 from pomona.operators import catalog as C
+from pomona.operators import features as FT
 from pomona.sources.tables import read_table
 from pomona.sources.versions import stored
 
@@ -123,6 +124,26 @@ lab AS (
   FROM cur)
 """
 
+
+def busiest_categories(spark: SparkSession, root: str, first: str = "2026-02-01", last: str = "2026-02-28", n: int = 20) -> DataFrame:
+    """The ``n`` categories that got most image files from day ``first`` to ``last`` (UTC), new versions included.
+
+    Counts come from stored summaries of each day, one small row each, which serve any period.
+    """
+    images = C.with_path_parts(read_table(spark, root, "bucket_objects").where(F.col("path").startswith(P.TRAINING_ROOT)))
+    daily = stored(FT.label_sketches(images.where("is_image").withColumn("day", P.utc_day("modification_time")), "day"),
+                   root, "daily_category_files")
+    return FT.top_sketched_labels(daily.where(F.col("day").between(first, last)), n)
+
+
+BUSIEST_CATEGORIES_SQL = """
+SELECT (row_number() OVER (ORDER BY count(*) DESC, label))::INT AS rank, label, count(*) AS row_count
+FROM (SELECT split_part(path, '/', 4) AS label FROM bucket_objects
+      WHERE path LIKE 'input/images/Training/%/%' AND regexp_matches(lower(path), '\\.(jpg|jpeg|png)$')
+        AND modification_time >= '2026-02-01' AND modification_time < '2026-03-01')
+GROUP BY label ORDER BY rank LIMIT 20
+"""
+
 CATALOG_CURRENT_OBJECTS_SQL = _CURRENT + "SELECT * FROM cur"
 
 CATALOG_PATH_PARTS_SQL = _CURRENT + "SELECT path, label, file_name, is_image, is_parquet FROM lab"

@@ -20,6 +20,7 @@ CASES = [
     (catalog.picker_candidates, catalog.PICKER_CANDIDATES_SQL),
     (catalog.nth_image_per_category, catalog.NTH_IMAGE_PER_CATEGORY_SQL),
     (catalog.catalog_preview, catalog.CATALOG_PREVIEW_SQL),
+    (catalog.busiest_categories, catalog.BUSIEST_CATEGORIES_SQL),
     (features.scan_feature_shards, features.SCAN_FEATURE_SHARDS_SQL),
     (features.feature_table_shape, features.FEATURE_TABLE_SHAPE_SQL),
     (features.label_distribution, features.LABEL_DISTRIBUTION_SQL),
