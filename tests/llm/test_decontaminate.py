@@ -1,10 +1,14 @@
 from __future__ import annotations
 
 import random
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
-from pomona.llm.decontaminate import build_index, find_leaks
+from pomona.llm import decontaminate
+from pomona.llm.decontaminate import _finder, build_index, find_leaks, hashed
 
 CHANCE = random.Random(7)
 WORDS = [f"w{i}" for i in range(300)]
@@ -45,3 +49,40 @@ def test_odd_rows(spark, odd_docs, no_docs):
     assert {r.doc_id for r in rows if r.leaks} == {4, 5}
     assert find_leaks(no_docs, benchmark).collect() == []
     assert all(r.leaks == [] for r in find_leaks(odd_docs, benchmark.limit(0)).collect())
+
+
+def test_items_of_any_length_are_found(spark):
+    """Whole copies of items of up to a thousand words, inside longer texts and at their ends."""
+    sizes = [60, 129, 250, 300, 400, 700, 1000]
+    items = [(i, f"{sentence(n - 8)} {sentence(8)}") for i, n in enumerate(sizes)]
+    docs = [(i, f"{sentence(37 * i + 1)} {text} {sentence(90)}") for i, text in items] + [(100 + i, text) for i, text in items]
+    docs += [(200 + i, sentence(1500)) for i in range(10)]
+    rows = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                      spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, leak.item_id) for r in rows for leak in r.leaks} == {(i + j, i) for i in range(len(sizes)) for j in (0, 100)}
+
+
+@pytest.mark.parametrize("postings", [1, 3000, 4_000_000])
+def test_every_passage_above_the_threshold_is_searched(monkeypatch, postings):
+    """Texts made of parts of items, cut at random places, against a search of all passages."""
+    monkeypatch.setattr(decontaminate, "POSTINGS", postings)
+    items = [sentence(40) for _ in range(60)]
+    index = build_index(list(range(60)), items, [""] * 60, 0.5)
+    texts = []
+    for _ in range(80):
+        words = sentence(CHANCE.randrange(400)).split()
+        for item in CHANCE.sample(items, 3):
+            at = CHANCE.randrange(len(words) + 1)
+            words[at:at] = item.split()[CHANCE.randrange(15):]
+        texts.append(" ".join(words))
+    batch = pa.record_batch({"row": pa.array(range(80)), "text": pa.array(texts)})
+    found = next(_finder(SimpleNamespace(value=index), 128, 0.5, 0.0)(iter([batch]))).column("found").to_pylist()
+    for text, leaks in zip(texts, found):
+        hashes = hashed([text])[0]
+        at = np.minimum(np.searchsorted(index.terms, hashes), len(index.terms) - 1)
+        term = np.where(index.terms[at] == hashes, at, -1)
+        wanted = set()
+        for start in range(0, len(term), 64):
+            terms = np.unique(term[start:start + 128])
+            wanted |= {i for i, _ in index.search(terms[terms >= 0], 0.5)}
+        assert {leak["item_id"] for leak in leaks} == wanted
