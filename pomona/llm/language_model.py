@@ -5,14 +5,17 @@ token, of the transition from the previous token's class and of the word within
 classes come from exchange clustering, which moves one word at a time to the class that raises the
 likelihood of the class bigrams most.
 
-All word counts come from all training texts. The clustering itself works on a bounded number of
-units: the ``clustered`` most frequent words each, and every other word through its last three
-bytes, so rare words share the class of their ending. Within an ending, words keep their own
-discounted counts; the discounted mass is the probability of unseen words.
-
-Model tables have bounded size (``clustered`` words, ``ENDINGS`` endings, ``classes`` squared
-transitions, ``lexicon`` word counts) and are broadcast. Counts of words beyond the lexicon are
-joined in a shuffle.
+All word counts come from all training texts. The exchange itself works on a bounded number of
+units: the ``clustered`` most frequent words each, and all others through their last three bytes. With
+the classes settled, every other word moves to the class in which its own neighbours are likeliest; a
+word's best class doesn't hang on those of other rare words then, so Spark counts and places them by word.
+
+Each word keeps a little less than its count. What is left over is the probability of unseen words, which
+belong to the class of their ending.
+
+Model tables have bounded size (``lexicon`` words with count and class, ``ENDINGS`` endings, ``classes``
+squared transitions) and are broadcast. Words beyond the lexicon, rarer than all in it, also take the class
+of their ending, and their counts are joined in a shuffle.
 """
 
 from __future__ import annotations
@@ -26,11 +29,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pomona.llm.tables import written
+from pomona.llm.tables import discard, written
 from pomona.llm.words import find_words, hash_spans, lists, lower_case, text_slices
 
 ENDINGS = 4096
 SEED_WORDS = 1024  # most frequent words, clustered by exact exchange before all others
+WORDS_IN_GROUP = 4096  # rare words that are placed together
 HELD_IN_TASK = 4_000_000  # distinct words a task counts before it hands them on
 
 
@@ -68,27 +72,28 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass
 class Lexicon:
-    """Frequent words in order of identity: count and unit; and what holds for each ending."""
+    """Frequent words in order of identity, with count and unit; and for each ending, how many words have it
+    and the counts of those beyond the lexicon."""
 
     words: np.ndarray
     n: np.ndarray
     unit: np.ndarray
-    ending_n: np.ndarray
+    types: np.ndarray
+    beyond: np.ndarray
     units: int
-    ends: int
     discount: float
 
     def lookup(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Whether each word is in the lexicon, its count (else 0) and its unit."""
+        """Whether each word is in the lexicon, its place there and its unit."""
         ending = self.units - ENDINGS + (ids & np.uint64(ENDINGS - 1)).astype(np.int64)
         if not len(self.words):
             return np.zeros(len(ids), bool), np.zeros(len(ids), np.int64), ending
         at = np.minimum(np.searchsorted(self.words, ids), len(self.words) - 1)
         hit = self.words[at] == ids
-        return hit, np.where(hit, self.n[at], 0), np.where(hit, self.unit[at], ending)
+        return hit, at, np.where(hit, self.unit[at], ending)
 
 
-def _read_lexicon(vocabulary: DataFrame, ends: int, size: int, clustered: int) -> Lexicon:
+def _read_lexicon(vocabulary: DataFrame, size: int, clustered: int) -> Lexicon:
     """The lexicon: all words at or above the lowest count that leaves at most ``size`` of them."""
     step = F.floor(F.log2("n") * 16).cast("int")
     steps = sorted(((r["step"], r["words"]) for r in vocabulary.groupBy(step.alias("step"))
@@ -107,50 +112,92 @@ def _read_lexicon(vocabulary: DataFrame, ends: int, size: int, clustered: int) -
     unit = 1 + len(top) + (ids & np.uint64(ENDINGS - 1)).astype(np.int64)
     unit[top] = 1 + np.arange(len(top))
 
-    ending_n = np.zeros(ENDINGS)
-    for r in (vocabulary.groupBy(F.col("word").bitwiseAND(F.lit(ENDINGS - 1)).alias("ending"))
-              .agg(F.sum("n").alias("n")).collect()):
-        ending_n[r["ending"]] = r["n"]
-    np.subtract.at(ending_n, (ids[top] & np.uint64(ENDINGS - 1)).astype(np.int64), n[top])
+    # Kept counts: each word's less the discount.
     once, twice = (vocabulary.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first())
-    discount = once / (once + 2 * twice) if once else 0.5
-    return Lexicon(ids, n, unit, ending_n, 1 + len(top) + ENDINGS, ends, min(discount, 0.9))
+    discount = min(once / (once + 2 * twice) if once else 0.5, 0.9)
+    types, beyond = np.zeros(ENDINGS), np.zeros(ENDINGS)
+    for r in (vocabulary.groupBy(F.col("word").bitwiseAND(F.lit(ENDINGS - 1)).alias("ending"))
+              .agg(F.count("*").alias("types"), F.sum("n").alias("n")).collect()):
+        types[r["ending"]], beyond[r["ending"]] = r["types"], r["n"] - discount * r["types"]
+    np.subtract.at(beyond, (ids & np.uint64(ENDINGS - 1)).astype(np.int64), n - discount)
+    return Lexicon(ids, n, unit, types, np.maximum(beyond, 0), 1 + len(top) + ENDINGS, discount)
+
+
+def _with_ends(values: np.ndarray, counts: np.ndarray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all texts with a 0, the end token, after each text; and the place of each value."""
+    tokens, place = np.zeros(len(values) + len(counts), kind), np.arange(len(values)) + np.repeat(np.arange(len(counts)), counts)
+    tokens[place] = values
+    return tokens, place
+
+
+def _binaries(tokens: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """An Arrow column with the tokens of each text, its end included."""
+    borders = np.concatenate([[0], np.cumsum(counts + 1)]) * tokens.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(borders.astype(np.int32)), pa.py_buffer(tokens)])
 
 
-def _encoder(lexicon):
+def _unit_encoder(lexicon):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = lexicon.value
         for batch in batches:
             for texts in text_slices(batch.column("text")):
                 ids, counts = word_ids(texts)
-                hit, n, unit = model.lookup(ids)
-                own = unit >= model.units - ENDINGS
-                norm = np.log10(model.ending_n[(ids & np.uint64(ENDINGS - 1)).astype(np.int64)] + 1)
-                inside = np.where(own, np.where(hit, np.log10(np.maximum(n - model.discount, 0.1)), 0) - norm, 0)
-                text = np.repeat(np.arange(len(counts)), counts)
-                sums = {name: np.bincount(text, value, len(counts)).astype(float) for name, value in (
-                    ("known", hit), ("base", np.where(hit, np.log10(n + 1.0), 0)), ("inside", inside))}
-                borders = np.concatenate([[0], np.cumsum(counts + 1)])
-                tokens = np.zeros(borders[-1], np.uint16)  # 0 is the end token
-                tokens[np.arange(len(unit)) + text] = unit
-                rows = batch.slice(texts.first, len(texts))
-                yield pa.record_batch({
-                    "doc_id": rows.column("doc_id"), "held_out": rows.column("held_out"),
-                    "n_tokens": pa.array(counts + 1, pa.int64()),
-                    "known": pa.array(sums["known"].astype(np.int64)),
-                    "base": sums["base"], "inside": sums["inside"],
-                    "tokens": pa.Array.from_buffers(pa.binary(), len(counts), [
-                        None, pa.py_buffer((borders * 2).astype(np.int32)), pa.py_buffer(tokens)]),
-                    "rest": lists(ids[~hit].view(np.int64), np.bincount(text[~hit], minlength=len(counts)),
-                                  pa.int64())})
+                tokens, _ = _with_ends(lexicon.value.lookup(ids)[2], counts, np.uint16)
+                yield pa.record_batch({"tokens": _binaries(tokens, counts)})
     return encode
 
 
-def _token_stream(column: pa.Array) -> np.ndarray:
+def _neighbour_counter(shared, k: int):
+    """How often each class stands before and after the words that were not clustered themselves."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon, class_of = shared.value
+        for batch in batches:
+            for texts in text_slices(batch.column("text")):
+                ids, counts = word_ids(texts)
+                hit, at, unit = lexicon.lookup(ids)
+                classes, place = _with_ends(class_of[unit], counts, np.int64)
+                rare = np.flatnonzero(hit & (unit >= lexicon.units - ENDINGS))
+                word, here = at[rare] * 2 * k, place[rare]
+                cells, n = np.unique(np.append(word + classes[here - 1], word + k + classes[here + 1]), return_counts=True)
+                yield pa.record_batch({"cell": cells, "n": n})
+    return count
+
+
+def word_classes(training: DataFrame, lexicon: Lexicon, class_of: np.ndarray, moves: np.ndarray, mass: np.ndarray) -> np.ndarray:
+    """Class of each word of the lexicon: those clustered keep theirs, others go where their neighbours are likeliest.
+
+    ``moves`` are log probabilities from class to class, ``mass`` the tokens of each class.
+    """
+    found, k = class_of[lexicon.unit].astype(np.uint8), len(mass)
+    shared = training.sparkSession.sparkContext.broadcast((lexicon, class_of))
+    share = np.log10(np.maximum(mass, 1)) / 2  # of a word in its class: half counts with each neighbour
+    before, after = moves - share, moves.T - share
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, first = np.zeros(WORDS_IN_GROUP * 2 * k), 0
+        for batch in batches:
+            cells = batch.column("cell").to_numpy()
+            if len(cells):
+                first = cells[0] // len(counts) * len(counts)
+                counts[cells - first] = batch.column("n").to_numpy()
+        counts = counts.reshape(WORDS_IN_GROUP, 2, k)
+        seen = np.flatnonzero(counts.any(axis=(1, 2)))
+        fit = counts[seen, 0] @ before + counts[seen, 1] @ after
+        fit[:, 0] = -np.inf  # the end token's own class
+        yield pa.record_batch({"word": first // (2 * k) + seen, "class": np.argmax(fit, axis=1)})
+
+    counts = training.select("text").mapInArrow(_neighbour_counter(shared, k), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    placed = counts.groupBy(F.floor(F.col("cell") / (WORDS_IN_GROUP * 2 * k)).alias("some")).applyInArrow(
+        place, "word long, class long").toArrow()
+    found[placed.column("word").to_numpy()] = placed.column("class").to_numpy()
+    shared.destroy()
+    return found
+
+
+def _token_stream(column: pa.Array, kind: type = np.uint16) -> np.ndarray:
     """The tokens of all texts of a batch in one array; each text ends in token 0."""
     _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, np.int32)[column.offset:column.offset + len(column) + 1]
-    return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]].view(np.uint16)
+    return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]].view(kind)
 
 
 def _pair_counts(encoded: DataFrame, rows: int, columns: int, column_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -266,6 +313,49 @@ def cluster(encoded: DataFrame, units: int, k: int, sweeps: int) -> np.ndarray:
     return classes
 
 
+def _class_encoder(shared):
+    """Each text as a row of classes, with what its words hold of their classes' tokens."""
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon, classes, class_of, mass = shared.value
+        size = np.log10(mass)
+        for batch in batches:
+            for texts in text_slices(batch.column("text")):
+                ids, counts = word_ids(texts)
+                hit, at, unit = lexicon.lookup(ids)
+                n = np.where(hit, lexicon.n[at], 0) if len(lexicon.n) else np.zeros(len(ids), np.int64)
+                own = np.where(hit, classes[at], class_of[unit]) if len(classes) else class_of[unit]
+                text = np.repeat(np.arange(len(counts)), counts)
+                sums = {name: np.bincount(text, value, len(counts)).astype(float) for name, value in (
+                    ("known", hit), ("base", np.log10(n + 1.0)),
+                    ("inside", np.where(hit, np.log10(np.maximum(n - lexicon.discount, 0.1)), 0) - size[own]))}
+                rows = batch.slice(texts.first, len(texts))
+                yield pa.record_batch({
+                    "doc_id": rows.column("doc_id"), "held_out": rows.column("held_out"),
+                    "n_tokens": pa.array(counts + 1, pa.int64()),
+                    "known": pa.array(sums["known"].astype(np.int64)),
+                    "base": sums["base"], "inside": sums["inside"],
+                    "tokens": _binaries(_with_ends(own, counts, np.uint8)[0], counts),
+                    "rest": lists(ids[~hit].view(np.int64), np.bincount(text[~hit], minlength=len(counts)),
+                                  pa.int64())})
+    return encode
+
+
+def _transitions(moves: np.ndarray, mass: np.ndarray) -> np.ndarray:
+    """Log10 probability of each class after each other, smoothed by the classes' shares."""
+    share = (mass + 1) / (mass + 1).sum()
+    return np.log10((moves + 2 * share) / (moves.sum(1, keepdims=True) + 2))
+
+
+def _count_moves(k: int):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(k * k, np.int64)
+        for batch in batches:
+            kind = _token_stream(batch.column("tokens"), np.uint8).astype(np.int64)
+            total += np.bincount(np.append(0, kind[:-1])[:len(kind)] * k + kind, minlength=k * k)
+        yield pa.record_batch({"cell": np.arange(k * k), "n": total})
+    return count
+
+
 def class_bigram_scores(docs: DataFrame, held_out: Column, classes: int = 24, clustered: int = 8192,
                         lexicon: int = 1 << 20, sweeps: int = 2) -> DataFrame:
     """Score every text of ``docs`` (``doc_id``, ``text``); rows where ``held_out`` is true teach
@@ -275,7 +365,7 @@ def class_bigram_scores(docs: DataFrame, held_out: Column, classes: int = 24, cl
     train_tokens, base_score (log10 probability under add-one word frequencies), score (log10
     probability under the class model) and perplexity. A null or empty text is an end token only.
     Repeated rows and null ids are scored row by row; other columns are ignored. With nothing to
-    learn from, every token counts as unseen.
+    learn from, every token counts as unseen. Texts may have any length.
     """
     spark = docs.sparkSession
     rows = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
@@ -285,35 +375,38 @@ def class_bigram_scores(docs: DataFrame, held_out: Column, classes: int = 24, cl
     ends = training.count()
     words, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, types = words + ends, distinct + (ends > 0)
-    model = _read_lexicon(vocabulary, ends, lexicon, clustered)
+    model, k = _read_lexicon(vocabulary, lexicon, clustered), classes + 1
 
     shared = spark.sparkContext.broadcast(model)
-    encoded = written(
-        rows.mapInArrow(_encoder(shared), "doc_id long, held_out boolean, n_tokens long, known long, "
-                        "base double, inside double, tokens binary, rest array<long>")
-        .withColumn("row", F.monotonically_increasing_id()), "encoded")
-    k = classes + 1
-    learnt = encoded.where(~F.col("held_out"))
+    learnt = written(training.select("text").mapInArrow(_unit_encoder(shared), "tokens binary"), "units")
     class_of = cluster(learnt, model.units, k, sweeps)
     before, _after = _pair_counts(learnt, model.units, k, class_of)
-
-    unit_n = before.sum(1) + (np.arange(model.units) >= model.units - ENDINGS) + (np.arange(model.units) == 0)
-    class_n = np.bincount(class_of, unit_n, k)
-    moves = np.zeros((k, k))
+    discard(learnt)
+    moves, mass = np.zeros((k, k)), np.bincount(class_of, before.sum(1), k)
     np.add.at(moves.T, class_of, before.astype(float))
-    share = (class_n + 1) / (class_n + 1).sum()
-    moves = np.log10((moves + 2 * share) / (moves.sum(1, keepdims=True) + 2))
-    emit = np.log10(np.maximum(unit_n, 1e-9) / np.maximum(class_n[class_of], 1e-9))
-    tables = spark.sparkContext.broadcast((class_of, moves, emit))
+    class_of_word = word_classes(training, model, class_of, _transitions(moves, mass), mass)
+
+    # Tokens of each class: what its words keep of their counts, and what is left for unseen ones.
+    left = model.beyond + model.discount * model.types + 1
+    mass = np.bincount(class_of_word, model.n - model.discount, k) + np.bincount(class_of[-ENDINGS:], left, k)
+    tables = spark.sparkContext.broadcast((model, class_of_word, class_of, np.maximum(mass, 1)))
+    encoded = written(
+        rows.mapInArrow(_class_encoder(tables), "doc_id long, held_out boolean, n_tokens long, known long, "
+                        "base double, inside double, tokens binary, rest array<long>")
+        .withColumn("row", F.monotonically_increasing_id()), "encoded")
+    moves = np.zeros(k * k)
+    for cell, n in (encoded.where(~F.col("held_out")).select("tokens").mapInArrow(_count_moves(k), "cell long, n long")
+                    .groupBy("cell").agg(F.sum("n")).collect()):
+        moves[cell] = n
+    moves = moves.reshape(k, k)
+    moves = _transitions(moves, moves.sum(0))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        class_of, moves, emit = tables.value
         for batch in batches:
             if not batch.num_rows:
                 continue
-            stream = _token_stream(batch.column("tokens"))
-            kind = class_of[stream]
-            each = emit[stream] + moves[np.append(0, kind[:-1]), kind]
+            kind = _token_stream(batch.column("tokens"), np.uint8)
+            each = moves[np.append(0, kind[:-1]), kind]
             starts = np.concatenate([[0], np.cumsum(batch.column("n_tokens").to_numpy())[:-1]])
             columns = {name: batch.column(name) for name in ("row", "doc_id", "held_out", "n_tokens", "known", "base")}
             yield pa.record_batch(columns | {
@@ -323,14 +416,7 @@ def class_bigram_scores(docs: DataFrame, held_out: Column, classes: int = 24, cl
         score, "row long, doc_id long, held_out boolean, n_tokens long, known long, base double, score double")
 
     # Words beyond the lexicon: their own counts, or the mass left for unseen words.
-    unseen = vocabulary.groupBy(F.col("word").bitwiseAND(F.lit(ENDINGS - 1)).alias("ending")).agg(
-        F.count("*").alias("types"))
-    mass = np.zeros(ENDINGS)
-    for r in unseen.collect():
-        mass[r["ending"]] = r["types"]
-    top = model.unit < model.units - ENDINGS
-    np.subtract.at(mass, (model.words[top] & np.uint64(ENDINGS - 1)).astype(np.int64), 1)
-    mass = spark.createDataFrame([(i, math.log10(model.discount * max(m, 0) + 1)) for i, m in enumerate(mass)],
+    mass = spark.createDataFrame([(i, math.log10(model.discount * float(n) + 1)) for i, n in enumerate(model.types)],
                                  "ending int, mass double")
     least = int(model.n.min()) if len(model.n) else 0
     rare = vocabulary.where(F.col("n") <= max(least, 1) * 2)

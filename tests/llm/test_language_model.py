@@ -39,6 +39,17 @@ def test_scores_and_held_out_likelihood(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held) + 0.1 * sum(r.n_tokens for r in held)
 
 
+def test_rare_words_take_the_class_of_their_neighbours(spark):
+    """Two made-up languages whose words all end alike; only the frequent ones are clustered themselves."""
+    chance = random.Random(4)
+    frequent, rare = ([[f"{c}{n}{i}same" for i in range(count)] for c in "pq"] for n, count in (("a", 4), ("b", 300)))
+    docs = [(i, " ".join(chance.choice(chance.choice([frequent, rare])[i % 2]) for _ in range(80))) for i in range(300)]
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    held = class_bigram_scores(df, F.col("doc_id") % 5 == 0, classes=4, clustered=8).where("held_out").collect()
+    one_language_less = math.log10(2) * sum(r.n_tokens for r in held)
+    assert sum(r.score for r in held) > sum(r.base_score for r in held) + 0.8 * one_language_less
+
+
 def test_small_lexicon_changes_no_count(spark, odd_docs):
     scored = class_bigram_scores(odd_docs, F.lit(False), lexicon=4, clustered=2).collect()
     check_base([(r.doc_id, r.text) for r in odd_docs.collect()], scored, lambda i: False)
