@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,11 +50,15 @@ def _checkpoint_setting(spark: SparkSession) -> str | None:
 def checkpoint_folder(spark: SparkSession) -> str:
     """Where lineage cuts go: ``spark.checkpoint.dir`` when the session names one, else a
     ``_checkpoints`` folder under the SQL warehouse location. On a cluster either must be
-    storage that every machine shares; Spark's default warehouse is not."""
+    storage that every machine shares. Spark's default warehouse is not, so a warehouse in a local
+    folder is an error there."""
     path = _checkpoint_setting(spark)
     if path:
         return path.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if not spark.sparkContext.master.startswith("local") and re.match(r"(file:)?/", warehouse):
+        raise ValueError("set spark.checkpoint.dir to storage that all machines of the cluster share")
+    return warehouse + "/_checkpoints"
 
 
 def shared_dir(spark: SparkSession) -> str:

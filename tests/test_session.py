@@ -6,6 +6,10 @@ import os
 import subprocess
 import sys
 import textwrap
+from contextlib import nullcontext
+from types import SimpleNamespace
+
+import pytest
 
 from pomona.session import checkpoint_folder
 
@@ -15,6 +19,17 @@ def test_named_checkpoint_folder_is_used(spark):
     assert named and checkpoint_folder(spark) == named.rstrip("/")
 
 
+@pytest.mark.parametrize("master, warehouse, works", [
+    ("local[4]", "file:/data/warehouse", True), ("yarn", "s3a://bucket/warehouse", True),
+    ("yarn", "/data/warehouse", False), ("spark://host:7077", "file:/data/warehouse", False)])
+def test_a_cluster_never_falls_back_to_a_local_folder(master, warehouse, works):
+    settings = {"spark.sql.warehouse.dir": warehouse}.get
+    context = SimpleNamespace(master=master, getConf=lambda: SimpleNamespace(get=settings), getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf=SimpleNamespace(get=lambda key, default=None: settings(key, default)), sparkContext=context)
+    with nullcontext() if works else pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        assert checkpoint_folder(session) == warehouse + "/_checkpoints"
+
+
 def test_cut_without_a_checkpoint_setting_uses_the_warehouse(tmp_path):
     warehouse = tmp_path / "warehouse"
     conf_dir = tmp_path / "conf"  # an empty Spark configuration folder: no checkpoint default
