@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pomona.functions import pixels as X
+from pomona.session import cut
 
 _BATCH_BYTES = 32 << 20
 
@@ -326,13 +327,13 @@ def duplicates(blobs: DataFrame) -> DataFrame:
 
     One row per such image: ``image_id, origin, copy_of`` (the smallest id holding the
     same pixels) and ``copies`` (ids holding them). Copy groups are counted by a partial
-    aggregation and joined back on their digest, so no group is ever collected; a group
-    holding a large share of the collection (blank pictures, say) only makes one join key
-    hot, which adaptive execution splits.
+    aggregation and joined back on their digest, so no group is ever collected. They are written
+    first: adaptive execution can then split the join on a digest that a large share of the
+    collection has (blank pictures, say).
     """
     keyed = valid_images(blobs).select("image_id", F.col("image.origin").alias("origin"),
                                        pixel_digest().alias("_digest"))
-    groups = (keyed.groupBy("_digest")
-              .agg(F.min("image_id").alias("copy_of"), F.count(F.lit(1)).alias("copies"))
-              .where(F.col("copies") > 1))
+    groups = cut(keyed.groupBy("_digest")
+                 .agg(F.min("image_id").alias("copy_of"), F.count(F.lit(1)).alias("copies"))
+                 .where(F.col("copies") > 1))
     return keyed.join(groups, "_digest").select("image_id", "origin", "copy_of", "copies")
