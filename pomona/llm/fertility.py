@@ -40,9 +40,9 @@ def _repeats(values: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarr
 class PieceCounter:
     """Token ids of words under a sentencepiece model, remembered between texts."""
 
-    def __init__(self, model: str):
+    def __init__(self, model: bytes):
         import sentencepiece
-        self.model = sentencepiece.SentencePieceProcessor(model_file=model)
+        self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.bytes = np.array([self.model.is_byte(i) for i in range(self.model.vocab_size())])
         self.forget()
 
@@ -84,9 +84,9 @@ def _entropy(tokens: np.ndarray, text: np.ndarray, n: int, vocabulary: int) -> n
         owner, many * np.log2(np.maximum(many, 1)), n) / np.maximum(total, 1), 0.0)
 
 
-def _measures(model: str):
+def _measures(model):
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = PieceCounter(model)
+        pieces = PieceCounter(model.value)
         for batch in batches:
             for texts in text_slices(batch.column("text"), 1 << 20):
                 data, n = texts.data, len(texts)
@@ -134,8 +134,8 @@ def fertility_rules(docs: DataFrame, model: str | None = None, min_words: int =
                     max_repeat_percent: int = 50, reach: float = 6.0) -> DataFrame:
     """Measures and verdict for every text of ``docs`` (``doc_id``, ``text``, ``lang``).
 
-    ``model`` is a sentencepiece model file that every worker can read; by default
-    ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names. A measure's band lies around the
+    ``model`` is a sentencepiece model file that the driver reads and sends to all workers; by default
+    ``piece_bpe_32k.model`` in the folder that the environment variable TOKENIZER_DIR names. A measure's band lies around the
     median of the language and reaches ``reach`` times the median distance from it; distances count
     by the square root of the number of words, since short texts vary more. token_entropy is divided
     by its largest possible value for the text's length. The bands come from the texts that pass the
@@ -144,9 +144,14 @@ def fertility_rules(docs: DataFrame, model: str | None = None, min_words: int =
 
     Null texts have no words and fail the plain rules. A null language is a group of its own.
     """
-    model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    if model is None:
+        if "TOKENIZER_DIR" not in os.environ:
+            raise ValueError("pass a sentencepiece model file, or name its folder in TOKENIZER_DIR")
+        model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    with open(model, "rb") as file:
+        shared = docs.sparkSession.sparkContext.broadcast(file.read())
     measured = written(
-        docs.select("doc_id", "text", "lang").mapInArrow(_measures(model), ", ".join(
+        docs.select("doc_id", "text", "lang").mapInArrow(_measures(shared), ", ".join(
             ["doc_id long, lang string"]
             + [f"{c} long" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
             + [f"{c} double" for c in MEASURES]))
