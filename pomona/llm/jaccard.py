@@ -57,9 +57,23 @@ def _measure(words: int):
 
 PACKED = {"sets": np.int64, "sizes": np.int32, "counts": np.int32, "values": np.uint64}
 PACKED_SCHEMA = "part int, " + ", ".join(f"{name} binary" for name in PACKED)
+SHORT = 6  # bytes of an n-gram's hash that are dealt; the part it goes to tells it apart further
 
 
-def _pack(part: np.ndarray, text: np.ndarray, values: np.ndarray, sets: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
+def _bytes(values: np.ndarray, short: bool) -> bytes:
+    return values.view(np.uint8).reshape(-1, 8)[:, :SHORT].tobytes() if short else values.tobytes()
+
+
+def _values(data: pa.Buffer, short: bool) -> np.ndarray:
+    if not short:
+        return np.frombuffer(data, np.uint64)
+    values = np.zeros((data.size // SHORT, 8), np.uint8)
+    values[:, :SHORT] = np.frombuffer(data, np.uint8).reshape(-1, SHORT)
+    return values.view(np.uint64)[:, 0]
+
+
+def _pack(part: np.ndarray, text: np.ndarray, values: np.ndarray, sets: np.ndarray, sizes: np.ndarray,
+          short: bool = False) -> pa.RecordBatch:
     """A row per part with its values grouped by set; ``text`` is each value's place in ``sets``."""
     order = np.lexsort((text, part))
     part, text, values = part[order], text[order], values[order]
@@ -67,17 +81,19 @@ def _pack(part: np.ndarray, text: np.ndarray, values: np.ndarray, sets: np.ndarr
     rows = {name: [] for name in PACKED}
     for a, b in zip(first, np.append(first[1:], len(part))):
         here, counts = np.unique(text[a:b], return_counts=True)
-        for name, value in (("sets", sets[here]), ("sizes", sizes[here]), ("counts", counts), ("values", values[a:b])):
+        for name, value in (("sets", sets[here]), ("sizes", sizes[here]), ("counts", counts)):
             rows[name].append(value.astype(PACKED[name]).tobytes())
+        rows["values"].append(_bytes(values[a:b], short))
     return pa.record_batch({"part": pa.array(parts, pa.int32())} | {k: pa.array(v, pa.binary()) for k, v in rows.items()})
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _unpack(batches: Iterator[pa.RecordBatch], short: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Sets, their sizes, each value's place among the sets, and the values, of all rows of a part."""
     held = {name: [] for name in PACKED}
     for batch in batches:
         for name, kind in PACKED.items():
-            held[name] += [np.frombuffer(v.as_buffer(), kind) for v in batch.column(name)]
+            held[name] += [_values(v.as_buffer(), short) if name == "values" else np.frombuffer(v.as_buffer(), kind)
+                           for v in batch.column(name)]
     sets, sizes, counts, values = (np.concatenate(held.pop(name)) for name in PACKED)
     sets, first, place = np.unique(sets, return_index=True, return_inverse=True)
     return sets, sizes[first], np.repeat(place, counts), values
@@ -97,7 +113,7 @@ def _deal(words: int, parts: int):
                 first = np.zeros(len(counts), bool)
                 first[np.unique(sets, return_index=True)[1]] = True  # equal sets of the slice go once
                 keep = first[text]
-                yield _pack(_part(grams[keep], parts), text[keep], grams[keep], sets, counts)
+                yield _pack(_part(grams[keep], parts), text[keep], grams[keep], sets, counts, short=True)
     return deal
 
 
@@ -108,7 +124,7 @@ def _shared(parts: int):
     run from short lists to long ones.
     """
     def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets, sizes, text, grams = _unpack(batches)
+        sets, sizes, text, grams = _unpack(batches, short=True)
         order = np.lexsort((text, grams))
         grams, text = grams[order], text[order]
         once = np.append(True, (grams[1:] != grams[:-1]) | (text[1:] != text[:-1]))[:len(grams)]
