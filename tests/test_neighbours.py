@@ -193,3 +193,19 @@ def test_approx_search_excludes_own_path(spark):
     want = {(r["probe_id"], r["path"]) for r in exact}
     got = {(r["probe_id"], r["path"]) for r in approx}
     assert len(want & got) / len(want) >= 0.9
+
+
+def test_a_probe_is_sent_once_to_each_region(spark):
+    """Bounds rule out few cells of evenly spread vectors, so neighbouring cells are searched together."""
+    rng = np.random.default_rng(6)
+    refs = spark.createDataFrame([(f"e{i:03d}", "L", rng.normal(size=16).tolist()) for i in range(600)],
+                                 "path string, label string, vec array<double>")
+    probes = spark.createDataFrame([(j, rng.normal(size=16).tolist()) for j in range(30)], "probe_id bigint, vec array<double>")
+    index = A.build_cells(refs)
+    held = {r["cell"]: r["count"] for r in index.refs.groupBy("cell").count().collect()}
+    sizes = np.array([held[c] for c in index.ids])
+    regions = A.split_regions(index.centres, sizes, 200)
+    assert np.bincount(regions, sizes).max() <= 200
+    bounded = A.with_limits(index, probes, 5)
+    visits = A.cells_within(index, bounded, regions).count()
+    assert visits <= 30 * len(set(regions)) < A.cells_within(index, bounded).count()
