@@ -7,6 +7,7 @@ import pytest
 
 from pomona.operators import cells as A
 from pomona.operators import neighbours as N
+from pomona.operators.topk import Apart, TopK
 
 DIM = 6
 
@@ -209,3 +210,24 @@ def test_a_probe_is_sent_once_to_each_region(spark):
     bounded = A.with_limits(index, probes, 5)
     visits = A.cells_within(index, bounded, regions).count()
     assert visits <= 30 * len(set(regions)) < A.cells_within(index, bounded).count()
+
+
+def test_other_labels_are_found_beyond_a_large_group_of_ones_own(spark):
+    """Texts of a rule compare as they are spelled, and the own category fills the nearest cells."""
+    rng = np.random.default_rng(4)
+    rows = [(i, f"p{i:03d}", "b" if i < 200 else "aé" if i % 2 else "c", ([1.0, 0, 0, 0] + (0.01 if i < 200 else 1) * rng.normal(size=4)).tolist())
+            for i in range(260)]
+    refs = spark.createDataFrame(rows, "probe_id bigint, path string, label string, vec array<double>")
+    probes = refs.selectExpr("probe_id", "vec", "label AS own")
+    rule = Apart(("own",), lambda own, paths, labels: labels >= own)
+    got = {r.probe_id: r.path for r in A.exact_knn(probes, refs, 1, rule, max_block_rows=50).collect()}
+    unit = [np.array(v) / np.linalg.norm(v) for *_, v in rows]
+    want = {i: min((1 - unit[i] @ unit[j], p) for j, p, other, _ in rows if other < label)[1]
+            for i, _, label, _ in rows if label > "aé"}
+    assert got == want
+
+
+def test_a_group_of_copies_leaves_only_the_first_paths():
+    paths = np.array([f"p{i:03d}" for i in range(50)])[::-1]
+    kept = TopK(2, 5)._best(np.array([[0.0] * 50, [1.0, *[0.5] * 49]]), paths)
+    assert [sorted(paths[row]) for row in kept] == [[f"p{i:03d}" for i in range(5)]] * 2
