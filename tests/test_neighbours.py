@@ -227,6 +227,23 @@ def test_other_labels_are_found_beyond_a_large_group_of_ones_own(spark):
     assert got == want
 
 
+def test_both_nearest_distances_come_from_one_search(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    rows = [(i, f"p{i // 2:03d}" if i < 20 else f"p{i:03d}", "b" if i < 150 else "é", (np.eye(5)[0] + (0.01 if i < 100 else 1) * rng.normal(size=5)).tolist())
+            for i in range(200)]
+    refs = spark.createDataFrame(rows, "probe_id bigint, path string, label string, vec array<double>")
+    fits, fit = [], A.fit_centres
+    monkeypatch.setattr(A, "fit_centres", lambda *args: fits.append(1) or fit(*args))
+    got = {r.probe_id: (r.known, r.unknown) for r in A.nearest_distances(refs, max_block_rows=40).collect()}
+    assert len(fits) == 1 and len(got) == 200
+    unit = np.array([np.array(v) / np.linalg.norm(v) for *_, v in rows])
+    for i, path, label, _ in rows:
+        far = [(1 - unit[i] @ unit[j], other) for j, p, other, _ in rows if p != path]
+        assert np.allclose(got[i], (min(far)[0], min(d for d, other in far if other != label)), atol=1e-12)
+    alone = A.nearest_distances(refs.where("label = 'b'")).agg({"unknown": "min", "known": "max"}).first()
+    assert alone["min(unknown)"] == np.inf and alone["max(known)"] < 2
+
+
 def test_a_group_of_copies_leaves_only_the_first_paths():
     paths = np.array([f"p{i:03d}" for i in range(50)])[::-1]
     kept = TopK(2, 5)._best(np.array([[0.0] * 50, [1.0, *[0.5] * 49]]), paths)
