@@ -34,6 +34,20 @@ def test_each_file_is_featurized_once_across_stops(spark, tmp_path):
     assert np.allclose(rows[0].pca_features, rows[5].pca_features) and rows[0].pca_features != rows[1].pca_features
 
 
+def test_small_files_share_tasks(spark, tmp_path):
+    for i in range(100):
+        (tmp_path / f"{i}.png").write_bytes(png(np.full((2, 2, 3), i, np.uint8), 2))
+    seen = []
+    stream = arriving_pictures(spark, str(tmp_path)).writeStream.foreachBatch(
+        lambda batch, _: seen.append((batch.count(), batch.rdd.getNumPartitions())))
+    stream.option("checkpointLocation", str(tmp_path / "_checkpoint")).trigger(availableNow=True).start().awaitTermination()
+    cores = spark.sparkContext.defaultParallelism
+    assert sum(n for n, _ in seen) == 100 and max(parts for _, parts in seen) <= cores + 1
+    few = arriving_pictures(spark, str(tmp_path)).sparkSession.conf
+    assert int(few.get("spark.sql.sources.parallelPartitionDiscovery.parallelism")) == cores
+    assert few.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_next_batch_completes_the_plan(spark, scale):
     root = data_root(scale)
