@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pomona.operators import cells as A
@@ -248,3 +249,24 @@ def test_a_group_of_copies_leaves_only_the_first_paths():
     paths = np.array([f"p{i:03d}" for i in range(50)])[::-1]
     kept = TopK(2, 5)._best(np.array([[0.0] * 50, [1.0, *[0.5] * 49]]), paths)
     assert [sorted(paths[row]) for row in kept] == [[f"p{i:03d}" for i in range(5)]] * 2
+
+
+def test_thousands_of_probes_are_searched_without_moving_references(spark, monkeypatch):
+    monkeypatch.setattr(N, "exact_knn", None)  # the search by cells, which shuffles references
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(9000, 100))
+    refs = spark.createDataFrame([(f"r/{i}", "L", v.tolist()) for i, v in enumerate(vectors[:60])],
+                                 "path string, label string, vec array<double>").repartition(40)
+    probes = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "probe_id bigint, vec array<double>")
+    found = N.knn(probes, refs, k=1).orderBy("probe_id").collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    assert [r["path"] for r in found] == [f"r/{i}" for i in (unit @ unit[:60].T).argmax(axis=1)]
+    # each task returns k rows for every probe
+    partial = N._broadcast_search(probes.limit(5), refs, 1, 100, None)
+    assert partial.count() <= 5 * spark.sparkContext.defaultParallelism
+
+
+def test_a_task_scores_small_batches_together():
+    batches = [pa.RecordBatch.from_pydict({"n": list(range(s, s + 3))}) for s in range(0, 30, 3)]
+    chunks = list(N._chunks(iter(batches), rows=12))
+    assert [len(c) for c in chunks] == [12, 12, 6] and [n for c in chunks for n in c["n"].to_pylist()] == list(range(30))
