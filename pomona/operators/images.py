@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pomona.functions import pixels as X
-from pomona.session import cut
+from pomona.session import cut, in_small_batches
 
-_BATCH_BYTES = 32 << 20
+_BATCH_BYTES = 8 << 20
 
 RGB_SCHEMA = T.StructType([
     T.StructField("image_id", T.LongType()),
@@ -34,7 +34,8 @@ def _is_blob_table(df: DataFrame) -> bool:
 
 
 def image_columns(df: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """The pixel columns (and ``carry`` columns) of a decoded-image or RGB table."""
+    """The pixel columns (and ``carry`` columns) of a decoded-image or RGB table, for Python in small batches."""
+    df = in_small_batches(df)
     if _is_blob_table(df):
         return valid_images(df).select("image_id", "image.height", "image.width",
                                        "image.nChannels", "image.mode", "image.data", *carry)

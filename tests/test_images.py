@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pomona.functions import pixels as X
@@ -212,3 +213,16 @@ def test_duplicates_match_brute_force(spark):
     want = {i: (10, 30) for i in range(10, 40)}
     want.update({5: (5, 2), 6: (5, 2)})
     assert got == want
+
+
+def test_python_gets_few_pictures_at_a_time(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10_000)  # Spark's default
+    pictures = session.range(0, 2000, 1, 1).selectExpr("id AS image_id", "1 AS height", "1 AS width", "X'000000' AS rgb")
+
+    def rows(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"rows": [batch.num_rows]})
+
+    got = [r["rows"] for r in I.image_columns(pictures).mapInArrow(rows, "rows long").collect()]
+    assert sum(got) == 2000 and max(got) <= 512
