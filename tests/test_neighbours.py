@@ -8,6 +8,7 @@ import pytest
 
 from pomona.operators import cells as A
 from pomona.operators import neighbours as N
+from pomona.operators import topk
 from pomona.operators.topk import Apart, TopK
 
 DIM = 6
@@ -270,3 +271,46 @@ def test_a_task_scores_small_batches_together():
     batches = [pa.RecordBatch.from_pydict({"n": list(range(s, s + 3))}) for s in range(0, 30, 3)]
     chunks = list(N._chunks(iter(batches), rows=12))
     assert [len(c) for c in chunks] == [12, 12, 6] and [n for c in chunks for n in c["n"].to_pylist()] == list(range(30))
+
+
+def _reduced(rng, n: int, dim: int = 100) -> np.ndarray:
+    """Made-up vectors whose values shrink from first to last, as those of principal components do."""
+    return rng.normal(size=(n, dim)) * 0.9 ** np.arange(dim)
+
+
+def test_the_first_half_of_vectors_rules_out_most_pairs_and_loses_none():
+    refs, probes = (topk.unit_rows(_reduced(np.random.default_rng(seed), n)) for seed, n in ((1, 3000), (2, 40)))
+    dist = 1 - probes @ refs.T
+    limit = np.sort(dist, axis=1)[:, 4]
+    rows, cols = topk.possible_pairs(topk.leading(probes), topk.leading(refs), limit)
+    assert set(zip(*np.nonzero(dist <= limit[:, None]))) <= set(zip(rows, cols)) and len(rows) < 0.05 * dist.size
+    assert topk.possible_pairs(topk.leading(probes), topk.leading(refs), np.full(40, np.inf)) is None
+
+
+def test_long_vectors_with_copies_and_repeated_paths_keep_their_neighbours():
+    rng = np.random.default_rng(3)
+    vectors = _reduced(rng, 2500)
+    vectors[1000:1040] = vectors[0]  # more copies than neighbours asked for
+    vectors = topk.unit_rows(vectors)
+    paths = np.array([f"p{i // 2:04d}" for i in range(2500)], dtype=object)
+    tk = topk.ChunkedTopK(300, 5)
+    topk.score_block(tk, vectors[:300], [paths[:300]], topk.apart("own"), vectors, paths, paths)
+    found = tk.rows(np.arange(300)).sort_values(["probe_id", "_key", "path"])
+    for i, some in found.groupby("probe_id"):
+        dist = np.round(1 - vectors @ vectors[i], 12)
+        want = sorted((d, p) for d, p in zip(dist, paths) if p != paths[i])[:5]
+        assert list(some["path"]) == [p for _, p in want]
+
+
+def test_limits_hold_k_references_and_vectors_move_once(spark):
+    """Also in a hot group of copies, which is cut into blocks. No probe is copied or joined to get its limit."""
+    probes, refs = _clusters(spark)
+    refs = refs.union(spark.createDataFrame([(f"hot{i:03d}", "L", [1.0] * 8) for i in range(400)], refs.schema))
+    index = A.build_cells(refs)
+    bounded = A.with_limits(index, probes, 5, max_block_rows=100)
+    plan = bounded._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftOuter" not in plan
+    limits = {r.probe_id: r.limit for r in bounded.collect()}
+    fifth = {r.probe_id: r.distance for r in N.knn(probes, refs, 5, 8, strategy="broadcast").collect() if r.rank == 5}
+    assert limits.keys() == fifth.keys()
+    assert all(limits[i] >= fifth[i] for i in fifth)
