@@ -314,3 +314,23 @@ def test_limits_hold_k_references_and_vectors_move_once(spark):
     fifth = {r.probe_id: r.distance for r in N.knn(probes, refs, 5, 8, strategy="broadcast").collect() if r.rank == 5}
     assert limits.keys() == fifth.keys()
     assert all(limits[i] >= fifth[i] for i in fifth)
+
+
+def test_two_blocks_of_references_meet_once():
+    """Regions 0 and 1 reach each other, region 2 only itself; region 1 is too large for one block."""
+    first, pairs = A._block_pairs(np.array([0, 1, 1, 2]), np.array([10, 9, 9, 5]), {(0, 0), (0, 1), (1, 0), (1, 1), (2, 2)}, rows=10)
+    assert first.tolist() == [0, 1, 3, 4]
+    assert pairs == [(0, 0), (0, 1), (0, 2), (1, 1), (1, 2), (2, 2), (3, 3)]
+
+
+def test_nearest_others_of_long_vectors_equal_a_full_comparison():
+    vectors = topk.unit_rows(_reduced(np.random.default_rng(5), 1500))
+    vectors[700:720] = vectors[0]  # copies under other paths
+    paths = np.array([f"p{i // 2:04d}" for i in range(1500)], dtype=object)
+    labels = np.array(["b" if i < 900 else "é" for i in range(1500)], dtype=object)
+    dist = 1 - vectors @ vectors.T
+    dist[paths[:, None] == paths] = np.inf
+    other = np.where(labels[:, None] == labels, np.inf, dist)
+    for limit in (None, other.min(axis=1) + 1e-9):
+        known, unknown = topk.nearest_others(vectors, paths, labels, vectors, paths, labels, limit)
+        assert np.allclose(known, dist.min(axis=1), atol=1e-12) and np.allclose(unknown, other.min(axis=1), atol=1e-12)
